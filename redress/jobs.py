@@ -13,11 +13,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redress.config import UTC, BuildConfig, checkpoint_root
-from redress.plans import audit, quality, reporting
+from redress import streaming
+from redress.config import UTC, BuildConfig, checkpoint_root, run_folder
+from redress.plans import analytics, audit, build, quality, reporting, revisions
 from redress.plans.staging import response_flags as _response_flags
 from redress.plans.warehouse import Warehouse
-from redress.sources import Publisher, Sources, raw_from_export
+from redress.sources import Publisher, Sources, raw_from_export, read_export_csv, write_export_csv
+from redress.sources import raw as raw_load
+from redress.sources.tables import EXPORT_COLUMNS
+from redress.streaming.jobs import DAILY_COUNT_COLUMNS
 
 CONFIG = BuildConfig()
 # The audit compares the three largest products from a pinned window start.
@@ -30,6 +34,8 @@ FRESHNESS_NOW = dt.datetime(2026, 8, 7, tzinfo=UTC)
 # Clock of the open backlog, after the last revision exports.
 BACKLOG_AS_OF = dt.date(2026, 10, 15)
 TOP_COMPANIES = 15
+# Hash buckets of the stored complaint records and fact.
+STORE_BUCKETS = 16
 
 
 def _wh(spark: SparkSession, folder: str, cfg: BuildConfig = CONFIG) -> Warehouse:
@@ -297,3 +303,139 @@ def warehouse_tables(w: Warehouse) -> dict[str, DataFrame]:
 
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_suite(warehouse_tables(_wh(spark, folder)))
+
+
+# --- estimates and models ---------------------------------------------------
+
+def approx_monthly_distinct_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_monthly_distinct_companies(_wh(spark, folder).staging)
+
+
+def approx_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return analytics.approx_days_quantiles(w.fact, w.dim_product, max_rows=w.max_rows)
+
+
+def approx_heavy_companies(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return analytics.heavy_companies(w.fact, w.dim_company, 0.01, w.max_rows)
+
+
+def name_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return analytics.name_variant_groups(w.company_spellings, w.name_overrides)
+
+
+# Propensity model: trained on rows before the scoring year, scored through as_of.
+RELIEF_TRAIN_BEFORE = dt.date(2026, 1, 1)
+
+
+def relief_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return analytics.relief_propensity(w.fact, w.dim_product, RELIEF_TRAIN_BEFORE,
+                                       RELIEF_TRAIN_BEFORE, w.cfg.as_of, max_rows=w.max_rows)
+
+
+def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    last_complete = analytics.add_months(w.cfg.as_of, -1)
+    return analytics.volume_forecast(_trends(w), last_complete)
+
+
+# --- revisions --------------------------------------------------------------
+
+def _store_root(spark: SparkSession, purpose: str) -> str:
+    return run_folder(spark, purpose)
+
+
+def merge_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    store = revisions.ComplaintStore(spark, f"{_store_root(spark, 'records')}", STORE_BUCKETS)
+    store.initialize(src.export())
+    store.apply(src.revisions())
+    return store.read()
+
+
+def response_history(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return revisions.response_history(src.export(), src.revisions())
+
+
+def response_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return revisions.response_transition_counts(
+        revisions.response_history(src.export(), src.revisions()))
+
+
+def open_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return revisions.open_backlog(revisions.merge_revisions(src.export(), src.revisions()),
+                                  BACKLOG_AS_OF)
+
+
+def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    lookups = {"product_groups": src.product_groups(),
+               "state_population": src.state_population(),
+               "name_overrides": src.name_overrides()}
+    refresher = revisions.FactRefresher(spark, _store_root(spark, "fact-refresh"), lookups,
+                                        CONFIG, STORE_BUCKETS)
+    refresher.initialize(src.export())
+    refresher.refresh(src.revisions())
+    return refresher.read()
+
+
+# --- loads and streams ------------------------------------------------------
+
+def ingest_export(spark: SparkSession, folder: str) -> DataFrame:
+    root = f"{checkpoint_root(spark)}/redress/warehouse"
+    table, _rows = raw_load.ingest_export(spark, Sources(spark, folder).export(), root,
+                                          CONFIG.loaded_at)
+    return table
+
+
+# CSV files landed by the round trip, read back in parallel.
+CSV_FILES = 4
+# Column order of the round trip's result: the narrative last.
+CSV_COLUMNS = [f.name for f in EXPORT_COLUMNS.fields
+               if f.name != "consumer_complaint_narrative"] + ["consumer_complaint_narrative"]
+
+
+def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{run_folder(spark, 'csv')}/complaint_export"
+    write_export_csv(Sources(spark, folder).export(), path, CSV_FILES)
+    return read_export_csv(spark, path).select(*CSV_COLUMNS)
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    base = run_folder(spark, "stream-ingest")
+    query = streaming.start_ingest(spark, folder, f"{base}/raw", f"{base}/_checkpoint")
+    query.awaitTermination()
+    cols = [f.name for f in EXPORT_COLUMNS.fields if f.name != "consumer_complaint_narrative"]
+    return streaming.read_stream_table(spark, f"{base}/raw", cols + ["_loaded_at"])
+
+
+def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    base = run_folder(spark, "stream-daily")
+    query = streaming.start_daily_counts(spark, folder, f"{base}/counts", f"{base}/_checkpoint",
+                                         CONFIG)
+    query.awaitTermination()
+    return streaming.read_stream_table(spark, f"{base}/counts", DAILY_COUNT_COLUMNS)
+
+
+def stream_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    base = run_folder(spark, "stream-upsert")
+    store = revisions.ComplaintStore(spark, f"{base}/records", STORE_BUCKETS)
+    store.initialize(Sources(spark, folder).export())
+    query = streaming.start_revision_upsert(spark, folder, store, f"{base}/_checkpoint")
+    query.awaitTermination()
+    return store.read()
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    report, _checks, _build = build.warehouse_build(
+        spark, raw_from_export(src.export(), CONFIG.loaded_at), src.product_groups(),
+        src.state_population(), src.name_overrides(),
+        f"{checkpoint_root(spark)}/redress/warehouse", CONFIG)
+    return report

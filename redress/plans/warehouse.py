@@ -40,6 +40,13 @@ class Warehouse:
         return cls(sources.spark, raw, sources.product_groups(), sources.state_population(),
                    sources.name_overrides(), cfg)
 
+    def using(self, **tables: DataFrame) -> "Warehouse":
+        """A copy that takes the given tables (for example stored ones) as already built."""
+        w = Warehouse(self.spark, self.raw, self.product_groups, self.state_population,
+                      self.name_overrides, self.cfg)
+        w.__dict__.update(tables)
+        return w
+
     @property
     def max_rows(self) -> int:
         return self.cfg.max_broadcast_rows
