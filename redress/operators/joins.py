@@ -11,26 +11,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redress.config import checkpoint_root
+from redress.config import run_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a new folder under the session's checkpoint folder.
+
+    The result is read back from Parquet, so its lineage is cut and it is
+    computed exactly once (a reliable RDD checkpoint would compute it twice).
+    """
+    path = run_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The count is an action: pass a materialized or stored dimension so the
-    measurement is cheap and the rows are not computed twice.
+    ``known_rows`` is a proven upper bound on the row count (for example the
+    size of the table the frame was derived from); without it the rows are
+    counted, which is an action, so pass a materialized or stored frame.
     """
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup_join(left: DataFrame, dim: DataFrame, on: Column | list[str] | str,
-                how: str = "left", max_rows: int = 2_000_000) -> DataFrame:
+                how: str = "left", max_rows: int = 2_000_000,
+                known_rows: int | None = None) -> DataFrame:
     """Join ``left`` to a dimension, broadcasting it when its size allows."""
-    return left.join(sized_broadcast(dim, max_rows), on, how)
+    return left.join(sized_broadcast(dim, max_rows, known_rows), on, how)

@@ -32,7 +32,8 @@ def company_lookup(names: DataFrame, companies: DataFrame) -> DataFrame:
                     F.col("c.company_key").alias("company_key")))
 
 
-def dim_product(staged: DataFrame, product_groups: DataFrame, max_rows: int) -> DataFrame:
+def dim_product(staged: DataFrame, product_groups: DataFrame, max_rows: int,
+                group_rows: int | None = None) -> DataFrame:
     """Observed (product, sub-product) pairs with key, display group and order.
 
     The group comes from the lookup row whose product matches exactly; NULL
@@ -41,7 +42,7 @@ def dim_product(staged: DataFrame, product_groups: DataFrame, max_rows: int) ->
     pairs = (staged.where(F.col("product").isNotNull())
              .select("product", "sub_product").distinct())
     groups = product_groups.select("product", "product_group", "display_order")
-    joined = lookup_join(pairs, groups, "product", "left", max_rows)
+    joined = lookup_join(pairs, groups, "product", "left", max_rows, group_rows)
     return joined.select(surrogate_key("product", "sub_product").alias("product_key"),
                          "product", "sub_product", "product_group", "display_order")
 

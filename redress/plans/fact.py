@@ -14,20 +14,22 @@ FACT_COLUMNS = ["complaint_id", "received_date", "company_key", "product_key", "
 
 
 def fct_complaints(staged: DataFrame, companies_by_raw: DataFrame, products: DataFrame,
-                   max_rows: int, extra: tuple[str, ...] = ()) -> DataFrame:
+                   max_rows: int, extra: tuple[str, ...] = (),
+                   company_rows: int | None = None, product_rows: int | None = None) -> DataFrame:
     """One row per staged row with company and product keys and outcome flags.
 
     The flags are computed in place (no self-join, so repeated ids stay as
     many rows as staging has). Keys come from left lookups against broadcast
     dimensions, so a miss leaves a NULL key and fact rows never shuffle.
     The product match treats a NULL sub-product as equal to NULL.
-    ``extra`` carries further staging columns along (for reports).
+    ``extra`` carries further staging columns along (for reports);
+    ``company_rows`` and ``product_rows`` are known bounds on the two lookups.
     """
     s = staged.alias("s")
     names = sized_broadcast(companies_by_raw.select("company_name_raw", "company_key"),
-                            max_rows).alias("n")
+                            max_rows, company_rows).alias("n")
     prods = sized_broadcast(products.select("product_key", "product", "sub_product"),
-                            max_rows).alias("p")
+                            max_rows, product_rows).alias("p")
     joined = (s.join(names, F.col("s.company_name_raw") == F.col("n.company_name_raw"), "left")
               .join(prods, (F.col("s.product") == F.col("p.product"))
                     & F.col("s.sub_product").eqNullSafe(F.col("p.sub_product")), "left"))

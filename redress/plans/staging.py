@@ -118,7 +118,8 @@ def response_flags(staged: DataFrame) -> DataFrame:
         flags["days_to_company"].alias("days_to_company"))
 
 
-def canonical_names(staged: DataFrame, overrides: DataFrame, max_rows: int) -> DataFrame:
+def canonical_names(staged: DataFrame, overrides: DataFrame, max_rows: int,
+                    override_rows: int | None = None) -> DataFrame:
     """Map each distinct raw company name to its display name.
 
     Overrides match ignoring case (one hop, no trimming of the override); an
@@ -131,7 +132,7 @@ def canonical_names(staged: DataFrame, overrides: DataFrame, max_rows: int) -> D
              .select("company_name_raw").distinct())
     ov = overrides.select(F.upper("variant_name").alias("_variant_upper"), "canonical_name")
     joined = lookup_join(names, ov, F.upper(names["company_name_raw"]) == ov["_variant_upper"],
-                         "left", max_rows)
+                         "left", max_rows, override_rows)
     return (joined.select("company_name_raw",
                           F.coalesce("canonical_name", "company_name_raw").alias("company_name"))
             .distinct())

@@ -15,13 +15,33 @@ from redress.plans.staging import canonical_names, stage_complaints
 from redress.sources import Sources, raw_from_export
 
 
+_KIND_COLUMNS = {
+    "name": ["company_name_raw", "company_name"],
+    "company": ["company_key", "company_name", "name_variant_count"],
+    "lookup": ["company_name_raw", "company_name", "company_key"],
+    "product": ["product_key", "product", "sub_product", "product_group", "display_order"],
+}
+_ALL_COLUMNS = {
+    "company_name_raw": "string", "company_name": "string", "company_key": "string",
+    "name_variant_count": "bigint", "product_key": "string", "product": "string",
+    "sub_product": "string", "product_group": "string", "display_order": "int",
+}
+
+
+def _tagged(df: DataFrame, kind: str) -> DataFrame:
+    cols = [F.lit(kind).alias("kind")]
+    for name, typ in _ALL_COLUMNS.items():
+        cols.append((F.col(name) if name in df.columns else F.lit(None)).cast(typ).alias(name))
+    return df.select(*cols)
+
+
 class Warehouse:
     """The star schema of one run over a raw table and the three lookup tables.
 
-    Staging and the fact stay lazy plans. The observed company spellings and
-    product pairs are computed in one pass over staging (grouping sets) and
-    materialized, so the derived dimensions are small, cut from the raw
-    lineage and safe to size-check before broadcasting.
+    Staging and the fact stay lazy plans. The data-derived dimensions are
+    computed in one pass over staging and stored together (``dimension_rows``),
+    so they are small, cut from the raw lineage, measured once, and broadcast
+    only within the size limit.
     """
 
     def __init__(self, spark: SparkSession, raw: DataFrame, product_groups: DataFrame,
@@ -56,41 +76,70 @@ class Warehouse:
         return stage_complaints(self.raw, self.cfg)
 
     @cached_property
-    def observed_keys(self) -> DataFrame:
-        """Distinct company spellings and distinct product pairs, in one aggregate."""
-        keys = (self.staging
-                .groupingSets([["company_name_raw"], ["product", "sub_product"]],
-                              "company_name_raw", "product", "sub_product")
-                .agg(F.grouping_id().alias("_set")))
-        return materialize(keys)
+    def lookup_sizes(self) -> dict[str, int]:
+        """Row counts of the two lookup tables that dimension joins broadcast (one job)."""
+        counted = (self.name_overrides.groupBy(F.lit("overrides").alias("t")).count()
+                   .unionByName(self.product_groups.groupBy(F.lit("groups").alias("t")).count()))
+        got = {r["t"]: r["count"] for r in counted.collect()}
+        return {"overrides": got.get("overrides", 0), "groups": got.get("groups", 0)}
 
     @cached_property
-    def company_spellings(self) -> DataFrame:
-        # grouping_id bit order follows the grouping columns: names set -> 3 (0b011)
-        return (self.observed_keys.where((F.col("_set") == 3)
-                                         & F.col("company_name_raw").isNotNull())
-                .select("company_name_raw"))
+    def dimension_rows(self) -> DataFrame:
+        """Every data-derived dimension row, computed in one job and stored once.
+
+        One pass over staging finds the distinct company spellings and product
+        pairs (grouping sets) and stores them; the canonical names, company dimension, company
+        lookup and product dimension derived from them are written together as
+        one small table tagged by ``kind``, so later joins read compact rows
+        instead of re-deriving them.
+        """
+        keys = materialize(
+            self.staging
+            .groupingSets([["company_name_raw"], ["product", "sub_product"]],
+                          "company_name_raw", "product", "sub_product")
+            .agg(F.grouping_id().alias("_set")))
+        # grouping_id bits follow the grouping columns: spellings -> 3, pairs -> 4
+        spellings = keys.where((F.col("_set") == 3) & F.col("company_name_raw").isNotNull()) \
+            .select("company_name_raw")
+        pairs = keys.where((F.col("_set") == 4) & F.col("product").isNotNull()) \
+            .select("product", "sub_product")
+        sizes = self.lookup_sizes
+        names = canonical_names(spellings, self.name_overrides, self.max_rows, sizes["overrides"])
+        companies = dims.dim_company(names)
+        lookup = dims.company_lookup(names, companies)
+        products = dims.dim_product(pairs, self.product_groups, self.max_rows, sizes["groups"])
+        bundle = (_tagged(names, "name").unionByName(_tagged(companies, "company"))
+                  .unionByName(_tagged(lookup, "lookup")).unionByName(_tagged(products, "product")))
+        return materialize(bundle)
 
     @cached_property
-    def product_pairs(self) -> DataFrame:
-        return (self.observed_keys.where((F.col("_set") == 4) & F.col("product").isNotNull())
-                .select("product", "sub_product"))
+    def sizes(self) -> dict[str, int]:
+        """Row counts of the stored dimension rows by kind (one job over a small table)."""
+        got = {r["kind"]: r["count"] for r in self.dimension_rows.groupBy("kind").count().collect()}
+        return {k: got.get(k, 0) for k in ("name", "company", "lookup", "product")}
+
+    def _kind(self, kind: str) -> DataFrame:
+        return self.dimension_rows.where(F.col("kind") == kind).select(*_KIND_COLUMNS[kind])
+
+    @cached_property
+    def company_spellings(self) -> DataFrame:
+        return self._kind("name").select("company_name_raw").distinct()
 
     @cached_property
     def canonical_names(self) -> DataFrame:
-        return canonical_names(self.company_spellings, self.name_overrides, self.max_rows)
+        return self._kind("name")
 
     @cached_property
     def dim_company(self) -> DataFrame:
-        return dims.dim_company(self.canonical_names)
+        return self._kind("company")
 
     @cached_property
     def company_lookup(self) -> DataFrame:
-        return dims.company_lookup(self.canonical_names, self.dim_company)
+        return self._kind("lookup")
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dims.dim_product(self.product_pairs, self.product_groups, self.max_rows)
+        return self._kind("product")
 
     @cached_property
     def dim_state(self) -> DataFrame:
@@ -107,4 +156,5 @@ class Warehouse:
     def fact_with(self, *extra: str) -> DataFrame:
         """The fact, optionally carrying further staging columns for reports."""
         return fct_complaints(self.staging, self.company_lookup, self.dim_product,
-                              self.max_rows, tuple(extra))
+                              self.max_rows, tuple(extra), self.sizes["lookup"],
+                              self.sizes["product"])
