@@ -10,6 +10,7 @@ a second, independent statement of the semantics, not the implementation.
 from __future__ import annotations
 
 from redress.functions.text import SPACE_CHARS
+from redress.sources.tables import EXPORT_COLUMNS
 
 _SP = "".join(SPACE_CHARS)
 
@@ -30,6 +31,10 @@ LOADED_AT = "TIMESTAMPTZ '2026-08-06 00:00:00+00'"
 AUDIT_START = "DATE '2026-05-06'"
 AUDIT_PRODUCTS = "('Credit file or consumer report', 'Home mortgage', 'Deposit account')"
 
+def _staging_cte(source: str, since: str = "") -> str:
+    return STAGING_CTE.replace("FROM complaint_export", f"FROM {source}") + since
+
+
 STAGING_CTE = f"""
 staged AS (
   SELECT
@@ -393,7 +398,412 @@ ranked AS (
 SELECT product, rank, issue, complaint_count, share_of_product::double AS share_of_product
 FROM ranked WHERE rank <= 5"""
 
+_FULL = (STAGING_CTE, FLAGS_CTE, NAMES_CTE, DIM_COMPANY_CTE, DIM_PRODUCT_CTE, FACT_CTE,
+         DIM_DATE_CTE)
+_RATES = """count(*)::bigint AS complaint_count,
+       avg(CASE WHEN f.is_timely THEN 1.0::double ELSE 0.0::double END) AS timely_response_rate,
+       avg(CASE WHEN f.got_relief THEN 1.0::double ELSE 0.0::double END) AS relief_rate"""
+
+DEV_STAGE_COMPLAINTS = _with(STAGING_CTE) + \
+    " SELECT * FROM staged WHERE received_date >= DATE '2026-05-08'"
+
+_EXPORT_NAMES = [f.name for f in EXPORT_COLUMNS.fields]
+_RAW_NAMES = [c for c in _EXPORT_NAMES if c != "consumer_complaint_narrative"]
+
+INGEST_EXPORT = ("SELECT " + ", ".join(_RAW_NAMES) + f", {LOADED_AT} AS _loaded_at "
+                 "FROM complaint_export")
+
+CSV_EXPORT_ROUNDTRIP = ("SELECT " + ", ".join(_RAW_NAMES + ["consumer_complaint_narrative"])
+                        + " FROM complaint_export")
+
+SOURCE_FRESHNESS = f"""
+WITH recent AS (
+  SELECT {LOADED_AT} AS _loaded_at FROM complaint_export
+  WHERE date_received >= TIMESTAMPTZ '2025-07-03 00:00:00+00'
+), newest AS (SELECT max(_loaded_at) AS newest_loaded_at FROM recent)
+SELECT newest_loaded_at,
+       (epoch_us(TIMESTAMPTZ '2026-08-07 00:00:00+00') - epoch_us(newest_loaded_at))
+         / 3600000000.0::double AS age_hours,
+       CASE WHEN newest_loaded_at IS NULL THEN 'error'
+            WHEN (epoch_us(TIMESTAMPTZ '2026-08-07 00:00:00+00') - epoch_us(newest_loaded_at))
+                 / 3600000000.0 > 72 THEN 'error'
+            WHEN (epoch_us(TIMESTAMPTZ '2026-08-07 00:00:00+00') - epoch_us(newest_loaded_at))
+                 / 3600000000.0 > 26 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM newest"""
+
+STREAM_DAILY_COUNTS = _with(STAGING_CTE) + """
+SELECT received_date, product, count(*)::bigint AS complaint_count,
+       count(*) FILTER (WHERE is_timely_response = 'Yes')::bigint AS timely_count
+FROM staged GROUP BY 1, 2"""
+
+STREAM_REVISION_UPSERT = MERGE_REVISIONS
+
+_MERGED_RAW = "(SELECT *, NULL::varchar AS sub_issue, NULL::varchar AS tags, " \
+              "NULL::varchar AS company_public_response FROM (" + MERGE_REVISIONS + "))"
+
+INCREMENTAL_FACT_REFRESH = _with(_staging_cte(_MERGED_RAW), FLAGS_CTE, NAMES_CTE,
+                                 DIM_COMPANY_CTE, DIM_PRODUCT_CTE, FACT_CTE) + \
+    " SELECT * FROM fact"
+
+FACT_NULL_COUNTS = STAR + ",\ncounts AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::bigint AS null_count "
+    "FROM fact"
+    for c in ["complaint_id", "received_date", "company_key", "product_key",
+              "submission_channel", "response_bucket", "is_timely", "got_relief"]) + """)
+SELECT column_name, null_count, CASE WHEN null_count = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM counts"""
+
+FACT_ORPHANS = _with(*_FULL) + """
+SELECT 'company_key' AS relationship, company_key AS key_value, count(*)::bigint AS rows
+FROM fact WHERE company_key IS NOT NULL
+  AND company_key NOT IN (SELECT company_key FROM dim_company) GROUP BY 1, 2
+UNION ALL
+SELECT 'product_key', product_key, count(*)::bigint FROM fact WHERE product_key IS NOT NULL
+  AND product_key NOT IN (SELECT product_key FROM dim_product) GROUP BY 1, 2
+UNION ALL
+SELECT 'state_code', state_code, count(*)::bigint FROM fact WHERE state_code IS NOT NULL
+  AND state_code NOT IN (SELECT state_code FROM state_population) GROUP BY 1, 2
+UNION ALL
+SELECT 'received_date', strftime(received_date, '%Y-%m-%d'), count(*)::bigint FROM fact
+WHERE received_date IS NOT NULL AND received_date NOT IN (SELECT date_day FROM dim_date)
+GROUP BY 1, 2"""
+
+
+def _checks(rows: list[tuple[str, str]]) -> str:
+    body = "\nUNION ALL\n".join(f"SELECT '{name}' AS check_name, ({expr})::bigint AS failures"
+                                 for name, expr in rows)
+    return (f"SELECT check_name AS \"check\", failures, "
+            f"CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({body})")
+
+
+def _repeated(table: str, expr: str, null_is_value: bool = False) -> str:
+    where = "" if null_is_value else f" WHERE {expr} IS NOT NULL"
+    return (f"SELECT count(*) FROM (SELECT {expr} FROM {table}{where} "
+            f"GROUP BY {expr} HAVING count(*) > 1)")
+
+
+_CHANNELS = "('Web', 'Phone', 'Referral', 'Postal mail', 'Fax', 'Email', 'Web Referral')"
+
+STAGING_CHECKS = _with(STAGING_CTE) + " " + _checks([
+    ("raw_id_not_null", "SELECT count(*) FROM complaint_export WHERE complaint_id IS NULL"),
+    ("raw_id_unique", _repeated("complaint_export", "complaint_id")),
+    ("staging_id_not_null", "SELECT count(*) FROM staged WHERE complaint_id IS NULL"),
+    ("staging_id_unique", _repeated("staged", "complaint_id")),
+    ("received_date_not_null", "SELECT count(*) FROM staged WHERE received_date IS NULL"),
+    ("channel_accepted", "SELECT count(*) FROM staged WHERE submission_channel IS NOT NULL "
+                         f"AND submission_channel NOT IN {_CHANNELS}"),
+])
+
+LOOKUP_TABLE_CHECKS = _with(STAGING_CTE) + " " + _checks([
+    ("product_unique", _repeated("product_groups", "product")),
+    ("product_not_null", "SELECT count(*) FROM product_groups WHERE product IS NULL"),
+    ("product_group_not_null", "SELECT count(*) FROM product_groups WHERE product_group IS NULL"),
+    ("state_code_unique", _repeated("state_population", "state_code")),
+    ("state_code_not_null", "SELECT count(*) FROM state_population WHERE state_code IS NULL"),
+    ("state_name_not_null", "SELECT count(*) FROM state_population WHERE state_name IS NULL"),
+    ("jurisdiction_type_not_null",
+     "SELECT count(*) FROM state_population WHERE jurisdiction_type IS NULL"),
+    ("census_region_accepted", "SELECT count(*) FROM state_population WHERE census_region "
+     "NOT IN ('Northeast', 'Midwest', 'South', 'West')"),
+    ("jurisdiction_type_accepted", "SELECT count(*) FROM state_population WHERE "
+     "jurisdiction_type NOT IN ('state', 'district', 'territory', 'freely_associated_state', "
+     "'military')"),
+    ("variant_name_not_null", "SELECT count(*) FROM name_overrides WHERE variant_name IS NULL"),
+    ("canonical_name_not_null",
+     "SELECT count(*) FROM name_overrides WHERE canonical_name IS NULL"),
+    ("variant_upper_unique", _repeated("name_overrides", "upper(variant_name)")),
+    ("variant_in_staging", "SELECT count(*) FROM name_overrides o WHERE variant_name IS NOT NULL "
+     "AND NOT EXISTS (SELECT 1 FROM staged s WHERE s.company_name_raw = o.variant_name)"),
+])
+
+OVERRIDE_UNMATCHED = _with(STAGING_CTE) + """
+SELECT variant_name, canonical_name FROM name_overrides o
+WHERE NOT EXISTS (SELECT 1 FROM staged s WHERE s.company_name_raw = o.variant_name)"""
+
+_TRENDS_CTE = """
+months AS (SELECT DISTINCT month_start_date, year_month FROM dim_date),
+groups AS (SELECT DISTINCT product_group, display_order FROM dim_product),
+tcounted AS (
+  SELECT date_trunc('month', f.received_date)::date AS month_start_date, p.product_group,
+         count(*)::bigint AS complaint_count,
+         avg(CASE WHEN f.is_timely THEN 1.0::double ELSE 0.0::double END) AS timely_response_rate,
+         avg(CASE WHEN f.got_relief THEN 1.0::double ELSE 0.0::double END) AS relief_rate
+  FROM fact f JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2
+),
+trends AS (
+  SELECT m.month_start_date, m.year_month, g.product_group, g.display_order,
+         coalesce(c.complaint_count, 0)::bigint AS complaint_count,
+         c.timely_response_rate, c.relief_rate
+  FROM months m CROSS JOIN groups g
+  LEFT JOIN tcounted c ON m.month_start_date = c.month_start_date
+                      AND g.product_group = c.product_group
+)"""
+
+_SUMMARY_CTE = """
+scounted AS (
+  SELECT f.state_code, p.product_group, count(*)::bigint AS complaint_count,
+""" + ",\n".join(
+    f"    sum(CASE WHEN f.response_bucket = '{b}' THEN 1 ELSE 0 END)::bigint AS {b}_count"
+    for b in _BUCKETS) + """
+  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
+  WHERE f.state_code IS NOT NULL GROUP BY 1, 2
+),
+summary AS (
+  SELECT s.state_code, s.state_name, s.census_region, s.jurisdiction_type, s.population,
+         g.product_group, g.display_order,
+         coalesce(c.complaint_count, 0)::bigint AS complaint_count,
+         CASE WHEN s.population IS NULL OR s.population = 0 THEN NULL
+              ELSE round(coalesce(c.complaint_count, 0) * 100000.0::double / s.population * 100)
+                   / 100 END AS complaints_per_100k,
+""" + ",\n".join(f"         coalesce(c.{b}_count, 0)::bigint AS {b}_count" for b in _BUCKETS) + """
+  FROM state_population s CROSS JOIN groups g
+  LEFT JOIN scounted c ON s.state_code = c.state_code AND g.product_group = c.product_group
+)"""
+
+_SCORECARD_CTE = "scorecard AS (" + SCORECARD_SELECT + ")"
+
+AGGREGATE_GRAIN_CHECKS = _with(*_FULL, _TRENDS_CTE, _SUMMARY_CTE, _SCORECARD_CTE) + " " + _checks([
+    ("scorecard_key_unique", _repeated("scorecard", "company_key")),
+    ("scorecard_rates_not_null", "SELECT count(*) FROM scorecard WHERE complaint_count IS NULL "
+     "OR timely_response_rate IS NULL OR relief_rate IS NULL"),
+    ("trends_grain_unique", _repeated("trends", "month_start_date, product_group", True)),
+    ("trends_group_not_null",
+     "SELECT count(*) FROM trends WHERE product_group IS NULL OR display_order IS NULL"),
+    ("state_grain_unique", _repeated("summary", "state_code, product_group", True)),
+    ("state_group_not_null",
+     "SELECT count(*) FROM summary WHERE product_group IS NULL OR display_order IS NULL"),
+])
+
+BUCKET_SUM_CHECK = _with(*_FULL, _SUMMARY_CTE.replace("groups AS", "groups AS")
+                         .replace("scounted AS", "groups AS (SELECT DISTINCT product_group, "
+                                  "display_order FROM dim_product),\nscounted AS", 1)) + """
+SELECT state_code, product_group, complaint_count,
+       (""" + " + ".join(f"{b}_count" for b in _BUCKETS) + """)::bigint AS bucket_sum
+FROM summary
+WHERE complaint_count IS DISTINCT FROM (""" + " + ".join(f"{b}_count" for b in _BUCKETS) + ")"
+
+CENSUS_REGION_SUMMARY = _with(*_FULL, "groups AS (SELECT DISTINCT product_group, display_order "
+                              "FROM dim_product)", _SUMMARY_CTE) + """
+SELECT census_region, product_group, display_order, sum(complaint_count)::bigint AS complaint_count,
+       sum(population) FILTER (WHERE population IS NOT NULL AND population <> 0)::bigint
+         AS population,
+       round(sum(complaint_count) FILTER (WHERE population IS NOT NULL AND population <> 0)
+             * 100000.0::double
+             / sum(population) FILTER (WHERE population IS NOT NULL AND population <> 0) * 100)
+         / 100 AS complaints_per_100k
+FROM summary GROUP BY 1, 2, 3"""
+
+YOY_MONTHLY_GROWTH = _with(*_FULL, _TRENDS_CTE) + """
+SELECT c.month_start_date, c.product_group, c.display_order, c.complaint_count,
+       p.complaint_count AS prior_year_count,
+       CASE WHEN p.complaint_count IS NULL OR p.complaint_count = 0 THEN NULL
+            ELSE c.complaint_count / p.complaint_count - 1 END::double AS growth
+FROM trends c LEFT JOIN trends p
+  ON p.month_start_date = (c.month_start_date - INTERVAL 12 MONTH)::date
+ AND c.product_group IS NOT DISTINCT FROM p.product_group
+ AND c.display_order IS NOT DISTINCT FROM p.display_order"""
+
+ROLLING_28D_COUNTS = _with(*_FULL) + """,
+groups AS (SELECT DISTINCT product_group FROM dim_product WHERE product_group IS NOT NULL),
+daily AS (
+  SELECT f.received_date AS d, p.product_group, count(*) AS n
+  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
+  WHERE p.product_group IS NOT NULL GROUP BY 1, 2
+)
+SELECT dd.date_day, g.product_group,
+       coalesce((SELECT sum(n) FROM daily x WHERE x.product_group = g.product_group
+                 AND x.d = dd.date_day), 0)::bigint AS daily_count,
+       coalesce((SELECT sum(n) FROM daily x WHERE x.product_group = g.product_group
+                 AND x.d BETWEEN dd.date_day - 27 AND dd.date_day), 0)::bigint
+         AS rolling_28d_count
+FROM dim_date dd CROSS JOIN groups g"""
+
+GROUP_COMPANY_LEADERS = STAR + """,
+counted AS (
+  SELECT p.product_group, c.company_name, count(*) AS n
+  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
+  JOIN dim_company c ON f.company_key = c.company_key
+  WHERE f.received_date >= DATE '2025-08-06' AND p.product_group IS NOT NULL
+  GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_group ORDER BY n DESC, company_name) AS rk,
+         n / sum(n) OVER (PARTITION BY product_group) AS share
+  FROM counted
+)
+SELECT product_group, rk::int AS rank, company_name, n::bigint AS complaint_count,
+       share::double AS share_of_group
+FROM ranked WHERE rk <= 5"""
+
+TAG_SUMMARY = _with(STAGING_CTE, FLAGS_CTE, NAMES_CTE, DIM_COMPANY_CTE, DIM_PRODUCT_CTE,
+                    FACT_CTE.replace("f.days_to_company\n", "f.days_to_company, f.tags\n")) + f""",
+tagged AS (
+  SELECT f.*, unnest(list_distinct(list_filter(
+           list_transform(string_split(f.tags, ','), lambda x: trim(x, '{_SP}')),
+           lambda x: x <> ''))) AS tag
+  FROM fact f WHERE f.tags IS NOT NULL
+  UNION ALL
+  SELECT f.*, 'none' AS tag FROM fact f WHERE f.tags IS NULL
+)
+SELECT tag, p.product_group, {_RATES}
+FROM tagged f LEFT JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY 1, 2"""
+
+SCORECARD_MONTHLY_HISTORY = STAR + f""",
+ends AS (
+  SELECT last_day(m)::date AS as_of_date
+  FROM generate_series(TIMESTAMP '2020-12-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH) t(m)
+)
+SELECT e.as_of_date, c.company_name, {_RATES},
+       median(f.days_to_company)::double AS median_days_to_company
+FROM ends e JOIN fact f ON f.received_date BETWEEN e.as_of_date - 365 AND e.as_of_date
+JOIN dim_company c ON f.company_key = c.company_key
+GROUP BY 1, 2"""
+
+CHANNEL_MONTHLY_MIX = _with(STAGING_CTE) + """,
+counted AS (
+  SELECT date_trunc('month', received_date)::date AS month_start_date, submission_channel,
+         count(*) AS n
+  FROM staged GROUP BY 1, 2
+)
+SELECT month_start_date, submission_channel, n::bigint AS complaint_count,
+       (n / sum(n) OVER (PARTITION BY month_start_date))::double AS share_of_month
+FROM counted"""
+
+AUDIT_BY_COMPANY = STAR + f""",
+raw_side AS (
+  SELECT n.company_name, count(*) AS rc,
+         count(*) FILTER (WHERE e.timely_response = 'Yes') AS rt,
+         count(*) FILTER (WHERE e.company_response_to_consumer IN
+           ('Closed with monetary relief', 'Closed with non-monetary relief')) AS rr
+  FROM complaint_export e JOIN company_lookup n ON {_clean('e.company')} = n.company_name_raw
+  WHERE (e.date_received AT TIME ZONE 'UTC')::date >= {AUDIT_START}
+    AND e.product IN {AUDIT_PRODUCTS} AND e.company IS NOT NULL
+  GROUP BY 1
+),
+star_side AS (
+  SELECT c.company_name, count(*) AS sc, count(*) FILTER (WHERE f.is_timely) AS st,
+         count(*) FILTER (WHERE f.got_relief) AS sr
+  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
+  JOIN dim_company c ON f.company_key = c.company_key
+  WHERE f.received_date >= {AUDIT_START} AND p.product IN {AUDIT_PRODUCTS}
+  GROUP BY 1
+)
+SELECT coalesce(r.company_name, s.company_name) AS company_name,
+       coalesce(rc, 0)::bigint AS raw_complaints, coalesce(rt, 0)::bigint AS raw_timely,
+       coalesce(rr, 0)::bigint AS raw_relief, coalesce(sc, 0)::bigint AS star_complaints,
+       coalesce(st, 0)::bigint AS star_timely, coalesce(sr, 0)::bigint AS star_relief,
+       coalesce(rc, 0) = coalesce(sc, 0) AND coalesce(rt, 0) = coalesce(st, 0)
+         AND coalesce(rr, 0) = coalesce(sr, 0) AS matches
+FROM raw_side r FULL JOIN star_side s ON r.company_name = s.company_name"""
+
+OPEN_BACKLOG = "WITH merged AS (" + MERGE_REVISIONS + f"""),
+per_id AS (
+  SELECT complaint_id,
+         bool_or(coalesce({_clean('company_response_to_consumer')} = 'In progress', false))
+           AS is_open,
+         min(CASE WHEN {_clean('company_response_to_consumer')} = 'In progress'
+                  THEN {_clean('product')} END) AS product,
+         min((date_received AT TIME ZONE 'UTC')::date) AS received
+  FROM merged GROUP BY complaint_id
+)
+SELECT product, count(*)::bigint AS open_count, min(received) AS oldest_received,
+       avg(DATE '2026-10-15' - received)::double AS mean_age_days
+FROM per_id WHERE is_open GROUP BY product"""
+
+
+def _profile_row(name: str, kind: str) -> str:
+    text = kind == "string"
+    blank = (f"count(*) FILTER (WHERE {name} IS NOT NULL AND trim({name}, '{_SP}') = '')"
+             if text else "0")
+    padded = (f"count(*) FILTER (WHERE {name} IS NOT NULL AND trim({name}, '{_SP}') <> {name} "
+              f"AND trim({name}, '{_SP}') <> '')" if text else "0")
+    return (f"SELECT '{name}' AS column_name, count(*)::bigint AS row_count, "
+            f"count(*) FILTER (WHERE {name} IS NULL)::bigint AS null_count, "
+            f"({blank})::bigint AS blank_count, ({padded})::bigint AS padded_count, "
+            f"count(DISTINCT {name})::bigint AS distinct_count FROM complaint_export")
+
+
+EXPORT_PROFILE = "\nUNION ALL\n".join(_profile_row(f.name, f.dataType.simpleString())
+                                       for f in EXPORT_COLUMNS.fields)
+
+RESPONSE_HISTORY = """
+WITH cand AS (
+  SELECT complaint_id, 0 AS src, NULL::timestamptz AS at_ts, date_received AS valid_from,
+         company_response_to_consumer AS r, timely_response AS t, date_sent_to_company AS s,
+         state AS st
+  FROM complaint_export WHERE complaint_id IS NOT NULL
+  UNION ALL
+  SELECT complaint_id, 1, exported_at, exported_at, company_response_to_consumer,
+         timely_response, date_sent_to_company, state
+  FROM complaint_revisions WHERE complaint_id IS NOT NULL
+),
+bad AS (
+  SELECT DISTINCT complaint_id FROM (
+    SELECT complaint_id, src, at_ts FROM (SELECT DISTINCT complaint_id, src, at_ts, r, t, s, st FROM cand)
+    GROUP BY 1, 2, 3 HAVING count(*) > 1)
+),
+points AS (
+  SELECT complaint_id, src, at_ts, r, t, s, st, min(valid_from) AS valid_from
+  FROM cand WHERE complaint_id NOT IN (SELECT complaint_id FROM bad)
+  GROUP BY complaint_id, src, at_ts, r, t, s, st
+),
+walked AS (
+  SELECT *, lag(r) OVER w AS pr, lag(t) OVER w AS pt, lag(s) OVER w AS ps, lag(st) OVER w AS pst,
+         row_number() OVER w AS rn
+  FROM points WINDOW w AS (PARTITION BY complaint_id ORDER BY src, valid_from)
+),
+kept AS (
+  SELECT * FROM walked
+  WHERE rn = 1 OR r IS DISTINCT FROM pr OR t IS DISTINCT FROM pt OR s IS DISTINCT FROM ps
+        OR st IS DISTINCT FROM pst
+),
+dated AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY complaint_id ORDER BY src, valid_from) AS valid_to
+  FROM kept
+)
+SELECT complaint_id, r AS company_response, t AS timely_response, s AS sent_to_company_at,
+       st AS state, valid_from, valid_to, valid_to IS NULL AS is_current
+FROM dated"""
+
+RESPONSE_TRANSITION_COUNTS = "WITH hist AS (" + RESPONSE_HISTORY + """),
+steps AS (
+  SELECT complaint_id, lag(company_response) OVER w AS from_response,
+         company_response AS to_response, row_number() OVER w AS rn
+  FROM hist WINDOW w AS (PARTITION BY complaint_id ORDER BY valid_from)
+)
+SELECT from_response, to_response, count(*)::bigint AS transitions,
+       count(DISTINCT complaint_id)::bigint AS complaints
+FROM steps WHERE rn > 1 GROUP BY 1, 2"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "dev_stage_complaints": DEV_STAGE_COMPLAINTS,
+    "ingest_export": INGEST_EXPORT,
+    "csv_export_roundtrip": CSV_EXPORT_ROUNDTRIP,
+    "source_freshness": SOURCE_FRESHNESS,
+    "stream_daily_counts": STREAM_DAILY_COUNTS,
+    "stream_revision_upsert": STREAM_REVISION_UPSERT,
+    "incremental_fact_refresh": INCREMENTAL_FACT_REFRESH,
+    "fact_null_counts": FACT_NULL_COUNTS,
+    "fact_orphans": FACT_ORPHANS,
+    "staging_checks": STAGING_CHECKS,
+    "lookup_table_checks": LOOKUP_TABLE_CHECKS,
+    "override_unmatched": OVERRIDE_UNMATCHED,
+    "aggregate_grain_checks": AGGREGATE_GRAIN_CHECKS,
+    "bucket_sum_check": BUCKET_SUM_CHECK,
+    "census_region_summary": CENSUS_REGION_SUMMARY,
+    "yoy_monthly_growth": YOY_MONTHLY_GROWTH,
+    "rolling_28d_counts": ROLLING_28D_COUNTS,
+    "group_company_leaders": GROUP_COMPANY_LEADERS,
+    "tag_summary": TAG_SUMMARY,
+    "scorecard_monthly_history": SCORECARD_MONTHLY_HISTORY,
+    "channel_monthly_mix": CHANNEL_MONTHLY_MIX,
+    "audit_by_company": AUDIT_BY_COMPANY,
+    "open_backlog": OPEN_BACKLOG,
+    "export_profile": EXPORT_PROFILE,
+    "response_history": RESPONSE_HISTORY,
+    "response_transition_counts": RESPONSE_TRANSITION_COUNTS,
     "stage_complaints": STAGE_COMPLAINTS,
     "response_flags": RESPONSE_FLAGS,
     "canonical_names": CANONICAL_NAMES,
