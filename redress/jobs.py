@@ -237,6 +237,7 @@ def lookup_table_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def aggregate_grain_checks(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
+    w = w.using(fact=w.stored_fact)
     return quality.aggregate_grain_checks(_scorecard(w), _trends(w), _state_summary(w))
 
 
@@ -302,7 +303,9 @@ def warehouse_tables(w: Warehouse) -> dict[str, DataFrame]:
 
 
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_suite(warehouse_tables(_wh(spark, folder)))
+    """Build the tables into a scratch folder (never published) and check them."""
+    scratch = Publisher(spark, run_folder(spark, "checked-build"))
+    return quality.check_suite(build.build_tables(scratch, _wh(spark, folder)))
 
 
 # --- estimates and models ---------------------------------------------------

@@ -20,23 +20,14 @@ class BuildFailed(RuntimeError):
     """Raised when declared checks fail and the build is not published."""
 
 
-def warehouse_build(spark: SparkSession, raw: DataFrame, product_groups: DataFrame,
-                    state_population: DataFrame, name_overrides: DataFrame, root: str,
-                    cfg: BuildConfig = BuildConfig(), fail_on_checks: bool = False
-                    ) -> tuple[DataFrame, DataFrame, str]:
-    """Build staging, the four dimensions, the fact and three aggregates.
-
-    Each table is written into a new build folder and read back before the
-    next one uses it, so nothing is computed twice and later stages read
-    compact Parquet. The declared checks run over the written tables; the
-    build is published only once complete (and, with ``fail_on_checks``,
-    clean), so a stopped run leaves the previous build readable and a rerun
-    writes a fresh, complete copy.
+def build_tables(pub: Publisher, w: Warehouse) -> dict[str, DataFrame]:
+    """Write staging, the dimensions, the fact and three aggregates into ``pub``'s folder.
 
-    Returns (row counts per table, check results, build id).
+    Each table is read back before later ones use it, so nothing is computed
+    twice and later stages read compact Parquet. Returns every table the
+    declared checks read, by name.
     """
-    pub = Publisher(spark, root)
-    w = Warehouse(spark, raw, product_groups, state_population, name_overrides, cfg)
+    cfg, m = w.cfg, w.max_rows
     staging = pub.write("staging", w.staging)
     stored = w.using(staging=staging)
     dim_company = pub.write("dim_company", stored.dim_company)
@@ -44,24 +35,43 @@ def warehouse_build(spark: SparkSession, raw: DataFrame, product_groups: DataFra
     dim_product = pub.write("dim_product", stored.dim_product)
     dim_state = pub.write("dim_state", stored.dim_state)
     stored = stored.using(staging=staging, canonical_names=stored.canonical_names,
-                          dim_company=dim_company, dim_product=dim_product)
+                          company_lookup=stored.company_lookup,
+                          dim_company=dim_company, dim_product=dim_product,
+                          sizes=stored.sizes)
     fact = pub.write("fct_complaints", stored.fact)
-    m = cfg.max_broadcast_rows
     scorecard = pub.write("agg_company_scorecard", reporting.company_scorecard(
         fact, dim_company, cfg.as_of, cfg.scorecard_days, m))
     trends = pub.write("agg_complaint_trends_monthly", reporting.monthly_trends(
         fact, dim_product, cfg.start_date, cfg.as_of, m))
     summary = pub.write("agg_state_summary", reporting.state_summary(
         fact, dim_product, dim_state, m))
-    tables = {
-        "raw": raw, "staging": staging, "response_flags": response_flags(staging),
+    return {
+        "raw": w.raw, "staging": staging, "response_flags": response_flags(staging),
         "canonical_names": stored.canonical_names, "date_spine": dim_date.select("date_day"),
         "dim_company": dim_company, "dim_date": dim_date, "dim_product": dim_product,
         "dim_state": dim_state, "fct_complaints": fact,
         "agg_complaint_trends_monthly": trends, "agg_company_scorecard": scorecard,
-        "agg_state_summary": summary, "product_groups": product_groups,
-        "state_population": state_population, "name_overrides": name_overrides,
+        "agg_state_summary": summary, "product_groups": w.product_groups,
+        "state_population": w.state_population, "name_overrides": w.name_overrides,
     }
+
+
+def warehouse_build(spark: SparkSession, raw: DataFrame, product_groups: DataFrame,
+                    state_population: DataFrame, name_overrides: DataFrame, root: str,
+                    cfg: BuildConfig = BuildConfig(), fail_on_checks: bool = False
+                    ) -> tuple[DataFrame, DataFrame, str]:
+    """Build staging, the four dimensions, the fact and three aggregates.
+
+    Every table goes into a new build folder; the declared checks run over the
+    written tables and are stored with them. The build is published only once
+    complete (and, with ``fail_on_checks``, clean), so a stopped run leaves
+    the previous build readable and a rerun writes a fresh, complete copy.
+
+    Returns (row counts per table, check results, build id).
+    """
+    pub = Publisher(spark, root)
+    w = Warehouse(spark, raw, product_groups, state_population, name_overrides, cfg)
+    tables = build_tables(pub, w)
     checks = pub.write("_checks", quality.check_suite(tables))
     if fail_on_checks and checks.where(F.col("status") == "fail").limit(1).count():
         raise BuildFailed(f"declared checks failed; build {pub.build_id} not published")

@@ -60,10 +60,17 @@ class Warehouse:
         return cls(sources.spark, raw, sources.product_groups(), sources.state_population(),
                    sources.name_overrides(), cfg)
 
-    def using(self, **tables: DataFrame) -> "Warehouse":
-        """A copy that takes the given tables (for example stored ones) as already built."""
+    def using(self, **tables) -> "Warehouse":
+        """A copy that takes the given tables (for example stored ones) as already built.
+
+        Tables this warehouse has already built are shared with the copy.
+        """
         w = Warehouse(self.spark, self.raw, self.product_groups, self.state_population,
                       self.name_overrides, self.cfg)
+        built = {k: v for k, v in self.__dict__.items()
+                 if k not in ("spark", "raw", "product_groups", "state_population",
+                              "name_overrides", "cfg")}
+        w.__dict__.update(built)
         w.__dict__.update(tables)
         return w
 
@@ -153,6 +160,11 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self.fact_with()
 
+    @cached_property
+    def stored_fact(self) -> DataFrame:
+        """The fact computed once and read back, for runs that use it several times."""
+        return materialize(self.fact)
+
     def fact_with(self, *extra: str) -> DataFrame:
         """The fact, optionally carrying further staging columns for reports."""
         return fct_complaints(self.staging, self.company_lookup, self.dim_product,
