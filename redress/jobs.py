@@ -347,6 +347,10 @@ def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- revisions --------------------------------------------------------------
 
+HISTORY_COLUMNS = ["complaint_id", "company_response", "timely_response", "sent_to_company_at",
+                   "state", "valid_from", "valid_to", "is_current"]
+
+
 def _store_root(spark: SparkSession, purpose: str) -> str:
     return run_folder(spark, purpose)
 
@@ -361,7 +365,10 @@ def merge_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_history(spark: SparkSession, folder: str) -> DataFrame:
     src = Sources(spark, folder)
-    return revisions.response_history(src.export(), src.revisions())
+    store = revisions.HistoryStore(spark, _store_root(spark, "history"), STORE_BUCKETS)
+    store.initialize(src.export())
+    store.apply(src.revisions())
+    return store.read().select(*HISTORY_COLUMNS)
 
 
 def response_transition_counts(spark: SparkSession, folder: str) -> DataFrame:

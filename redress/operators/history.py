@@ -10,16 +10,18 @@ def latest_versions(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     """Per non-NULL ``key``, the distinct rows holding the greatest ``order_col``.
 
     A NULL ``order_col`` is older than any value. Identical rows collapse
-    first (map-side), so repeated deliveries of one version shrink before the
-    per-key window; differing rows at the same latest point all stay.
-    The operation is idempotent: applying it again, or to its own output
-    together with rows it already saw, gives the same result.
+    first (map-side), the newest point per key is a partially aggregated max,
+    and rows meet it in an equi-join, so a key holding a large share of the
+    rows is split by adaptive skew handling instead of landing in one task.
+    Differing rows at the same latest point all stay. The operation is
+    idempotent: applying it again, or to its own output together with rows it
+    already saw, gives the same result.
     """
     distinct = rows.where(F.col(key).isNotNull()).distinct()
-    newest = F.max(order_col).over(Window.partitionBy(key))
-    return (distinct.withColumn("_newest", newest)
+    newest = distinct.groupBy(key).agg(F.max(order_col).alias("_newest"))
+    return (distinct.join(newest, key)
             .where(F.col(order_col).eqNullSafe(F.col("_newest")))
-            .drop("_newest"))
+            .drop("_newest").select(*rows.columns))
 
 
 def changes_only(candidates: DataFrame, key: str, order: list[Column], tracked: list[str],

@@ -107,15 +107,23 @@ def as_raw_export(records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
             .withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp")))
 
 
-def response_candidates(export: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Each id's candidate status versions: export rows, then revision rows."""
-    ex = export.where(F.col("complaint_id").isNotNull()).select(
+def export_candidates(export: DataFrame) -> DataFrame:
+    """Status versions from export rows, valid from receipt."""
+    return export.where(F.col("complaint_id").isNotNull()).select(
         "complaint_id", F.lit(0).alias("_source"), F.lit(None).cast("timestamp").alias("_at"),
         F.col("date_received").alias("valid_from"), *TRACKED)
-    rv = revisions.where(F.col("complaint_id").isNotNull()).select(
+
+
+def revision_candidates(revisions: DataFrame) -> DataFrame:
+    """Status versions from revision rows, valid from their export time."""
+    return revisions.where(F.col("complaint_id").isNotNull()).select(
         "complaint_id", F.lit(1).alias("_source"), F.col("exported_at").alias("_at"),
         F.col("exported_at").alias("valid_from"), *TRACKED)
-    return ex.unionByName(rv)
+
+
+def response_candidates(export: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each id's candidate status versions: export rows, then revision rows."""
+    return export_candidates(export).unionByName(revision_candidates(revisions))
 
 
 def conflicting_ids(candidates: DataFrame) -> DataFrame:
@@ -130,7 +138,11 @@ def response_history(export: DataFrame, revisions: DataFrame) -> DataFrame:
 
     Ids with conflicting versions are left out (see ``conflicting_ids``).
     """
-    cands = response_candidates(export, revisions)
+    return history_from_candidates(response_candidates(export, revisions))
+
+
+def history_from_candidates(cands: DataFrame) -> DataFrame:
+    """Walk each id's candidate versions in time order, keeping the changes."""
     clean = cands.join(conflicting_ids(cands), "complaint_id", "left_anti")
     one_per_point = clean.groupBy("complaint_id", "_source", "_at", *TRACKED).agg(
         F.min("valid_from").alias("valid_from"))
@@ -248,3 +260,59 @@ class FactRefresher:
     def read(self) -> DataFrame:
         from redress.plans.fact import FACT_COLUMNS
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
+
+
+class HistoryStore:
+    """A stored status history kept current from revision exports.
+
+    The candidate versions and the history derived from them are stored in
+    id-hash buckets. Applying a batch adds its candidates and rebuilds the
+    history of the buckets it touches, closing the previous current rows and
+    appending new versions; late or out-of-order exports give the same history
+    as a full rebuild, and re-applying a batch changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    @property
+    def candidates_path(self) -> str:
+        return f"{self.root}/candidates"
+
+    @property
+    def history_path(self) -> str:
+        return f"{self.root}/history"
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        (df.repartition("id_bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(path))
+
+    def _rebuild(self, cands: DataFrame) -> None:
+        hist = history_from_candidates(cands.drop("id_bucket"))
+        self._write(materialize(hist.withColumn("id_bucket", id_bucket(self.buckets))),
+                    self.history_path)
+
+    def initialize(self, export: DataFrame) -> None:
+        cands = materialize(export_candidates(export)
+                            .withColumn("id_bucket", id_bucket(self.buckets)))
+        self._write(cands, self.candidates_path)
+        self._rebuild(cands)
+
+    def apply(self, revisions: DataFrame) -> None:
+        new = materialize(revision_candidates(revisions)
+                          .withColumn("id_bucket", id_bucket(self.buckets)))
+        touched = new.select("id_bucket").distinct()
+        stored = (self.spark.read.parquet(self.candidates_path)
+                  .join(F.broadcast(touched), "id_bucket", "left_semi"))
+        cands = materialize(stored.unionByName(new).distinct())
+        self._write(cands, self.candidates_path)
+        self._rebuild(cands)
+
+    def conflicts(self) -> DataFrame:
+        """Ids left out of the history because their versions disagree."""
+        return conflicting_ids(self.spark.read.parquet(self.candidates_path))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.history_path).drop("id_bucket")

@@ -144,3 +144,19 @@ def test_stream_daily_counts_match_batch(spark, folder):
         q.awaitTermination()
     got = streaming.read_stream_table(spark, out, streaming.jobs.DAILY_COUNT_COLUMNS)
     assert_same_rows(got, duck_frame(folder, STREAM_DAILY_COUNTS))
+
+
+def test_history_store_in_late_batches_equals_full_history(spark, folder):
+    from redress.plans.oracle import RESPONSE_HISTORY
+    src = Sources(spark, str(folder))
+    store = revisions.HistoryStore(spark, _scratch(), buckets=4)
+    store.initialize(src.export())
+    stamps = [r[0] for r in src.revisions().select("exported_at").distinct()
+              .orderBy(F.desc("exported_at")).collect()]
+    for stamp in stamps[:3]:  # newest exports first, older ones arrive late
+        store.apply(src.revisions().where(F.col("exported_at") == stamp))
+    store.apply(src.revisions())
+    store.apply(src.revisions())
+    cols = ["complaint_id", "company_response", "timely_response", "sent_to_company_at",
+            "state", "valid_from", "valid_to", "is_current"]
+    assert_same_rows(store.read().select(*cols), duck_frame(folder, RESPONSE_HISTORY))
