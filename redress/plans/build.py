@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from redress.plans.staging import response_flags
 from redress.plans.warehouse import Warehouse
 from redress.sources import Publisher
 
+log = logging.getLogger(__name__)
+
 BUILD_TABLES = ["staging", "dim_company", "dim_date", "dim_product", "dim_state",
                 "fct_complaints", "agg_company_scorecard", "agg_complaint_trends_monthly",
                 "agg_state_summary"]
@@ -73,8 +77,13 @@ def warehouse_build(spark: SparkSession, raw: DataFrame, product_groups: DataFra
     w = Warehouse(spark, raw, product_groups, state_population, name_overrides, cfg)
     tables = build_tables(pub, w)
     checks = pub.write("_checks", quality.check_suite(tables))
-    if fail_on_checks and checks.where(F.col("status") == "fail").limit(1).count():
-        raise BuildFailed(f"declared checks failed; build {pub.build_id} not published")
+    failed = [(r["table_name"], r["check"], r["failures"])
+              for r in checks.where(F.col("status") == "fail").collect()]
+    for table, check, failures in failed:
+        log.warning("check %s on %s failed with %d violations", check, table, failures)
+    if fail_on_checks and failed:
+        raise BuildFailed(f"{len(failed)} declared checks failed; build {pub.build_id} "
+                          "not published")
     counts = [(name, spark.read.parquet(pub.path(name)).count()) for name in BUILD_TABLES]
     report = spark.createDataFrame(counts, "table_name string, row_count bigint")
     pub.publish()
