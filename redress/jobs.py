@@ -91,7 +91,8 @@ def fct_complaints(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------
 
 def _scorecard(w: Warehouse) -> DataFrame:
-    return reporting.company_scorecard(w.fact, w.dim_company, w.cfg.as_of,
+    since = w.cfg.days_before_as_of(w.cfg.scorecard_days)
+    return reporting.company_scorecard(w.fact_since(since), w.dim_company, w.cfg.as_of,
                                        w.cfg.scorecard_days, w.max_rows)
 
 
@@ -163,8 +164,10 @@ def rolling_28d_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_company_leaders(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    return reporting.group_company_leaders(w.fact, w.dim_company, w.dim_product, w.cfg.as_of,
-                                           w.cfg.scorecard_days, max_rows=w.max_rows)
+    since = w.cfg.days_before_as_of(w.cfg.scorecard_days)
+    return reporting.group_company_leaders(w.fact_since(since), w.dim_company, w.dim_product,
+                                           w.cfg.as_of, w.cfg.scorecard_days,
+                                           max_rows=w.max_rows)
 
 
 def zip3_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,14 +215,15 @@ def legacy_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    return audit.audit_reconcile(w.raw, w.fact, w.dim_product, AUDIT_WINDOW_START,
-                                 AUDIT_PRODUCTS, w.max_rows)
+    return audit.audit_reconcile(w.raw, w.fact_since(AUDIT_WINDOW_START), w.dim_product,
+                                 AUDIT_WINDOW_START, AUDIT_PRODUCTS, w.max_rows)
 
 
 def audit_by_company(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
-    return audit.audit_by_company(w.raw, w.fact, w.dim_product, w.company_lookup, w.dim_company,
-                                  AUDIT_WINDOW_START, AUDIT_PRODUCTS, w.max_rows)
+    return audit.audit_by_company(w.raw, w.fact_since(AUDIT_WINDOW_START), w.dim_product,
+                                  w.company_lookup, w.dim_company, AUDIT_WINDOW_START,
+                                  AUDIT_PRODUCTS, w.max_rows)
 
 
 # --- checks -----------------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redress.config import UTC
-from redress.functions import clean_text, percent_of, sum_where, utc_date
+from redress.functions import clean_text, percent_of, sum_where
 from redress.operators import sized_broadcast
 from redress.plans.staging import RELIEF_RESPONSES
 
@@ -43,8 +43,9 @@ def legacy_scorecard(raw: DataFrame, as_of: dt.date, products: list[str],
 
 
 def _legacy_rows(raw: DataFrame, window_start: dt.date, products: list[str]) -> DataFrame:
-    return raw.where((utc_date("date_received") >= F.lit(window_start))
-                     & F.col("product").isin(*products))
+    # the UTC-date window, stated on the raw timestamp so it reaches the scan
+    since = dt.datetime.combine(window_start, dt.time(0), UTC)
+    return raw.where((F.col("date_received") >= F.lit(since)) & F.col("product").isin(*products))
 
 
 def _star_rows(fact: DataFrame, products_dim: DataFrame, window_start: dt.date,

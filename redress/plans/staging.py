@@ -41,16 +41,34 @@ def _optional(raw: DataFrame, name: str) -> Column:
     return F.col(name) if name in raw.columns else F.lit(None).cast("string")
 
 
-def stage_complaints(raw: DataFrame, cfg: BuildConfig) -> DataFrame:
+def received_since(raw: DataFrame, day) -> DataFrame:
+    """Raw rows whose UTC receipt date is on or after ``day``.
+
+    Stated on the raw timestamp (``date_received >= day 00:00 UTC``, which is
+    equivalent) so the Parquet reader can skip row groups and files.
+    """
+    import datetime as dt
+    from redress.config import UTC
+    since = dt.datetime.combine(day, dt.time(0), UTC)
+    return raw.where(F.col("date_received") >= F.lit(since))
+
+
+def stage_complaints(raw: DataFrame, cfg: BuildConfig, since=None) -> DataFrame:
     """Clean raw rows into staging.
 
     Keeps rows with an id received at or after the start date (00:00 UTC);
     repeats stay. Text is trimmed of space characters with empties made NULL,
     the state is normalised to a code, dates are UTC calendar dates, and the
     timely answer is kept as delivered. With ``cfg.lookback_days`` set, only
-    the trailing window before ``cfg.as_of`` is kept (the development target).
-    One filter and one projection: no shuffle.
+    the trailing window before ``cfg.as_of`` is kept (the development target);
+    ``since`` keeps only rows received on or after that date. Both windows are
+    applied to the raw timestamp so they reach the scan. One filter and one
+    projection: no shuffle.
     """
+    if cfg.lookback_days:
+        raw = received_since(raw, cfg.days_before_as_of(cfg.lookback_days))
+    if since is not None:
+        raw = received_since(raw, since)
     kept = raw.where(F.col("complaint_id").isNotNull()
                      & (F.col("date_received") >= F.lit(cfg.start_ts)))
     cols = [
@@ -68,10 +86,7 @@ def stage_complaints(raw: DataFrame, cfg: BuildConfig) -> DataFrame:
         F.col("timely_response").cast("string").alias("is_timely_response"),
         F.col("_loaded_at").alias("loaded_at"),
     ]
-    staged = kept.select(*cols)
-    if cfg.lookback_days:
-        staged = dev_window(staged, cfg)
-    return staged
+    return kept.select(*cols)
 
 
 def dev_window(staged: DataFrame, cfg: BuildConfig, column: str = "received_date") -> DataFrame:

@@ -165,6 +165,16 @@ class Warehouse:
         """The fact computed once and read back, for runs that use it several times."""
         return materialize(self.fact)
 
+    def fact_since(self, day) -> DataFrame:
+        """Fact rows received on or after ``day``, with the window pushed to the scan.
+
+        The dimensions still come from all of staging, so keys are the same as
+        in the full fact.
+        """
+        return fct_complaints(stage_complaints(self.raw, self.cfg, since=day),
+                              self.company_lookup, self.dim_product, self.max_rows, (),
+                              self.sizes["lookup"], self.sizes["product"])
+
     def fact_with(self, *extra: str) -> DataFrame:
         """The fact, optionally carrying further staging columns for reports."""
         return fct_complaints(self.staging, self.company_lookup, self.dim_product,
