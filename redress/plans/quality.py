@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from redress.config import UTC, BuildConfig
 from redress.functions import strip_spaces
 from redress.operators import checks as ck
-from redress.operators import rows_to_checks, sized_broadcast
+from redress.operators import materialize, rows_to_checks, sized_broadcast
 from redress.plans.staging import ACCEPTED_CHANNELS, RESPONSE_BUCKETS
 
 # Accepted values of the jurisdiction lookup.
@@ -175,18 +175,22 @@ def override_unmatched(overrides: DataFrame, company_spellings: DataFrame,
             .select("variant_name", "canonical_name"))
 
 
-def raw_duplicate_ids(export: DataFrame) -> DataFrame:
+def raw_duplicate_ids(export: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Ids delivered more than once, with how many distinct versions their copies hold.
 
-    Identical copies collapse in a first aggregate over all columns (NULL
-    equal to NULL), so a heavily repeated id shrinks before it is grouped.
+    Repeated ids are found from an id-only aggregate first; only the rows of
+    those ids are then compared on all columns (NULL equal to NULL), so the
+    full rows of the export are never shuffled.
     """
-    versions = (export.where(F.col("complaint_id").isNotNull())
-                .groupBy(*export.columns).agg(F.count(F.lit(1)).alias("_n")))
-    return (versions.groupBy("complaint_id")
-            .agg(F.sum("_n").cast("long").alias("occurrences"),
-                 F.count(F.lit(1)).alias("distinct_versions"))
-            .where(F.col("occurrences") > 1))
+    repeated = materialize(
+        export.where(F.col("complaint_id").isNotNull()).groupBy("complaint_id")
+        .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
+    ids = sized_broadcast(repeated.select("complaint_id"), max_rows)
+    copies = export.join(ids, "complaint_id", "left_semi")
+    versions = (copies.groupBy(*export.columns).agg(F.lit(1).alias("_v"))
+                .groupBy("complaint_id").agg(F.count(F.lit(1)).alias("distinct_versions")))
+    return repeated.join(versions, "complaint_id").select(
+        "complaint_id", "occurrences", "distinct_versions")
 
 
 def staging_drop_report(export: DataFrame, cfg: BuildConfig) -> DataFrame:
@@ -199,40 +203,56 @@ def staging_drop_report(export: DataFrame, cfg: BuildConfig) -> DataFrame:
     return counts.unpivot([], ["null_id", "before_start", "kept"], "reason", "row_count")
 
 
-def export_profile(export: DataFrame, text_columns: list[str] | None = None) -> DataFrame:
+def export_profile(export: DataFrame, text_columns: list[str] | None = None,
+                   digest_columns: tuple[str, ...] = ("consumer_complaint_narrative",)
+                   ) -> DataFrame:
     """Per export column: rows, NULLs, blanks, padded values and distinct values.
 
-    The columns are stacked into (column, value) pairs and counted per value
-    first (map-side combined), then summarised per column, so the exact
-    distinct counts of all columns come from one shuffle.
+    NULL, blank and padded counts for every column come from one aggregate.
+    Distinct values are counted from (column, value) pairs aggregated
+    map-side first; long free-text columns (``digest_columns``) are counted by
+    their SHA-256 digest, which keeps whole texts distinct (a collision is
+    beyond any realistic data size) while shuffling 32 bytes instead of the text.
     """
     fields = export.schema.fields
     if text_columns is None:
         text_columns = [f.name for f in fields if f.dataType.simpleString() == "string"]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for f in fields:
+        c = F.col(f.name)
+        aggs.append(F.count_if(c.isNull()).alias(f"n|{f.name}"))
+        if f.name in text_columns:
+            trimmed = strip_spaces(c)
+            aggs.append(F.count_if(trimmed == "").alias(f"b|{f.name}"))
+            aggs.append(F.count_if((trimmed != c) & (trimmed != "")).alias(f"p|{f.name}"))
+    counts = export.agg(*aggs)
+    per_column = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"),
+                 F.col("_rows").alias("row_count"),
+                 F.col(f"`n|{f.name}`").alias("null_count"),
+                 (F.col(f"`b|{f.name}`") if f.name in text_columns else F.lit(0))
+                 .cast("long").alias("blank_count"),
+                 (F.col(f"`p|{f.name}`") if f.name in text_columns else F.lit(0))
+                 .cast("long").alias("padded_count"))
+        for f in fields])).alias("s")).select("s.*")
 
-    def as_text(name: str, kind: str):
+    def value_key(name: str, kind: str):
         c = F.col(name)
+        if name in digest_columns:
+            return F.sha2(c, 256)
         if kind == "timestamp":
             return F.unix_micros(c).cast("string")
         return c.cast("string")
 
     stacked = export.select(F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"),
-                 F.lit(f.name in text_columns).alias("is_text"),
-                 as_text(f.name, f.dataType.simpleString()).alias("value"))
-        for f in fields])).alias("s")).select("s.*")
-    per_value = stacked.groupBy("column_name", "is_text", "value").agg(
-        F.count(F.lit(1)).alias("n"))
-    v = F.col("value")
-    trimmed = strip_spaces(v)
-    blank = F.col("is_text") & v.isNotNull() & (trimmed == "")
-    padded = F.col("is_text") & v.isNotNull() & (trimmed != v) & (trimmed != "")
-    return per_value.groupBy("column_name").agg(
-        F.sum("n").cast("long").alias("row_count"),
-        F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_count"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).cast("long").alias("blank_count"),
-        F.sum(F.when(padded, F.col("n")).otherwise(0)).cast("long").alias("padded_count"),
-        F.count(v).alias("distinct_count"))
+                 value_key(f.name, f.dataType.simpleString()).alias("value"))
+        for f in fields])).alias("s")).select("s.*").where(F.col("value").isNotNull())
+    distinct = (stacked.groupBy("column_name", "value").agg(F.lit(1).alias("_v"))
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (per_column.join(distinct, "column_name", "left")
+            .select("column_name", "row_count", "null_count", "blank_count", "padded_count",
+                    F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count")))
 
 
 def freshness_cutoff(now: dt.datetime, lookback_days: int = 400) -> dt.datetime:
