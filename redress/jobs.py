@@ -202,6 +202,18 @@ def response_bucket_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.response_bucket_monthly(w.fact, w.cfg.start_date, w.cfg.as_of)
 
 
+def company_response_mix(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    since = w.cfg.days_before_as_of(w.cfg.scorecard_days)
+    return reporting.company_response_mix(w.fact_since(since), w.dim_company, w.cfg.as_of,
+                                          w.cfg.scorecard_days, w.max_rows)
+
+
+def forwarding_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return reporting.forwarding_anomalies(w.fact, w.dim_company, w.max_rows)
+
+
 def unmapped_products(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     return reporting.unmapped_products(w.staging, w.product_groups, w.max_rows)

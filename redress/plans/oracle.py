@@ -777,7 +777,29 @@ SELECT from_response, to_response, count(*)::bigint AS transitions,
        count(DISTINCT complaint_id)::bigint AS complaints
 FROM steps WHERE rn > 1 GROUP BY 1, 2"""
 
+COMPANY_RESPONSE_MIX = STAR + """
+SELECT c.company_name, count(*)::bigint AS complaint_count,
+""" + ",\n".join(
+    f"       count(*) FILTER (WHERE f.response_bucket = '{b}')::bigint AS {b}_count"
+    for b in _BUCKETS) + """,
+       count(*) FILTER (WHERE f.is_timely = false)::bigint AS untimely_count
+FROM fact f JOIN dim_company c ON f.company_key = c.company_key
+WHERE f.received_date >= DATE '2025-08-06'
+GROUP BY c.company_name"""
+
+FORWARDING_ANOMALIES = STAR + """
+SELECT c.company_name, count(*)::bigint AS complaint_count,
+       count(*) FILTER (WHERE f.days_to_company IS NULL)::bigint AS not_forwarded_count,
+       count(*) FILTER (WHERE f.days_to_company < 0)::bigint AS sent_before_received_count,
+       min(f.days_to_company)::bigint AS min_days_to_company
+FROM fact f JOIN dim_company c ON f.company_key = c.company_key
+GROUP BY c.company_name
+HAVING count(*) FILTER (WHERE f.days_to_company IS NULL) > 0
+    OR count(*) FILTER (WHERE f.days_to_company < 0) > 0"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "company_response_mix": COMPANY_RESPONSE_MIX,
+    "forwarding_anomalies": FORWARDING_ANOMALIES,
     "dev_stage_complaints": DEV_STAGE_COMPLAINTS,
     "ingest_export": INGEST_EXPORT,
     "csv_export_roundtrip": CSV_EXPORT_ROUNDTRIP,

@@ -374,3 +374,44 @@ def scorecard_monthly_history(fact: DataFrame, companies: DataFrame, first_end:
     return scored.join(names, "company_key").select(
         "as_of_date", "company_name", "complaint_count", "timely_response_rate", "relief_rate",
         "median_days_to_company")
+
+
+def company_response_mix(fact: DataFrame, companies: DataFrame, as_of: dt.date,
+                         days: int = 365, max_rows: int = 2_000_000) -> DataFrame:
+    """Per company over the trailing ``days``: complaints by response bucket and untimely answers.
+
+    The bucket counts add up to the complaint count; one aggregate, no pivot
+    shuffle.
+    """
+    since = as_of - dt.timedelta(days=days)
+    counted = (fact.where((F.col("received_date") >= F.lit(since))
+                          & F.col("company_key").isNotNull())
+               .groupBy("company_key")
+               .agg(F.count(F.lit(1)).alias("complaint_count"),
+                    *pivot_counts("response_bucket", RESPONSE_BUCKETS),
+                    F.count_if(F.col("is_timely") == F.lit(False)).alias("untimely_count")))
+    names = sized_broadcast(companies.select("company_key", "company_name"), max_rows)
+    return counted.join(names, "company_key").select(
+        "company_name", "complaint_count", *[f"{b}_count" for b in RESPONSE_BUCKETS],
+        "untimely_count")
+
+
+def forwarding_anomalies(fact: DataFrame, companies: DataFrame,
+                         max_rows: int = 2_000_000) -> DataFrame:
+    """Per company, complaints not yet forwarded and complaints forwarded before receipt.
+
+    These rows leave the delay medians undefined or pull them below zero; only
+    companies with at least one such complaint are listed.
+    """
+    days = F.col("days_to_company")
+    counted = (fact.where(F.col("company_key").isNotNull()).groupBy("company_key")
+               .agg(F.count(F.lit(1)).alias("complaint_count"),
+                    F.count_if(days.isNull()).alias("not_forwarded_count"),
+                    F.count_if(days < 0).alias("sent_before_received_count"),
+                    F.min(days).alias("min_days_to_company"))
+               .where((F.col("not_forwarded_count") > 0)
+                      | (F.col("sent_before_received_count") > 0)))
+    names = sized_broadcast(companies.select("company_key", "company_name"), max_rows)
+    return counted.join(names, "company_key").select(
+        "company_name", "complaint_count", "not_forwarded_count",
+        "sent_before_received_count", "min_days_to_company")
