@@ -21,7 +21,6 @@ from redress.plans.warehouse import Warehouse
 from redress.sources import Publisher, Sources, raw_from_export, read_export_csv, write_export_csv
 from redress.sources import raw as raw_load
 from redress.sources.tables import EXPORT_COLUMNS
-from redress.streaming.jobs import DAILY_COUNT_COLUMNS
 
 CONFIG = BuildConfig()
 # The audit compares the three largest products from a pinned window start.
@@ -446,7 +445,7 @@ def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     query = streaming.start_daily_counts(spark, folder, f"{base}/counts", f"{base}/_checkpoint",
                                          CONFIG)
     query.awaitTermination()
-    return streaming.read_stream_table(spark, f"{base}/counts", DAILY_COUNT_COLUMNS)
+    return streaming.read_daily_counts(spark, f"{base}/counts")
 
 
 def stream_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:

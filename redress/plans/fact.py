@@ -4,10 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from redress.operators import sized_broadcast
 from redress.plans.staging import flag_columns
 
+FACT_SCHEMA = T.StructType([
+    T.StructField("complaint_id", T.StringType()),
+    T.StructField("received_date", T.DateType()),
+    T.StructField("company_key", T.StringType()),
+    T.StructField("product_key", T.StringType()),
+    T.StructField("state_code", T.StringType()),
+    T.StructField("submission_channel", T.StringType()),
+    T.StructField("response_bucket", T.StringType()),
+    T.StructField("is_timely", T.BooleanType()),
+    T.StructField("got_relief", T.BooleanType()),
+    T.StructField("days_to_company", T.LongType()),
+])
+
 FACT_COLUMNS = ["complaint_id", "received_date", "company_key", "product_key", "state_code",
                 "submission_channel", "response_bucket", "is_timely", "got_relief",
                 "days_to_company"]

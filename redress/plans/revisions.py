@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from redress.config import BuildConfig
 from redress.functions import clean_text, utc_date
-from redress.operators import materialize
+from redress.operators import materialize, sized_broadcast
 from redress.operators.history import changes_only, latest_versions
+from redress.sources.buckets import BucketedTable, missing_path
 from redress.sources.tables import REVISION_COLUMNS
 
 RECORD_COLUMNS = [f.name for f in REVISION_COLUMNS.fields]
@@ -37,44 +39,40 @@ def id_bucket(buckets: int, col: str = "complaint_id"):
 class ComplaintStore:
     """Stored complaint records keyed by id, upserted from revision exports.
 
-    Records are partitioned by a hash bucket of the id; an upsert rewrites only
-    the buckets its batch touches (dynamic partition overwrite). A log of
-    applied export times lets a re-delivered or resumed export be skipped,
-    and because keeping the latest versions is idempotent, replaying a batch
-    after a stop gives the same table.
+    Records sit in hash buckets of the id (a ``BucketedTable``): an upsert
+    rewrites only the buckets its batch touches, as new committed versions.
+    A log of applied export times lets a re-delivered or resumed export be
+    skipped, and because keeping the latest versions is idempotent,
+    replaying a batch after a stop gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64,
+                 max_rows: int = 2_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-
-    @property
-    def records_path(self) -> str:
-        return f"{self.root}/records"
+        self.max_rows = max_rows
+        schema = T.StructType(REVISION_COLUMNS.fields + [T.StructField("id_bucket", T.IntegerType())])
+        self.table = BucketedTable(spark, f"{self.root}/records", schema)
 
     @property
     def applied_path(self) -> str:
         return f"{self.root}/_applied"
 
-    def _write(self, df: DataFrame) -> None:
-        (df.repartition("id_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("id_bucket").parquet(self.records_path))
-
     def initialize(self, export: DataFrame) -> None:
         """Load the base export (latest version per id) as the stored records."""
         base = latest_versions(export_as_versions(export), "complaint_id", "exported_at")
-        self._write(base.withColumn("id_bucket", id_bucket(self.buckets)))
+        rows = materialize(base.withColumn("id_bucket", id_bucket(self.buckets)))
+        self.table.write(rows, list(range(self.buckets)))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.records_path).select(*RECORD_COLUMNS)
+        return self.table.read().select(*RECORD_COLUMNS)
 
     def applied(self) -> DataFrame:
         try:
             return self.spark.read.parquet(self.applied_path)
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if missing_path(exc):
                 return self.spark.createDataFrame([], "exported_at timestamp")
             raise
 
@@ -84,20 +82,26 @@ class ComplaintStore:
         Exports already in the applied log are skipped. Rows older than the
         stored version of their id do not replace it.
         """
-        fresh = (batch.select(*RECORD_COLUMNS).where(F.col("complaint_id").isNotNull())
-                 .join(F.broadcast(self.applied()), "exported_at", "left_anti")
-                 .withColumn("id_bucket", id_bucket(self.buckets)))
-        fresh = materialize(fresh)
-        touched = fresh.select("id_bucket").distinct()
-        stored = self.spark.read.parquet(self.records_path)
-        current = stored.join(F.broadcast(touched), "id_bucket", "left_semi")
-        merged = latest_versions(current.unionByName(fresh), "complaint_id", "exported_at")
-        self._write(materialize(merged))
+        applied = sized_broadcast(self.applied(), self.max_rows)
+        fresh = materialize(
+            batch.select(*RECORD_COLUMNS).where(F.col("complaint_id").isNotNull())
+            .join(applied, "exported_at", "left_anti")
+            .withColumn("id_bucket", id_bucket(self.buckets)))
+        touched = touched_buckets(fresh, "id_bucket")
+        if touched:
+            current = self.table.read(touched)
+            merged = latest_versions(current.unionByName(fresh), "complaint_id", "exported_at")
+            self.table.write(materialize(merged), touched)
         stamps = fresh.select("exported_at").where(F.col("exported_at").isNotNull()).distinct()
         stamps.write.mode("append").parquet(self.applied_path)
         return fresh.select("complaint_id").distinct()
 
 
+def touched_buckets(rows: DataFrame, col: str) -> list:
+    """Distinct bucket values of materialized rows (bounded by the bucket count)."""
+    return sorted(r[0] for r in rows.select(col).distinct().collect())
+
+
 def as_raw_export(records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Stored records in the raw-table layout, for rebuilding staging and the fact."""
     return (records.drop("exported_at")
@@ -188,22 +192,35 @@ class FactRefresher:
 
     Every fact row depends only on its own record and the lookup tables
     (company and product keys are digests of names), so a refresh rebuilds
-    just the rows of the ids a revision batch touched and rewrites only their
-    hash buckets. Replaying a refresh after a stop gives the same table.
+    just the rows of the ids a revision batch touched and commits new
+    versions of only their hash buckets. Replaying a refresh after a stop
+    gives the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str, lookups: dict[str, DataFrame],
                  cfg: BuildConfig = BuildConfig(), buckets: int = 64):
+        from redress.plans.fact import FACT_SCHEMA
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookups = lookups
         self.cfg = cfg
         self.buckets = buckets
-        self.store = ComplaintStore(spark, f"{self.root}/complaints", buckets)
+        self.store = ComplaintStore(spark, f"{self.root}/complaints", buckets,
+                                    cfg.max_broadcast_rows)
+        schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("id_bucket", T.IntegerType())])
+        self.table = BucketedTable(spark, f"{self.root}/fct_complaints", schema)
 
     @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fct_complaints"
+    def refreshed_path(self) -> str:
+        return f"{self.root}/_refreshed"
+
+    def _refreshed(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.refreshed_path)
+        except Exception as exc:
+            if missing_path(exc):
+                return self.spark.createDataFrame([], "exported_at timestamp")
+            raise
 
     def _fact_of(self, records: DataFrame) -> DataFrame:
         from redress.plans.warehouse import Warehouse
@@ -212,54 +229,64 @@ class FactRefresher:
                       self.lookups["name_overrides"], self.cfg)
         return w.fact.withColumn("id_bucket", id_bucket(self.buckets))
 
-    def _write(self, df: DataFrame) -> None:
-        (df.repartition("id_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("id_bucket").parquet(self.fact_path))
-
     def initialize(self, export: DataFrame) -> None:
         self.store.initialize(export)
-        self._write(self._fact_of(self.store.read()))
-
-    @property
-    def refreshed_path(self) -> str:
-        return f"{self.root}/_refreshed"
-
-    def _refreshed(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.refreshed_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], "exported_at timestamp")
-            raise
+        self.table.write(materialize(self._fact_of(self.store.read())),
+                         list(range(self.buckets)))
 
     def refresh(self, revisions: DataFrame) -> None:
         """Apply one or more revision exports and rebuild the touched fact rows.
 
         The fact keeps its own log of refreshed exports, so a stop between the
-        record upsert and the fact rewrite is finished by the next run.
+        record upsert and the fact commit is finished by the next run.
         """
-        pending = materialize(
-            revisions.where(F.col("complaint_id").isNotNull())
-            .join(F.broadcast(self._refreshed()), "exported_at", "left_anti"))
+        done = sized_broadcast(self._refreshed(), self.cfg.max_broadcast_rows)
+        pending = materialize(revisions.where(F.col("complaint_id").isNotNull())
+                              .join(done, "exported_at", "left_anti"))
         changed = materialize(pending.select("complaint_id").distinct())
         self.store.apply(pending)
-        records = self.store.read().join(changed, "complaint_id", "left_semi")
-        new_rows = self._fact_of(records)
-        changed_text = (changed.select(F.col("complaint_id").cast("string").alias("complaint_id"))
-                        .withColumn("id_bucket", id_bucket(self.buckets)))
-        touched = changed_text.select("id_bucket").distinct()
-        stored = (self.spark.read.parquet(self.fact_path)
-                  .join(F.broadcast(touched), "id_bucket", "left_semi"))
-        kept = stored.join(changed_text.select("complaint_id"), "complaint_id", "left_anti")
-        cols = new_rows.columns
-        self._write(materialize(kept.select(*cols).unionByName(new_rows)))
+        changed_text = materialize(
+            changed.select(F.col("complaint_id").cast("string").alias("complaint_id"))
+            .withColumn("id_bucket", id_bucket(self.buckets)))
+        touched = touched_buckets(changed_text, "id_bucket")
+        if touched:
+            records = self.store.read().join(changed, "complaint_id", "left_semi")
+            new_rows = self._fact_of(records)
+            kept = self.table.read(touched).join(changed_text.select("complaint_id"),
+                                                 "complaint_id", "left_anti")
+            merged = kept.select(*new_rows.columns).unionByName(new_rows)
+            self.table.write(materialize(merged), touched)
         (pending.select("exported_at").where(F.col("exported_at").isNotNull()).distinct()
          .write.mode("append").parquet(self.refreshed_path))
 
     def read(self) -> DataFrame:
         from redress.plans.fact import FACT_COLUMNS
-        return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
+        return self.table.read().select(*FACT_COLUMNS)
+
+
+_CANDIDATE_SCHEMA = T.StructType([
+    T.StructField("complaint_id", T.LongType()),
+    T.StructField("_source", T.IntegerType()),
+    T.StructField("_at", T.TimestampType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("company_response_to_consumer", T.StringType()),
+    T.StructField("timely_response", T.StringType()),
+    T.StructField("date_sent_to_company", T.TimestampType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("id_bucket", T.IntegerType()),
+])
+
+_HISTORY_SCHEMA = T.StructType([
+    T.StructField("complaint_id", T.LongType()),
+    T.StructField("company_response", T.StringType()),
+    T.StructField("timely_response", T.StringType()),
+    T.StructField("sent_to_company_at", T.TimestampType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+    T.StructField("is_current", T.BooleanType()),
+    T.StructField("id_bucket", T.IntegerType()),
+])
 
 
 class HistoryStore:
@@ -276,43 +303,34 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self.candidates = BucketedTable(spark, f"{self.root}/candidates", _CANDIDATE_SCHEMA)
+        self.history = BucketedTable(spark, f"{self.root}/history", _HISTORY_SCHEMA)
 
-    @property
-    def candidates_path(self) -> str:
-        return f"{self.root}/candidates"
-
-    @property
-    def history_path(self) -> str:
-        return f"{self.root}/history"
-
-    def _write(self, df: DataFrame, path: str) -> None:
-        (df.repartition("id_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(path))
-
-    def _rebuild(self, cands: DataFrame) -> None:
+    def _rebuild(self, cands: DataFrame, touched: list) -> None:
         hist = history_from_candidates(cands.drop("id_bucket"))
-        self._write(materialize(hist.withColumn("id_bucket", id_bucket(self.buckets))),
-                    self.history_path)
+        self.history.write(materialize(hist.withColumn("id_bucket", id_bucket(self.buckets))),
+                           touched)
 
     def initialize(self, export: DataFrame) -> None:
         cands = materialize(export_candidates(export)
                             .withColumn("id_bucket", id_bucket(self.buckets)))
-        self._write(cands, self.candidates_path)
-        self._rebuild(cands)
+        everything = list(range(self.buckets))
+        self.candidates.write(cands, everything)
+        self._rebuild(cands, everything)
 
     def apply(self, revisions: DataFrame) -> None:
         new = materialize(revision_candidates(revisions)
                           .withColumn("id_bucket", id_bucket(self.buckets)))
-        touched = new.select("id_bucket").distinct()
-        stored = (self.spark.read.parquet(self.candidates_path)
-                  .join(F.broadcast(touched), "id_bucket", "left_semi"))
-        cands = materialize(stored.unionByName(new).distinct())
-        self._write(cands, self.candidates_path)
-        self._rebuild(cands)
+        touched = touched_buckets(new, "id_bucket")
+        if not touched:
+            return
+        cands = materialize(self.candidates.read(touched).unionByName(new).distinct())
+        self.candidates.write(cands, touched)
+        self._rebuild(cands, touched)
 
     def conflicts(self) -> DataFrame:
         """Ids left out of the history because their versions disagree."""
-        return conflicting_ids(self.spark.read.parquet(self.candidates_path))
+        return conflicting_ids(self.candidates.read().drop("id_bucket"))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.history_path).drop("id_bucket")
+        return self.history.read().drop("id_bucket")

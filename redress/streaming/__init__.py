@@ -5,7 +5,8 @@ micro-batch idempotently, so a stop and restart at any point gives the same
 final table.
 """
 
-from redress.streaming.jobs import (start_daily_counts, start_ingest, start_revision_upsert,
-                                    read_stream_table)
+from redress.streaming.jobs import (read_daily_counts, read_stream_table, start_daily_counts,
+                                    start_ingest, start_revision_upsert)
 
-__all__ = ["start_daily_counts", "start_ingest", "start_revision_upsert", "read_stream_table"]
+__all__ = ["read_daily_counts", "read_stream_table", "start_daily_counts", "start_ingest",
+           "start_revision_upsert"]

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from redress.config import BuildConfig
 from redress.operators import materialize
-from redress.plans.revisions import ComplaintStore
+from redress.plans.revisions import ComplaintStore, touched_buckets
+from redress.sources.buckets import BucketedTable
 from redress.plans.staging import stage_complaints
 from redress.sources.raw import raw_from_export
 from redress.sources.tables import EXPORT_COLUMNS, REVISION_COLUMNS
@@ -37,24 +38,38 @@ def start_ingest(spark: SparkSession, landing: str, raw_path: str, checkpoint: s
                  available_now: bool = True) -> StreamingQuery:
     """Ingest export files as they land into the raw table, exactly once.
 
-    Each micro-batch drops the narrative, stamps its load time and is written
-    to its own ``batch_id=<n>`` folder with overwrite: a batch replayed after
-    a restart replaces its own output instead of adding rows.
+    Each micro-batch drops the narrative and is stamped with its batch time.
+    Spark's file sink commits every batch in its metadata log under
+    ``raw_path``, and readers of that path see committed batches only, so a
+    batch replayed after a restart is neither lost nor doubled.
     """
     stream = _landed(spark, landing, EXPORT_COLUMNS, pattern, files_per_trigger)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        raw_from_export(batch).write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}")
-
-    return _start(stream, write_batch, checkpoint, "append", available_now)
+    writer = (raw_from_export(stream).writeStream.format("parquet")
+              .option("path", raw_path).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def read_stream_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A table written by the streaming jobs, without its bookkeeping columns."""
+    """The raw table written by ``start_ingest`` (committed batches only)."""
     return spark.read.parquet(path).select(*columns)
 
 
+def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily counts written by ``start_daily_counts``."""
+    return BucketedTable(spark, path, DAILY_COUNT_SCHEMA, "month").read() \
+        .select(*DAILY_COUNT_COLUMNS)
+
+
 DAILY_COUNT_COLUMNS = ["received_date", "product", "complaint_count", "timely_count"]
+DAILY_COUNT_SCHEMA = T.StructType([
+    T.StructField("received_date", T.DateType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("complaint_count", T.LongType()),
+    T.StructField("timely_count", T.LongType()),
+    T.StructField("month", T.DateType()),
+])
 
 
 def start_daily_counts(spark: SparkSession, landing: str, counts_path: str, checkpoint: str,
@@ -67,7 +82,7 @@ def start_daily_counts(spark: SparkSession, landing: str, counts_path: str, chec
     Rows are cleaned as in staging and counted in a stateful aggregate with no
     watermark, so late rows still update their own day. Each micro-batch's
     updated keys replace their rows in the stored table, which is partitioned
-    by month and rewritten only for the months the batch touched.
+    by month; each batch commits new versions of only the months it touched.
     """
     stream = _landed(spark, landing, EXPORT_COLUMNS, pattern, files_per_trigger)
     staged = stage_complaints(raw_from_export(stream, cfg.loaded_at), cfg)
@@ -75,23 +90,20 @@ def start_daily_counts(spark: SparkSession, landing: str, counts_path: str, chec
         F.count(F.lit(1)).alias("complaint_count"),
         F.count_if(F.col("is_timely_response") == F.lit("Yes")).alias("timely_count"))
 
+    table = BucketedTable(spark, counts_path, DAILY_COUNT_SCHEMA, "month")
+
     def merge_batch(updated: DataFrame, batch_id: int) -> None:
         updated = materialize(updated.withColumn("month", F.trunc("received_date", "month")))
-        try:
-            stored = spark.read.parquet(counts_path)
-            touched = updated.select("month").distinct()
-            current = stored.join(F.broadcast(touched), "month", "left_semi")
-            kept = current.alias("c").join(
-                updated.alias("u"),
-                (F.col("c.received_date") == F.col("u.received_date"))
-                & F.col("c.product").eqNullSafe(F.col("u.product")), "left_anti")
-            merged = kept.select(*updated.columns).unionByName(updated)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            merged = updated
-        (materialize(merged).repartition("month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(counts_path))
+        touched = [str(m) for m in touched_buckets(updated, "month")]
+        if not touched:
+            return
+        current = table.read(touched).alias("c")
+        kept = current.join(updated.alias("u"),
+                            (F.col("c.received_date") == F.col("u.received_date"))
+                            & F.col("c.product").eqNullSafe(F.col("u.product")), "left_anti")
+        merged = kept.select(*DAILY_COUNT_SCHEMA.fieldNames()).unionByName(
+            updated.select(*DAILY_COUNT_SCHEMA.fieldNames()))
+        table.write(materialize(merged), touched)
 
     return _start(counts, merge_batch, checkpoint, "update", available_now)
 

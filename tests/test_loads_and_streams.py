@@ -131,7 +131,7 @@ def test_stream_ingest_restarts_without_loss_or_repeats(spark, folder):
     q.stop()
     q = streaming.start_ingest(spark, landing, out, ckpt, files_per_trigger=1)
     q.awaitTermination()
-    got = spark.read.parquet(out).drop("batch_id", "_loaded_at")
+    got = spark.read.parquet(out).drop("_loaded_at")
     expect = Sources(spark, str(folder)).export().drop("consumer_complaint_narrative")
     assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(expect), key=str)
 
@@ -142,7 +142,7 @@ def test_stream_daily_counts_match_batch(spark, folder):
     for _ in range(2):  # second start resumes from the checkpoint and adds nothing
         q = streaming.start_daily_counts(spark, landing, out, ckpt, files_per_trigger=1)
         q.awaitTermination()
-    got = streaming.read_stream_table(spark, out, streaming.jobs.DAILY_COUNT_COLUMNS)
+    got = streaming.read_daily_counts(spark, out)
     assert_same_rows(got, duck_frame(folder, STREAM_DAILY_COUNTS))
 
 
