@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from redress.sources.publish import Publisher, read_published
 
 NARRATIVE = "consumer_complaint_narrative"
-RAW_TABLE = "cfpb_complaints"
+RAW_TABLE = "complaints"
 
 
 def raw_from_export(export: DataFrame, loaded_at: dt.datetime | None = None,
