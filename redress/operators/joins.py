@@ -25,6 +25,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """``materialize`` that also returns aggregate ``metrics`` observed during the write.
+
+    The metrics (for example row counts by kind) are gathered by the same job
+    that writes the rows, so measuring costs no extra pass.
+    """
+    from pyspark.sql import Observation
+    obs = Observation(f"materialize-{id(df)}")
+    observed = df.observe(obs, *[c.alias(name) for name, c in metrics.items()])
+    out = materialize(observed)
+    return out, dict(obs.get)
+
+
 def sized_broadcast(df: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
@@ -37,7 +50,14 @@ def sized_broadcast(df: DataFrame, max_rows: int, known_rows: int | None = None)
 
 
 def lookup_join(left: DataFrame, dim: DataFrame, on: Column | list[str] | str,
-                how: str = "left", max_rows: int = 2_000_000,
+                how: str = "left", max_rows: int | None = 2_000_000,
                 known_rows: int | None = None) -> DataFrame:
-    """Join ``left`` to a dimension, broadcasting it when its size allows."""
+    """Join ``left`` to a dimension, broadcasting it when its size allows.
+
+    With ``max_rows`` None no hint is given and Spark applies its own check
+    (the estimated size against ``spark.sql.autoBroadcastJoinThreshold``),
+    which for a stored table is its file size.
+    """
+    if max_rows is None:
+        return left.join(dim, on, how)
     return left.join(sized_broadcast(dim, max_rows, known_rows), on, how)

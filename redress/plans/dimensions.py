@@ -32,7 +32,7 @@ def company_lookup(names: DataFrame, companies: DataFrame) -> DataFrame:
                     F.col("c.company_key").alias("company_key")))
 
 
-def dim_product(staged: DataFrame, product_groups: DataFrame, max_rows: int,
+def dim_product(staged: DataFrame, product_groups: DataFrame, max_rows: int | None,
                 group_rows: int | None = None) -> DataFrame:
     """Observed (product, sub-product) pairs with key, display group and order.
 

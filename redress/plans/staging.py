@@ -133,7 +133,7 @@ def response_flags(staged: DataFrame) -> DataFrame:
         flags["days_to_company"].alias("days_to_company"))
 
 
-def canonical_names(staged: DataFrame, overrides: DataFrame, max_rows: int,
+def canonical_names(staged: DataFrame, overrides: DataFrame, max_rows: int | None,
                     override_rows: int | None = None) -> DataFrame:
     """Map each distinct raw company name to its display name.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redress.config import BuildConfig
-from redress.operators import materialize
+from redress.operators import materialize, materialize_observed
 from redress.plans import dimensions as dims
 from redress.plans.fact import fct_complaints
 from redress.plans.staging import canonical_names, stage_complaints
@@ -82,14 +82,6 @@ class Warehouse:
     def staging(self) -> DataFrame:
         return stage_complaints(self.raw, self.cfg)
 
-    @cached_property
-    def lookup_sizes(self) -> dict[str, int]:
-        """Row counts of the two lookup tables that dimension joins broadcast (one job)."""
-        counted = (self.name_overrides.groupBy(F.lit("overrides").alias("t")).count()
-                   .unionByName(self.product_groups.groupBy(F.lit("groups").alias("t")).count()))
-        got = {r["t"]: r["count"] for r in counted.collect()}
-        return {"overrides": got.get("overrides", 0), "groups": got.get("groups", 0)}
-
     @cached_property
     def dimension_rows(self) -> DataFrame:
         """Every data-derived dimension row, computed in one job and stored once.
@@ -110,20 +102,24 @@ class Warehouse:
             .select("company_name_raw")
         pairs = keys.where((F.col("_set") == 4) & F.col("product").isNotNull()) \
             .select("product", "sub_product")
-        sizes = self.lookup_sizes
-        names = canonical_names(spellings, self.name_overrides, self.max_rows, sizes["overrides"])
+        # the two lookup tables join the distinct keys under Spark's own size check
+        names = canonical_names(spellings, self.name_overrides, None)
         companies = dims.dim_company(names)
         lookup = dims.company_lookup(names, companies)
-        products = dims.dim_product(pairs, self.product_groups, self.max_rows, sizes["groups"])
+        products = dims.dim_product(pairs, self.product_groups, None)
         bundle = (_tagged(names, "name").unionByName(_tagged(companies, "company"))
                   .unionByName(_tagged(lookup, "lookup")).unionByName(_tagged(products, "product")))
-        return materialize(bundle)
+        kinds = ("name", "company", "lookup", "product")
+        stored, counts = materialize_observed(
+            bundle, **{k: F.count_if(F.col("kind") == k) for k in kinds})
+        self.__dict__["sizes"] = {k: int(counts[k]) for k in kinds}
+        return stored
 
     @cached_property
     def sizes(self) -> dict[str, int]:
-        """Row counts of the stored dimension rows by kind (one job over a small table)."""
-        got = {r["kind"]: r["count"] for r in self.dimension_rows.groupBy("kind").count().collect()}
-        return {k: got.get(k, 0) for k in ("name", "company", "lookup", "product")}
+        """Row counts of the stored dimension rows by kind, observed while writing them."""
+        self.dimension_rows
+        return self.__dict__["sizes"]
 
     def _kind(self, kind: str) -> DataFrame:
         return self.dimension_rows.where(F.col("kind") == kind).select(*_KIND_COLUMNS[kind])
