@@ -9,12 +9,12 @@ from redress.functions.text import (SPACE_CHARS, clean_text, normalize_state,
 from redress.functions.dates import (days_between, is_weekend, month_start,
                                      quarter_start, utc_date, year_month)
 from redress.functions.keys import surrogate_key
-from redress.functions.measures import (count_where, per_capita, percent_of,
+from redress.functions.measures import (per_capita, percent_of,
                                         round_half_away, share_of, sum_where)
 
 __all__ = [
     "SPACE_CHARS", "clean_text", "normalize_state", "normalized_name", "strip_spaces",
     "days_between", "is_weekend", "month_start", "quarter_start", "utc_date", "year_month",
-    "surrogate_key", "count_where", "per_capita", "percent_of", "round_half_away",
+    "surrogate_key", "per_capita", "percent_of", "round_half_away",
     "share_of", "sum_where",
 ]

@@ -18,11 +18,6 @@ def share_of(flag) -> Column:
     return F.avg(F.when(_col(flag), F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def count_where(pred) -> Column:
-    """Aggregate: rows meeting a predicate (NULL counts as false); 0 on no rows."""
-    return F.count_if(F.coalesce(_col(pred), F.lit(False)))
-
-
 def sum_where(pred) -> Column:
     """Aggregate: ``sum(case when pred then 1 else 0 end)``; NULL on no rows."""
     return F.sum(F.when(_col(pred), F.lit(1)).otherwise(F.lit(0))).cast("long")

@@ -2,13 +2,13 @@
 
 from redress.operators.joins import (lookup_join, materialize, materialize_observed,
                                      sized_broadcast)
-from redress.operators.densify import calendar_months, densify, explode_range, spine
+from redress.operators.densify import densify, explode_range, spine
 from redress.operators.aggregates import pivot_counts, rows_to_checks, unpivot_counts
 from redress.operators.ranking import top_k, top_k_per_group
 
 __all__ = [
     "lookup_join", "materialize", "materialize_observed", "sized_broadcast",
-    "calendar_months", "densify", "explode_range", "spine",
+    "densify", "explode_range", "spine",
     "pivot_counts", "rows_to_checks", "unpivot_counts",
     "top_k", "top_k_per_group",
 ]

@@ -78,53 +78,90 @@ def _row_level(check: Check) -> Column:
     return F.count_if(col.isNotNull() & ~col.isin(*check.values))
 
 
-def _one(df: DataFrame, check: Check, value: Column) -> DataFrame:
-    return df.select(F.lit(check.table).alias("table_name"), F.lit(check.name).alias("check"),
-                     value.cast("long").alias("failures"))
+def _key_text(cols: list[Column]) -> Column:
+    """An exact text form of one or more values (NULL is a value of its own)."""
+    parts = [F.when(c.isNull(), F.lit("N")).otherwise(
+        F.concat(F.length(c.cast("string")).cast("string"), F.lit(":"), c.cast("string")))
+        for c in cols]
+    return F.concat_ws("|", *parts)
 
 
-def _key_failures(table: DataFrame, check: Check) -> DataFrame:
-    if check.kind == "unique":
-        k = check.expression() if check.expression else F.col(check.columns[0])
-        keys = table.select(k.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k")
-    else:
-        keys = table.groupBy(*check.columns)
-    repeated = keys.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return _one(repeated.agg(F.count(F.lit(1)).alias("_f")), check, F.col("_f"))
-
-
-def _orphan_failures(table: DataFrame, parent: DataFrame, check: Check) -> DataFrame:
-    col = check.columns[0]
-    child = (table.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k"))
-             .agg(F.count(F.lit(1)).alias("_n")))
-    parents = parent.select(F.col(check.parent_column).alias("_k")).distinct()
-    orphans = child.join(parents, "_k", "left_anti")
-    return _one(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_f")), check, F.col("_f"))
+def _key_failures(table_name: str, table: DataFrame, checks: list[Check]) -> DataFrame:
+    """All key checks of one table from one stacked aggregate over (check, key)."""
+    entries = []
+    for check in checks:
+        if check.kind == "unique":
+            k = check.expression() if check.expression else F.col(check.columns[0])
+            key = F.when(k.isNotNull(), _key_text([k]))
+        else:
+            key = _key_text([F.col(c) for c in check.columns])
+        entries.append(F.struct(F.lit(check.name).alias("check"), key.alias("key")))
+    stacked = (table.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+               .where(F.col("key").isNotNull()))
+    repeated = (stacked.groupBy("check", "key").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1)
+                .groupBy("check").agg(F.count(F.lit(1)).alias("failures")))
+    return _complete(table_name, table.sparkSession, checks, repeated)
+
+
+def _orphan_failures(table_name: str, table: DataFrame, checks: list[Check],
+                     tables: dict[str, DataFrame]) -> DataFrame:
+    """All relationship checks of one child table: child keys are reduced first."""
+    entries = [F.struct(F.lit(c.name).alias("check"),
+                        F.when(F.col(c.columns[0]).isNotNull(),
+                               _key_text([F.col(c.columns[0])])).alias("key"))
+               for c in checks]
+    child = (table.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+             .where(F.col("key").isNotNull())
+             .groupBy("check", "key").agg(F.count(F.lit(1)).alias("_n")))
+    parents = None
+    for c in checks:
+        p = tables[c.parent].select(F.lit(c.name).alias("check"),
+                                    _key_text([F.col(c.parent_column)]).alias("key"))
+        parents = p if parents is None else parents.unionByName(p)
+    orphans = (child.join(parents.distinct(), ["check", "key"], "left_anti")
+               .groupBy("check").agg(F.sum("_n").alias("failures")))
+    return _complete(table_name, table.sparkSession, checks, orphans)
+
+
+def _complete(table_name: str, spark, checks: list[Check], found: DataFrame) -> DataFrame:
+    """Failure counts for every listed check of a table, 0 where nothing was found."""
+    names = spark.createDataFrame([(c.name,) for c in checks], "check string")
+    return (names.join(found, "check", "left")
+            .select(F.lit(table_name).alias("table_name"), "check",
+                    F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures")))
 
 
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Run ``checks`` over named ``tables``: one row (table_name, check, failures, status) each."""
+    """Run ``checks`` over named ``tables``: one row (table_name, check, failures, status) each.
+
+    Per table at most three passes: one aggregate for the row-level checks,
+    one stacked aggregate for the key checks, one reduced anti join for the
+    relationship checks.
+    """
     parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
+    grouped: dict[tuple[str, str], list[Check]] = {}
     for check in checks:
         if not check.enabled:
             continue
-        if check.kind in ("not_null", "accepted"):
-            by_table.setdefault(check.table, []).append(check)
-        elif check.kind in ("unique", "unique_combination"):
-            parts.append(_key_failures(tables[check.table], check))
-        elif check.kind == "relationship":
-            parts.append(_orphan_failures(tables[check.table], tables[check.parent], check))
-        else:
+        family = {"not_null": "row", "accepted": "row", "unique": "key",
+                  "unique_combination": "key", "relationship": "parent"}.get(check.kind)
+        if family is None:
             raise ValueError(f"unknown check kind {check.kind!r}")
-    for table, row_checks in by_table.items():
-        agg = tables[table].agg(*[_row_level(c).alias(f"c{i}") for i, c in enumerate(row_checks)])
-        long = agg.unpivot([], [f"c{i}" for i in range(len(row_checks))], "_i", "failures")
-        names = F.create_map(*[x for i, c in enumerate(row_checks)
-                               for x in (F.lit(f"c{i}"), F.lit(c.name))])
-        parts.append(long.select(F.lit(table).alias("table_name"),
-                                 names[F.col("_i")].alias("check"),
-                                 F.col("failures").cast("long").alias("failures")))
+        grouped.setdefault((check.table, family), []).append(check)
+    for (table, family), group in grouped.items():
+        if family == "key":
+            parts.append(_key_failures(table, tables[table], group))
+        elif family == "parent":
+            parts.append(_orphan_failures(table, tables[table], group, tables))
+        else:
+            agg = tables[table].agg(*[_row_level(c).alias(f"c{i}") for i, c in enumerate(group)])
+            long = agg.unpivot([], [f"c{i}" for i in range(len(group))], "_i", "failures")
+            names = F.create_map(*[x for i, c in enumerate(group)
+                                   for x in (F.lit(f"c{i}"), F.lit(c.name))])
+            parts.append(long.select(F.lit(table).alias("table_name"),
+                                     names[F.col("_i")].alias("check"),
+                                     F.col("failures").cast("long").alias("failures")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -34,11 +34,6 @@ def spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "date_d
             .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name)))
 
 
-def calendar_months(start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:
-    """First and last month starts of the calendar from ``start`` through ``end``."""
-    return start.replace(day=1), end.replace(day=1)
-
-
 def densify(grid: DataFrame, counts: DataFrame, keys: list[str],
             zero_cols: list[str]) -> DataFrame:
     """Left-join ``counts`` onto ``grid`` on ``keys`` and zero the missing counts.

@@ -89,12 +89,6 @@ def stage_complaints(raw: DataFrame, cfg: BuildConfig, since=None) -> DataFrame:
     return kept.select(*cols)
 
 
-def dev_window(staged: DataFrame, cfg: BuildConfig, column: str = "received_date") -> DataFrame:
-    """Keep the trailing ``lookback_days`` before ``as_of``, inclusive, with no upper bound."""
-    since = cfg.days_before_as_of(cfg.lookback_days or 0)
-    return staged.where(F.col(column) >= F.lit(since))
-
-
 def response_bucket(response: Column) -> Column:
     """First match wins; never NULL."""
     return (F.when(response.isNull(), F.lit("no_response"))
