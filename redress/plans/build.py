@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,38 +25,49 @@ class BuildFailed(RuntimeError):
     """Raised when declared checks fail and the build is not published."""
 
 
-def build_tables(pub: Publisher, w: Warehouse) -> dict[str, DataFrame]:
+def _write_all(pub: Publisher, frames: dict[str, DataFrame], threads: int) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; return them read back."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(frames)))) as pool:
+        futures = {name: pool.submit(pub.write, name, df) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def build_tables(pub: Publisher, w: Warehouse, threads: int = 4) -> dict[str, DataFrame]:
     """Write staging, the dimensions, the fact and three aggregates into ``pub``'s folder.
 
-    Each table is read back before later ones use it, so nothing is computed
-    twice and later stages read compact Parquet. Returns every table the
-    declared checks read, by name.
+    Each layer is read back before the next one uses it, so nothing is
+    computed twice and later stages read compact Parquet; tables of one layer
+    do not depend on each other and are written as concurrent jobs. Returns
+    every table the declared checks read, by name.
     """
     cfg, m = w.cfg, w.max_rows
     staging = pub.write("staging", w.staging)
     stored = w.using(staging=staging)
-    dim_company = pub.write("dim_company", stored.dim_company)
-    dim_date = pub.write("dim_date", stored.dim_date)
-    dim_product = pub.write("dim_product", stored.dim_product)
-    dim_state = pub.write("dim_state", stored.dim_state)
+    dims = _write_all(pub, {"dim_company": stored.dim_company, "dim_date": stored.dim_date,
+                            "dim_product": stored.dim_product, "dim_state": stored.dim_state},
+                      threads)
+    dim_company, dim_date = dims["dim_company"], dims["dim_date"]
+    dim_product, dim_state = dims["dim_product"], dims["dim_state"]
     stored = stored.using(staging=staging, canonical_names=stored.canonical_names,
                           company_lookup=stored.company_lookup,
                           dim_company=dim_company, dim_product=dim_product,
                           sizes=stored.sizes)
     fact = pub.write("fct_complaints", stored.fact)
-    scorecard = pub.write("agg_company_scorecard", reporting.company_scorecard(
-        fact, dim_company, cfg.as_of, cfg.scorecard_days, m))
-    trends = pub.write("agg_complaint_trends_monthly", reporting.monthly_trends(
-        fact, dim_product, cfg.start_date, cfg.as_of, m))
-    summary = pub.write("agg_state_summary", reporting.state_summary(
-        fact, dim_product, dim_state, m))
+    aggs = _write_all(pub, {
+        "agg_company_scorecard": reporting.company_scorecard(
+            fact, dim_company, cfg.as_of, cfg.scorecard_days, m),
+        "agg_complaint_trends_monthly": reporting.monthly_trends(
+            fact, dim_product, cfg.start_date, cfg.as_of, m),
+        "agg_state_summary": reporting.state_summary(fact, dim_product, dim_state, m),
+    }, threads)
     return {
         "raw": w.raw, "staging": staging, "response_flags": response_flags(staging),
         "canonical_names": stored.canonical_names, "date_spine": dim_date.select("date_day"),
         "dim_company": dim_company, "dim_date": dim_date, "dim_product": dim_product,
         "dim_state": dim_state, "fct_complaints": fact,
-        "agg_complaint_trends_monthly": trends, "agg_company_scorecard": scorecard,
-        "agg_state_summary": summary, "product_groups": w.product_groups,
+        "agg_complaint_trends_monthly": aggs["agg_complaint_trends_monthly"],
+        "agg_company_scorecard": aggs["agg_company_scorecard"],
+        "agg_state_summary": aggs["agg_state_summary"], "product_groups": w.product_groups,
         "state_population": w.state_population, "name_overrides": w.name_overrides,
     }
 

@@ -10,6 +10,7 @@ half-written one.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ class Publisher:
         self.build_id = _new_build_id()
         self.folder = f"{self.root}/builds/{self.build_id}"
         self.tables: list[str] = []
+        self._lock = threading.Lock()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -47,7 +49,8 @@ class Publisher:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        self.tables.append(name)
+        with self._lock:
+            self.tables.append(name)
         return self.spark.read.parquet(self.path(name))
 
     def publish(self) -> str:
