@@ -160,3 +160,35 @@ def test_history_store_in_late_batches_equals_full_history(spark, folder):
     cols = ["complaint_id", "company_response", "timely_response", "sent_to_company_at",
             "state", "valid_from", "valid_to", "is_current"]
     assert_same_rows(store.read().select(*cols), duck_frame(folder, RESPONSE_HISTORY))
+
+
+def test_build_counts_rerun_and_failed_build_not_published(spark, folder):
+    from redress import jobs
+    from redress.plans import build
+    from redress.plans.warehouse import Warehouse
+    from redress.sources.raw import raw_from_export
+    src = Sources(spark, str(folder))
+    root = _scratch()
+
+    def run(**kw):
+        return build.warehouse_build(spark, raw_from_export(src.export(), STAMP),
+                                     src.product_groups(), src.state_population(),
+                                     src.name_overrides(), root, **kw)
+
+    report, checks, first = run()
+    counts = {r["table_name"]: r["row_count"] for r in report.collect()}
+    w = Warehouse.from_sources(src)
+    assert counts["staging"] == w.staging.count()
+    assert counts["fct_complaints"] == counts["staging"]
+    assert counts["dim_company"] == jobs.dim_company(spark, str(folder)).count()
+    assert counts["agg_company_scorecard"] == jobs.company_scorecard(spark, str(folder)).count()
+    assert counts["agg_state_summary"] == jobs.state_summary(spark, str(folder)).count()
+    assert checks.count() == 85
+    report2, _, second = run()
+    assert {r["table_name"]: r["row_count"] for r in report2.collect()} == counts
+    assert sorted(rows_of_spark(read_published(spark, root, "fct_complaints")), key=str) == \
+        sorted(rows_of_spark(spark.read.parquet(f"{root}/builds/{first}/fct_complaints")), key=str)
+    with pytest.raises(build.BuildFailed):
+        run(fail_on_checks=True)  # this data fails some declared checks
+    from redress.sources.publish import latest_build
+    assert latest_build(spark, root) == second
