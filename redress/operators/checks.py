@@ -99,9 +99,9 @@ def _key_failures(table_name: str, table: DataFrame, checks: list[Check]) -> Dat
     stacked = (table.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
                .where(F.col("key").isNotNull()))
     repeated = (stacked.groupBy("check", "key").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1)
-                .groupBy("check").agg(F.count(F.lit(1)).alias("failures")))
-    return _complete(table_name, table.sparkSession, checks, repeated)
+                .where(F.col("_n") > 1))
+    return _per_check(table_name, checks, repeated,
+                      lambda c: F.count_if(F.col("check") == F.lit(c.name)))
 
 
 def _orphan_failures(table_name: str, table: DataFrame, checks: list[Check],
@@ -119,17 +119,25 @@ def _orphan_failures(table_name: str, table: DataFrame, checks: list[Check],
         p = tables[c.parent].select(F.lit(c.name).alias("check"),
                                     _key_text([F.col(c.parent_column)]).alias("key"))
         parents = p if parents is None else parents.unionByName(p)
-    orphans = (child.join(parents.distinct(), ["check", "key"], "left_anti")
-               .groupBy("check").agg(F.sum("_n").alias("failures")))
-    return _complete(table_name, table.sparkSession, checks, orphans)
+    orphans = child.join(parents.distinct(), ["check", "key"], "left_anti")
+    return _per_check(table_name, checks, orphans,
+                      lambda c: F.sum(F.when(F.col("check") == F.lit(c.name), F.col("_n"))
+                                      .otherwise(F.lit(0))))
 
 
-def _complete(table_name: str, spark, checks: list[Check], found: DataFrame) -> DataFrame:
-    """Failure counts for every listed check of a table, 0 where nothing was found."""
-    names = spark.createDataFrame([(c.name,) for c in checks], "check string")
-    return (names.join(found, "check", "left")
-            .select(F.lit(table_name).alias("table_name"), "check",
-                    F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures")))
+def _per_check(table_name: str, checks: list[Check], found: DataFrame, measure) -> DataFrame:
+    """One row per listed check from a single one-row aggregate (0 where nothing was found)."""
+    counts = found.agg(*[F.coalesce(measure(c), F.lit(0)).alias(f"c{i}")
+                         for i, c in enumerate(checks)])
+    return _long(table_name, checks, counts)
+
+
+def _long(table_name: str, checks: list[Check], one_row: DataFrame) -> DataFrame:
+    cols = [f"c{i}" for i in range(len(checks))]
+    long = one_row.unpivot([], cols, "_i", "failures")
+    names = F.create_map(*[x for i, c in enumerate(checks) for x in (F.lit(f"c{i}"), F.lit(c.name))])
+    return long.select(F.lit(table_name).alias("table_name"), names[F.col("_i")].alias("check"),
+                       F.col("failures").cast("long").alias("failures"))
 
 
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
@@ -156,12 +164,7 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
             parts.append(_orphan_failures(table, tables[table], group, tables))
         else:
             agg = tables[table].agg(*[_row_level(c).alias(f"c{i}") for i, c in enumerate(group)])
-            long = agg.unpivot([], [f"c{i}" for i in range(len(group))], "_i", "failures")
-            names = F.create_map(*[x for i, c in enumerate(group)
-                                   for x in (F.lit(f"c{i}"), F.lit(c.name))])
-            parts.append(long.select(F.lit(table).alias("table_name"),
-                                     names[F.col("_i")].alias("check"),
-                                     F.col("failures").cast("long").alias("failures")))
+            parts.append(_long(table, group, agg))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

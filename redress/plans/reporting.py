@@ -346,9 +346,10 @@ def scorecard_monthly_history(fact: DataFrame, companies: DataFrame, first_end:
     """The trailing-year scorecard as of every month end from ``first_end`` to ``last_end``.
 
     Rows are first reduced to (company, day, delay) counts; each reduced row
-    is then sent to the (at most 13) month ends whose window covers its day,
-    and the exact median is a frequency-weighted percentile, so no window
-    ever re-reads the fact.
+    is sent to the (at most 13) month ends whose window covers its day and
+    summed per (month end, company, delay). The exact median then comes from
+    that delay histogram (cumulative counts in delay order), so no window or
+    aggregate ever holds raw fact rows.
     """
     reduced = (fact.where(F.col("company_key").isNotNull())
                .groupBy("company_key", "received_date", "days_to_company")
@@ -356,20 +357,33 @@ def scorecard_monthly_history(fact: DataFrame, companies: DataFrame, first_end:
                     F.count_if(F.col("is_timely")).alias("timely"),
                     F.count_if(F.col("got_relief")).alias("relief")))
     d = F.col("received_date")
-    first_m = F.trunc(d, "month")
-    last_m = F.trunc(F.date_add(d, days), "month")
-    ends = F.transform(F.sequence(first_m, last_m, F.expr("INTERVAL 1 month")),
-                       lambda m: F.last_day(m))
+    ends = F.transform(F.sequence(F.trunc(d, "month"), F.trunc(F.date_add(d, days), "month"),
+                                  F.expr("INTERVAL 1 month")), lambda m: F.last_day(m))
     lo, hi = F.lit(first_end), F.lit(last_end)
-    windows = F.filter(ends, lambda e: (e >= d) & (F.date_sub(e, days) <= d) & (e >= lo) & (e <= hi))
-    spread = reduced.withColumn("as_of_date", F.explode(windows))
-    days_col = F.col("days_to_company")
-    scored = spread.groupBy("as_of_date", "company_key").agg(
+    windows = F.filter(ends, lambda e: (e >= d) & (F.date_sub(e, days) <= d)
+                       & (e >= lo) & (e <= hi))
+    histogram = (reduced.withColumn("as_of_date", F.explode(windows))
+                 .groupBy("as_of_date", "company_key", "days_to_company")
+                 .agg(F.sum("n").alias("n"), F.sum("timely").alias("timely"),
+                      F.sum("relief").alias("relief")))
+    delay = F.col("days_to_company")
+    known = F.when(delay.isNotNull(), F.col("n")).otherwise(F.lit(0))
+    group = Window.partitionBy("as_of_date", "company_key")
+    ordered = group.orderBy(delay.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (histogram.withColumn("_cum", F.sum(known).over(ordered))
+              .withColumn("_known", F.sum(known).over(group)))
+    lo_rank = F.floor((F.col("_known") + 1) / 2)
+    hi_rank = F.floor(F.col("_known") / 2) + 1
+
+    def at(rank):
+        # the least delay whose cumulative count reaches the rank
+        return F.min(F.when(delay.isNotNull() & (F.col("_cum") >= rank), delay))
+
+    scored = ranked.groupBy("as_of_date", "company_key").agg(
         F.sum("n").cast("long").alias("complaint_count"),
         (F.sum("timely") / F.sum("n")).alias("timely_response_rate"),
         (F.sum("relief") / F.sum("n")).alias("relief_rate"),
-        F.percentile(F.when(days_col.isNotNull(), days_col), F.lit(0.5), F.col("n"))
-        .alias("median_days_to_company"))
+        ((at(lo_rank) + at(hi_rank)) / F.lit(2.0)).alias("median_days_to_company"))
     names = sized_broadcast(companies.select("company_key", "company_name"), max_rows)
     return scored.join(names, "company_key").select(
         "as_of_date", "company_name", "complaint_count", "timely_response_rate", "relief_rate",
