@@ -193,8 +193,10 @@ class FactRefresher:
     Every fact row depends only on its own record and the lookup tables
     (company and product keys are digests of names), so a refresh rebuilds
     just the rows of the ids a revision batch touched and commits new
-    versions of only their hash buckets. Replaying a refresh after a stop
-    gives the same table.
+    versions of only their hash buckets. Company spellings and product pairs
+    met in refreshed rows are added to the stored dimensions, so new companies
+    and products get their keys without a full rebuild. Replaying a refresh
+    after a stop gives the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str, lookups: dict[str, DataFrame],
@@ -222,13 +224,40 @@ class FactRefresher:
                 return self.spark.createDataFrame([], "exported_at timestamp")
             raise
 
+    @property
+    def keys_path(self) -> str:
+        return f"{self.root}/_observed_keys"
+
     def _fact_of(self, records: DataFrame) -> DataFrame:
         from redress.plans.warehouse import Warehouse
         w = Warehouse(self.spark, as_raw_export(records, self.cfg.loaded_at),
                       self.lookups["product_groups"], self.lookups["state_population"],
                       self.lookups["name_overrides"], self.cfg)
+        # spellings and product pairs seen in these rows extend the stored dimensions
+        seen = (w.canonical_names.select(F.lit("name").alias("kind"), "company_name_raw",
+                                         "company_name", F.lit(None).cast("string").alias("product"),
+                                         F.lit(None).cast("string").alias("sub_product"))
+                .unionByName(w.dim_product.select(
+                    F.lit("pair").alias("kind"), F.lit(None).cast("string").alias("company_name_raw"),
+                    F.lit(None).cast("string").alias("company_name"), "product", "sub_product")))
+        seen.write.mode("append").parquet(self.keys_path)
         return w.fact.withColumn("id_bucket", id_bucket(self.buckets))
 
+    def _observed(self, kind: str) -> DataFrame:
+        return self.spark.read.parquet(self.keys_path).where(F.col("kind") == kind)
+
+    def dim_company(self) -> DataFrame:
+        """Every canonical company seen so far, keyed as in a full build."""
+        from redress.plans.dimensions import dim_company
+        names = self._observed("name").select("company_name_raw", "company_name").distinct()
+        return dim_company(names)
+
+    def dim_product(self) -> DataFrame:
+        """Every product pair seen so far, keyed and grouped as in a full build."""
+        from redress.plans.dimensions import dim_product
+        pairs = self._observed("pair").select("product", "sub_product").distinct()
+        return dim_product(pairs, self.lookups["product_groups"], None)
+
     def initialize(self, export: DataFrame) -> None:
         self.store.initialize(export)
         self.table.write(materialize(self._fact_of(self.store.read())),

@@ -192,3 +192,21 @@ def test_build_counts_rerun_and_failed_build_not_published(spark, folder):
         run(fail_on_checks=True)  # this data fails some declared checks
     from redress.sources.publish import latest_build
     assert latest_build(spark, root) == second
+
+
+def test_refresh_adds_new_companies_to_the_dimensions(spark, folder):
+    src = Sources(spark, str(folder))
+    lookups = {"product_groups": src.product_groups(),
+               "state_population": src.state_population(),
+               "name_overrides": src.name_overrides()}
+    refresher = revisions.FactRefresher(spark, _scratch(), lookups, buckets=4)
+    refresher.initialize(src.export())
+    # a made-up revision of an existing complaint, now filed against a new company
+    one = src.revisions().limit(1).withColumn("company", F.lit("Brand New Lender LLC")) \
+        .withColumn("exported_at", F.lit(dt.datetime(2026, 12, 1, tzinfo=UTC)))
+    refresher.refresh(one)
+    names = {r["company_name"]: r["company_key"] for r in refresher.dim_company().collect()}
+    assert "Brand New Lender LLC" in names
+    fact_keys = {r["company_key"] for r in refresher.read().collect()}
+    assert names["Brand New Lender LLC"] in fact_keys
+    assert fact_keys - {None} <= set(names.values())
