@@ -22,9 +22,9 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (SparkSession.builder.master("local[4]").appName("redress-tests")
+    session = (SparkSession.builder.master("local[8]").appName("redress-tests")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.shuffle.partitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "4g")
