@@ -34,11 +34,12 @@ class BucketedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 bucket_col: str = "id_bucket"):
+                 bucket_col: str = "id_bucket", rows_per_file: int = 5_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.bucket_col = bucket_col
+        self.rows_per_file = rows_per_file
 
     @property
     def manifest_path(self) -> str:
@@ -81,7 +82,13 @@ class BucketedTable:
         version = _new_build_id()
         counts = {str(r[self.bucket_col]): r["count"]
                   for r in rows.groupBy(self.bucket_col).count().collect()}
-        (rows.select(*self.schema.fieldNames()).repartition(self.bucket_col)
+        # each bucket is spread over enough files (by a deterministic row hash)
+        # that no task writes more than rows_per_file rows, even for a hot bucket
+        largest = max(counts.values(), default=0)
+        split = max(1, -(-largest // self.rows_per_file))
+        cols = self.schema.fieldNames()
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(split))
+        (rows.select(*cols).repartition(max(1, len(counts)) * split, self.bucket_col, spread)
          .write.partitionBy(self.bucket_col).parquet(f"{self.root}/v={version}"))
         entries = [(str(b), version, int(counts.get(str(b), 0))) for b in touched]
         (self.spark.createDataFrame(entries, _MANIFEST).coalesce(1)
