@@ -8,6 +8,8 @@ while the dimension fits.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     that writes the rows, so measuring costs no extra pass.
     """
     from pyspark.sql import Observation
-    obs = Observation(f"materialize-{id(df)}")
+    obs = Observation(f"materialize-{uuid.uuid4().hex}")
     observed = df.observe(obs, *[c.alias(name) for name, c in metrics.items()])
     out = materialize(observed)
     return out, dict(obs.get)

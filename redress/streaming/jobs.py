@@ -51,9 +51,14 @@ def start_ingest(spark: SparkSession, landing: str, raw_path: str, checkpoint: s
     return writer.start()
 
 
+RAW_SCHEMA = T.StructType(
+    [f for f in EXPORT_COLUMNS.fields if f.name != "consumer_complaint_narrative"]
+    + [T.StructField("_loaded_at", T.TimestampType())])
+
+
 def read_stream_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The raw table written by ``start_ingest`` (committed batches only)."""
-    return spark.read.parquet(path).select(*columns)
+    """The raw table written by ``start_ingest`` (committed batches only, possibly none)."""
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*columns)
 
 
 def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:

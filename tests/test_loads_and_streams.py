@@ -210,3 +210,20 @@ def test_refresh_adds_new_companies_to_the_dimensions(spark, folder):
     fact_keys = {r["company_key"] for r in refresher.read().collect()}
     assert names["Brand New Lender LLC"] in fact_keys
     assert fact_keys - {None} <= set(names.values())
+
+
+def test_every_job_handles_empty_complaint_tables(spark, folder):
+    from redress import jobs
+    empty = _scratch()
+    for t in ["complaint_export", "complaint_revisions"]:
+        spark.read.parquet(str(folder / f"{t}.parquet")).limit(0) \
+            .write.parquet(f"{empty}/{t}.parquet")
+    for t in ["product_groups", "state_population", "name_overrides"]:
+        spark.read.parquet(str(folder / f"{t}.parquet")).write.parquet(f"{empty}/{t}.parquet")
+    for name in ["fct_complaints", "company_scorecard", "monthly_trends", "state_summary",
+                 "audit_reconcile", "merge_revisions", "response_history", "stream_ingest",
+                 "stream_daily_counts", "incremental_fact_refresh", "name_variant_groups",
+                 "scorecard_monthly_history", "export_profile"]:
+        getattr(jobs, name)(spark, empty).collect()
+    audit = {r["source"]: r for r in jobs.audit_reconcile(spark, empty).collect()}
+    assert audit["star_schema"]["complaints"] == 0 and audit["star_schema"]["timely_ct"] is None
