@@ -8,8 +8,6 @@ while the dimension fits.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +25,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """``materialize`` that also returns aggregate ``metrics`` observed during the write.
-
-    The metrics (for example row counts by kind) are gathered by the same job
-    that writes the rows, so measuring costs no extra pass.
-    """
-    from pyspark.sql import Observation
-    obs = Observation(f"materialize-{uuid.uuid4().hex}")
-    observed = df.observe(obs, *[c.alias(name) for name, c in metrics.items()])
-    out = materialize(observed)
-    return out, dict(obs.get)
-
-
 def sized_broadcast(df: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
