@@ -48,3 +48,39 @@ def test_reports_stay_in_the_jvm(spark, data_dir, name):
     df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hot_company_is_pre_aggregated_and_counted_exactly(spark):
+    import datetime as dt
+
+    from redress.config import UTC, BuildConfig
+    from redress.plans import reporting
+    from redress.sources.raw import raw_from_export
+    from redress.sources.tables import EXPORT_COLUMNS
+    # made-up rows: one company files a third of all complaints
+    rows = []
+    for i in range(300):
+        row = {f.name: None for f in EXPORT_COLUMNS.fields}
+        day = dt.datetime(2026, 1, 1 + i % 28, tzinfo=UTC)
+        row.update(complaint_id=i, date_received=day, date_sent_to_company=day,
+                   product="Loan", company="Hot Lender" if i % 3 == 0 else f"Lender {i % 7}",
+                   company_response_to_consumer="Closed with explanation",
+                   timely_response="Yes" if i % 2 else "No", submitted_via="Web", issue="x")
+        rows.append(tuple(row[f.name] for f in EXPORT_COLUMNS.fields))
+    export = spark.createDataFrame(rows, EXPORT_COLUMNS).repartition(6)
+    groups = spark.createDataFrame([("Loan", "Lending", 1)],
+                                   "product string, product_group string, display_order int")
+    states = spark.createDataFrame([], "state_code string, state_name string, "
+                                   "census_region string, jurisdiction_type string, population int")
+    overrides = spark.createDataFrame([], "variant_name string, canonical_name string")
+    cfg = BuildConfig(start_date=dt.date(2025, 1, 1), as_of=dt.date(2026, 2, 1))
+    w = Warehouse(spark, raw_from_export(export, cfg.loaded_at), groups, states, overrides, cfg)
+    sc = reporting.company_scorecard(w.fact, w.dim_company, cfg.as_of)
+    got = {r["company_name"]: r for r in sc.collect()}
+    hot = got["Hot Lender"]
+    assert hot["complaint_count"] == 100
+    assert hot["timely_response_rate"] == 0.5  # ids 0, 3, ..., 297: half are odd
+    plan = _plan(sc)
+    before_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "partial_" in before_shuffle or "ObjectHashAggregate" in before_shuffle
+    assert "SortMergeJoin" not in plan
