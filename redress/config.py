@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,7 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from the SparkContext or from ``spark.checkpoint.dir``. Work that cuts
     lineage or publishes tables lives under it, so it must be a folder every
-    executor can reach; it is never invented here.
+    executor can reach. Only a session on a local master, whose executor shares
+    the driver's disk, gets a new temporary folder where none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -79,6 +82,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="redress-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder shared by the cluster")
