@@ -10,6 +10,7 @@ return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ from redress.sources import Publisher, Sources, raw_from_export, read_export_csv
 from redress.sources import raw as raw_load
 from redress.sources.tables import EXPORT_COLUMNS
 
+LOG = logging.getLogger(__name__)
 CONFIG = BuildConfig()
 # The audit compares the three largest products from a pinned window start.
 AUDIT_PRODUCTS = ["Credit file or consumer report", "Home mortgage", "Deposit account"]
@@ -383,6 +385,9 @@ def response_history(spark: SparkSession, folder: str) -> DataFrame:
     store = revisions.HistoryStore(spark, _store_root(spark, "history"), STORE_BUCKETS)
     store.initialize(src.export())
     store.apply(src.revisions())
+    left_out = store.conflicts().count()
+    if left_out:
+        LOG.warning("response history: %d complaints left out, their versions disagree", left_out)
     return store.read().select(*HISTORY_COLUMNS)
 
 
@@ -414,8 +419,9 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_export(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{checkpoint_root(spark)}/redress/warehouse"
-    table, _rows = raw_load.ingest_export(spark, Sources(spark, folder).export(), root,
-                                          CONFIG.loaded_at)
+    table, rows = raw_load.ingest_export(spark, Sources(spark, folder).export(), root,
+                                         CONFIG.loaded_at)
+    LOG.info("raw export: %d rows loaded", rows)
     return table
 
 
@@ -432,24 +438,27 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_export_csv(spark, path).select(*CSV_COLUMNS)
 
 
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_folder(spark, "stream-ingest")
+def stream_ingest(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Give ``base``, the folder of its table and checkpoint, to go on where an earlier run stopped."""
+    base = base or run_folder(spark, "stream-ingest")
     query = streaming.start_ingest(spark, folder, f"{base}/raw", f"{base}/_checkpoint")
     query.awaitTermination()
     cols = [f.name for f in EXPORT_COLUMNS.fields if f.name != "consumer_complaint_narrative"]
     return streaming.read_stream_table(spark, f"{base}/raw", cols + ["_loaded_at"])
 
 
-def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_folder(spark, "stream-daily")
+def stream_daily_counts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Give ``base``, the folder of its table and checkpoint, to go on where an earlier run stopped."""
+    base = base or run_folder(spark, "stream-daily")
     query = streaming.start_daily_counts(spark, folder, f"{base}/counts", f"{base}/_checkpoint",
                                          CONFIG)
     query.awaitTermination()
     return streaming.read_daily_counts(spark, f"{base}/counts")
 
 
-def stream_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_folder(spark, "stream-upsert")
+def stream_revision_upsert(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Give ``base``, the folder of its table and checkpoint, to go on where an earlier run stopped."""
+    base = base or run_folder(spark, "stream-upsert")
     store = revisions.ComplaintStore(spark, f"{base}/records", STORE_BUCKETS)
     store.initialize(Sources(spark, folder).export())
     query = streaming.start_revision_upsert(spark, folder, store, f"{base}/_checkpoint")

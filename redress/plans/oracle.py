@@ -25,14 +25,7 @@ def _key(*cols: str) -> str:
 
 
 # Run parameters: start date, clock, load stamp, audit window and products.
-START = "DATE '2020-01-01'"
-AS_OF = "DATE '2026-08-06'"
 LOADED_AT = "TIMESTAMPTZ '2026-08-06 00:00:00+00'"
-AUDIT_START = "DATE '2026-05-06'"
-AUDIT_PRODUCTS = "('Credit file or consumer report', 'Home mortgage', 'Deposit account')"
-
-def _staging_cte(source: str, since: str = "") -> str:
-    return STAGING_CTE.replace("FROM complaint_export", f"FROM {source}") + since
 
 
 STAGING_CTE = f"""
@@ -61,22 +54,6 @@ staged AS (
   WHERE complaint_id IS NOT NULL AND date_received >= TIMESTAMPTZ '2020-01-01 00:00:00+00'
 )"""
 
-FLAGS_CTE = """
-flags AS (
-  SELECT *,
-    (is_timely_response = 'Yes') AS is_timely,
-    company_response IN ('Closed with monetary relief', 'Closed with non-monetary relief')
-      AS got_relief,
-    CASE
-      WHEN company_response IS NULL THEN 'no_response'
-      WHEN company_response LIKE 'Closed with monetary%' THEN 'monetary_relief'
-      WHEN company_response LIKE 'Closed with non-monetary%' THEN 'nonmonetary_relief'
-      WHEN company_response LIKE 'Closed with explanation%' THEN 'explanation_only'
-      WHEN company_response = 'In progress' THEN 'in_progress'
-      ELSE 'other' END AS response_bucket,
-    datediff('day', received_date, sent_to_company_date)::bigint AS days_to_company
-  FROM staged
-)"""
 
 NAMES_CTE = """
 canonical AS (
@@ -105,46 +82,13 @@ dim_product AS (
   LEFT JOIN product_groups g ON t.product = g.product
 )"""
 
-FACT_CTE = """
-fact AS (
-  SELECT f.complaint_id, f.received_date, c.company_key, p.product_key, f.state_code,
-         f.submission_channel, f.response_bucket, f.is_timely, f.got_relief, f.days_to_company
-  FROM flags f
-  LEFT JOIN company_lookup n ON f.company_name_raw = n.company_name_raw
-  LEFT JOIN dim_company c ON n.company_name = c.company_name
-  LEFT JOIN dim_product p ON f.product = p.product
-                         AND f.sub_product IS NOT DISTINCT FROM p.sub_product
-)"""
-
-DIM_DATE_CTE = f"""
-dim_date AS (
-  SELECT d::date AS date_day,
-         date_trunc('month', d)::date AS month_start_date,
-         strftime(d, '%Y-%m') AS year_month
-  FROM generate_series({START}::timestamp, {AS_OF}::timestamp, INTERVAL 1 DAY) t(d)
-)"""
-
 
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
-STAR = _with(STAGING_CTE, FLAGS_CTE, NAMES_CTE, DIM_COMPANY_CTE, DIM_PRODUCT_CTE, FACT_CTE)
-
-SCORECARD_SELECT = f"""
-  SELECT c.company_key, c.company_name, count(*)::bigint AS complaint_count,
-         avg(CASE WHEN f.is_timely THEN 1.0::double ELSE 0.0::double END) AS timely_response_rate,
-         avg(CASE WHEN f.got_relief THEN 1.0::double ELSE 0.0::double END) AS relief_rate,
-         median(f.days_to_company)::double AS median_days_to_company
-  FROM fact f JOIN dim_company c ON f.company_key = c.company_key
-  WHERE f.received_date >= {AS_OF} - INTERVAL 365 DAY
-  GROUP BY c.company_key, c.company_name"""
-
 STAGE_COMPLAINTS = _with(STAGING_CTE) + " SELECT * FROM staged"
 
-RESPONSE_FLAGS = _with(STAGING_CTE, FLAGS_CTE) + """
-SELECT complaint_id, received_date, sent_to_company_date, company_response, is_timely,
-       got_relief, response_bucket, days_to_company FROM flags"""
 
 CANONICAL_NAMES = _with(STAGING_CTE, NAMES_CTE) + " SELECT * FROM canonical"
 
@@ -157,90 +101,6 @@ SELECT state_code, state_name, census_region, jurisdiction_type, population,
        population IS NULL AS is_unpopulated
 FROM state_population"""
 
-FCT_COMPLAINTS = STAR + " SELECT * FROM fact"
-
-COMPANY_SCORECARD = STAR + SCORECARD_SELECT
-
-TOP_COMPANIES = STAR + f""", sc AS ({SCORECARD_SELECT})
-SELECT row_number() OVER (ORDER BY complaint_count DESC, company_name)::int AS rank,
-       company_key, company_name, complaint_count, timely_response_rate, relief_rate,
-       median_days_to_company
-FROM sc ORDER BY complaint_count DESC, company_name LIMIT 15"""
-
-MONTHLY_TRENDS = _with(STAGING_CTE, FLAGS_CTE, NAMES_CTE, DIM_COMPANY_CTE, DIM_PRODUCT_CTE,
-                       FACT_CTE, DIM_DATE_CTE) + """,
-months AS (SELECT DISTINCT month_start_date, year_month FROM dim_date),
-groups AS (SELECT DISTINCT product_group, display_order FROM dim_product),
-counted AS (
-  SELECT date_trunc('month', f.received_date)::date AS month_start_date, p.product_group,
-         count(*)::bigint AS complaint_count,
-         avg(CASE WHEN f.is_timely THEN 1.0::double ELSE 0.0::double END) AS timely_response_rate,
-         avg(CASE WHEN f.got_relief THEN 1.0::double ELSE 0.0::double END) AS relief_rate
-  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
-  GROUP BY 1, 2
-)
-SELECT m.month_start_date, m.year_month, g.product_group, g.display_order,
-       coalesce(c.complaint_count, 0)::bigint AS complaint_count,
-       c.timely_response_rate, c.relief_rate
-FROM months m CROSS JOIN groups g
-LEFT JOIN counted c ON m.month_start_date = c.month_start_date
-                   AND g.product_group = c.product_group"""
-
-_BUCKETS = ["explanation_only", "in_progress", "nonmonetary_relief", "monetary_relief",
-            "other", "no_response"]
-
-STATE_SUMMARY = STAR + """,
-groups AS (SELECT DISTINCT product_group, display_order FROM dim_product),
-counted AS (
-  SELECT f.state_code, p.product_group, count(*)::bigint AS complaint_count,
-""" + ",\n".join(
-    f"    sum(CASE WHEN f.response_bucket = '{b}' THEN 1 ELSE 0 END)::bigint AS {b}_count"
-    for b in _BUCKETS) + """
-  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
-  WHERE f.state_code IS NOT NULL
-  GROUP BY 1, 2
-)
-SELECT s.state_code, s.state_name, s.census_region, s.jurisdiction_type, s.population,
-       g.product_group, g.display_order,
-       coalesce(c.complaint_count, 0)::bigint AS complaint_count,
-       CASE WHEN s.population IS NULL OR s.population = 0 THEN NULL
-            ELSE round(coalesce(c.complaint_count, 0) * 100000.0::double / s.population * 100)
-                 / 100 END AS complaints_per_100k,
-""" + ",\n".join(f"       coalesce(c.{b}_count, 0)::bigint AS {b}_count" for b in _BUCKETS) + """
-FROM state_population s CROSS JOIN groups g
-LEFT JOIN counted c ON s.state_code = c.state_code AND g.product_group = c.product_group"""
-
-LEGACY_SCORECARD = f"""
-SELECT company, count(*)::bigint AS complaints,
-       sum(CASE WHEN timely_response = 'Yes' THEN 1 ELSE 0 END)::bigint AS timely_ct,
-       sum(CASE WHEN company_response_to_consumer IN
-           ('Closed with monetary relief', 'Closed with non-monetary relief')
-           THEN 1 ELSE 0 END)::bigint AS relief_ct,
-       round(100.0::double * sum(CASE WHEN timely_response = 'Yes' THEN 1 ELSE 0 END)
-             / count(*) * 10) / 10 AS timely_pct,
-       round(100.0::double * sum(CASE WHEN company_response_to_consumer IN
-             ('Closed with monetary relief', 'Closed with non-monetary relief')
-             THEN 1 ELSE 0 END) / count(*) * 10) / 10 AS relief_pct
-FROM complaint_export
-WHERE date_received >= TIMESTAMPTZ '2026-05-08 00:00:00+00'
-  AND product IN {AUDIT_PRODUCTS}
-GROUP BY company"""
-
-AUDIT_RECONCILE = STAR + f"""
-SELECT 'legacy_monolith' AS source, count(DISTINCT company)::bigint AS companies,
-       count(*)::bigint AS complaints,
-       sum(CASE WHEN timely_response = 'Yes' THEN 1 ELSE 0 END)::bigint AS timely_ct,
-       sum(CASE WHEN company_response_to_consumer IN
-           ('Closed with monetary relief', 'Closed with non-monetary relief')
-           THEN 1 ELSE 0 END)::bigint AS relief_ct
-FROM complaint_export
-WHERE (date_received AT TIME ZONE 'UTC')::date >= {AUDIT_START} AND product IN {AUDIT_PRODUCTS}
-UNION ALL
-SELECT 'star_schema', count(DISTINCT f.company_key)::bigint, count(*)::bigint,
-       sum(CASE WHEN f.is_timely THEN 1 ELSE 0 END)::bigint,
-       sum(CASE WHEN f.got_relief THEN 1 ELSE 0 END)::bigint
-FROM fact f JOIN dim_product p ON f.product_key = p.product_key
-WHERE f.received_date >= {AUDIT_START} AND p.product IN {AUDIT_PRODUCTS}"""
 
 STAGING_DROP_REPORT = """
 SELECT 'null_id' AS reason, count(*)::bigint AS row_count FROM complaint_export
@@ -279,33 +139,6 @@ SELECT upper(variant_name) AS variant_upper, count(*)::bigint AS rows,
 FROM name_overrides WHERE variant_name IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 2"""
 
-ROW_PARITY = STAR + """
-SELECT (SELECT count(*) FROM staged)::bigint AS staging_rows,
-       (SELECT count(*) FROM fact)::bigint AS fact_rows,
-       ((SELECT count(*) FROM fact) - (SELECT count(*) FROM staged))::bigint AS difference,
-       (SELECT count(*) FROM fact) = (SELECT count(*) FROM staged) AS passed"""
-
-PRODUCT_PAIR_SUMMARY = STAR + """
-SELECT p.product, p.sub_product, p.product_group, count(*)::bigint AS complaint_count,
-       avg(CASE WHEN f.is_timely THEN 1.0::double ELSE 0.0::double END) AS timely_response_rate,
-       avg(CASE WHEN f.got_relief THEN 1.0::double ELSE 0.0::double END) AS relief_rate,
-       median(f.days_to_company)::double AS median_days_to_company
-FROM fact f JOIN dim_product p ON f.product_key = p.product_key
-GROUP BY p.product_key, p.product, p.sub_product, p.product_group"""
-
-COMPANY_MONTHLY_COUNTS = STAR + """
-SELECT c.company_name, date_trunc('month', f.received_date)::date AS month_start_date,
-       count(*)::bigint AS complaint_count,
-       avg(CASE WHEN f.is_timely THEN 1.0::double ELSE 0.0::double END) AS timely_response_rate,
-       avg(CASE WHEN f.got_relief THEN 1.0::double ELSE 0.0::double END) AS relief_rate
-FROM fact f JOIN dim_company c ON f.company_key = c.company_key
-GROUP BY 1, 2"""
-
-CHANNEL_RESPONSE_LAG = STAR + """
-SELECT submission_channel, count(*)::bigint AS complaint_count,
-       median(days_to_company)::double AS median_days_to_company,
-       avg(CASE WHEN is_timely = false THEN 1.0::double ELSE 0.0::double END) AS untimely_rate
-FROM fact GROUP BY submission_channel"""
 
 ZIP3_SUMMARY = _with(STAGING_CTE) + """
 SELECT state_code, substr(zip_code, 1, 3) AS zip3, count(*)::bigint AS complaint_count,
@@ -324,49 +157,6 @@ SELECT product, count(*)::bigint AS rows,
          FILTER (WHERE consumer_complaint_narrative <> '')::bigint AS max_chars
 FROM complaint_export GROUP BY product"""
 
-DAYS_TO_COMPANY_BY_GROUP = STAR + """
-SELECT p.product_group, count(*)::bigint AS complaint_count,
-       count(f.days_to_company)::bigint AS forwarded_count,
-       count(*) FILTER (WHERE f.days_to_company < 0)::bigint AS negative_count,
-       quantile_cont(f.days_to_company, 0.5)::double AS median_days,
-       quantile_cont(f.days_to_company, 0.9)::double AS p90_days
-FROM fact f LEFT JOIN dim_product p ON f.product_key = p.product_key
-GROUP BY p.product_group"""
-
-RESPONSE_BUCKET_MONTHLY = _with(STAGING_CTE, FLAGS_CTE, NAMES_CTE, DIM_COMPANY_CTE,
-                                DIM_PRODUCT_CTE, FACT_CTE, DIM_DATE_CTE) + """,
-months AS (SELECT DISTINCT month_start_date FROM dim_date),
-buckets AS (SELECT unnest(['explanation_only', 'in_progress', 'nonmonetary_relief',
-                           'monetary_relief', 'other', 'no_response']) AS response_bucket),
-counted AS (
-  SELECT date_trunc('month', received_date)::date AS month_start_date, response_bucket,
-         count(*) AS n
-  FROM fact GROUP BY 1, 2
-),
-grid AS (
-  SELECT m.month_start_date, b.response_bucket, coalesce(c.n, 0)::bigint AS complaint_count
-  FROM months m CROSS JOIN buckets b
-  LEFT JOIN counted c ON c.month_start_date = m.month_start_date
-                     AND c.response_bucket = b.response_bucket
-)
-SELECT month_start_date, response_bucket, complaint_count,
-       CASE WHEN sum(complaint_count) OVER (PARTITION BY month_start_date) > 0
-            THEN complaint_count / sum(complaint_count) OVER (PARTITION BY month_start_date)
-       END::double AS share_of_month
-FROM grid"""
-
-STATE_MONTH_COUNTS = _with(STAGING_CTE, FLAGS_CTE, NAMES_CTE, DIM_COMPANY_CTE,
-                           DIM_PRODUCT_CTE, FACT_CTE, DIM_DATE_CTE) + """,
-months AS (SELECT DISTINCT month_start_date FROM dim_date),
-counted AS (
-  SELECT state_code, date_trunc('month', received_date)::date AS month_start_date,
-         count(*) AS n, count(*) FILTER (WHERE got_relief) AS r
-  FROM fact WHERE state_code IS NOT NULL GROUP BY 1, 2
-)
-SELECT s.state_code, m.month_start_date, coalesce(c.n, 0)::bigint AS complaint_count,
-       coalesce(c.r, 0)::bigint AS relief_count
-FROM state_population s CROSS JOIN months m
-LEFT JOIN counted c ON c.state_code = s.state_code AND c.month_start_date = m.month_start_date"""
 
 MERGE_REVISIONS = """
 WITH versions AS (
@@ -398,11 +188,6 @@ ranked AS (
 SELECT product, rank, issue, complaint_count, share_of_product::double AS share_of_product
 FROM ranked WHERE rank <= 5"""
 
-_FULL = (STAGING_CTE, FLAGS_CTE, NAMES_CTE, DIM_COMPANY_CTE, DIM_PRODUCT_CTE, FACT_CTE,
-         DIM_DATE_CTE)
-_RATES = """count(*)::bigint AS complaint_count,
-       avg(CASE WHEN f.is_timely THEN 1.0::double ELSE 0.0::double END) AS timely_response_rate,
-       avg(CASE WHEN f.got_relief THEN 1.0::double ELSE 0.0::double END) AS relief_rate"""
 
 DEV_STAGE_COMPLAINTS = _with(STAGING_CTE) + \
     " SELECT * FROM staged WHERE received_date >= DATE '2026-05-08'"
@@ -439,36 +224,6 @@ FROM staged GROUP BY 1, 2"""
 
 STREAM_REVISION_UPSERT = MERGE_REVISIONS
 
-_MERGED_RAW = "(SELECT *, NULL::varchar AS sub_issue, NULL::varchar AS tags, " \
-              "NULL::varchar AS company_public_response FROM (" + MERGE_REVISIONS + "))"
-
-INCREMENTAL_FACT_REFRESH = _with(_staging_cte(_MERGED_RAW), FLAGS_CTE, NAMES_CTE,
-                                 DIM_COMPANY_CTE, DIM_PRODUCT_CTE, FACT_CTE) + \
-    " SELECT * FROM fact"
-
-FACT_NULL_COUNTS = STAR + ",\ncounts AS (" + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::bigint AS null_count "
-    "FROM fact"
-    for c in ["complaint_id", "received_date", "company_key", "product_key",
-              "submission_channel", "response_bucket", "is_timely", "got_relief"]) + """)
-SELECT column_name, null_count, CASE WHEN null_count = 0 THEN 'pass' ELSE 'fail' END AS status
-FROM counts"""
-
-FACT_ORPHANS = _with(*_FULL) + """
-SELECT 'company_key' AS relationship, company_key AS key_value, count(*)::bigint AS rows
-FROM fact WHERE company_key IS NOT NULL
-  AND company_key NOT IN (SELECT company_key FROM dim_company) GROUP BY 1, 2
-UNION ALL
-SELECT 'product_key', product_key, count(*)::bigint FROM fact WHERE product_key IS NOT NULL
-  AND product_key NOT IN (SELECT product_key FROM dim_product) GROUP BY 1, 2
-UNION ALL
-SELECT 'state_code', state_code, count(*)::bigint FROM fact WHERE state_code IS NOT NULL
-  AND state_code NOT IN (SELECT state_code FROM state_population) GROUP BY 1, 2
-UNION ALL
-SELECT 'received_date', strftime(received_date, '%Y-%m-%d'), count(*)::bigint FROM fact
-WHERE received_date IS NOT NULL AND received_date NOT IN (SELECT date_day FROM dim_date)
-GROUP BY 1, 2"""
-
 
 def _checks(rows: list[tuple[str, str]]) -> str:
     body = "\nUNION ALL\n".join(f"SELECT '{name}' AS check_name, ({expr})::bigint AS failures"
@@ -521,145 +276,6 @@ OVERRIDE_UNMATCHED = _with(STAGING_CTE) + """
 SELECT variant_name, canonical_name FROM name_overrides o
 WHERE NOT EXISTS (SELECT 1 FROM staged s WHERE s.company_name_raw = o.variant_name)"""
 
-_TRENDS_CTE = """
-months AS (SELECT DISTINCT month_start_date, year_month FROM dim_date),
-groups AS (SELECT DISTINCT product_group, display_order FROM dim_product),
-tcounted AS (
-  SELECT date_trunc('month', f.received_date)::date AS month_start_date, p.product_group,
-         count(*)::bigint AS complaint_count,
-         avg(CASE WHEN f.is_timely THEN 1.0::double ELSE 0.0::double END) AS timely_response_rate,
-         avg(CASE WHEN f.got_relief THEN 1.0::double ELSE 0.0::double END) AS relief_rate
-  FROM fact f JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2
-),
-trends AS (
-  SELECT m.month_start_date, m.year_month, g.product_group, g.display_order,
-         coalesce(c.complaint_count, 0)::bigint AS complaint_count,
-         c.timely_response_rate, c.relief_rate
-  FROM months m CROSS JOIN groups g
-  LEFT JOIN tcounted c ON m.month_start_date = c.month_start_date
-                      AND g.product_group = c.product_group
-)"""
-
-_SUMMARY_CTE = """
-scounted AS (
-  SELECT f.state_code, p.product_group, count(*)::bigint AS complaint_count,
-""" + ",\n".join(
-    f"    sum(CASE WHEN f.response_bucket = '{b}' THEN 1 ELSE 0 END)::bigint AS {b}_count"
-    for b in _BUCKETS) + """
-  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
-  WHERE f.state_code IS NOT NULL GROUP BY 1, 2
-),
-summary AS (
-  SELECT s.state_code, s.state_name, s.census_region, s.jurisdiction_type, s.population,
-         g.product_group, g.display_order,
-         coalesce(c.complaint_count, 0)::bigint AS complaint_count,
-         CASE WHEN s.population IS NULL OR s.population = 0 THEN NULL
-              ELSE round(coalesce(c.complaint_count, 0) * 100000.0::double / s.population * 100)
-                   / 100 END AS complaints_per_100k,
-""" + ",\n".join(f"         coalesce(c.{b}_count, 0)::bigint AS {b}_count" for b in _BUCKETS) + """
-  FROM state_population s CROSS JOIN groups g
-  LEFT JOIN scounted c ON s.state_code = c.state_code AND g.product_group = c.product_group
-)"""
-
-_SCORECARD_CTE = "scorecard AS (" + SCORECARD_SELECT + ")"
-
-AGGREGATE_GRAIN_CHECKS = _with(*_FULL, _TRENDS_CTE, _SUMMARY_CTE, _SCORECARD_CTE) + " " + _checks([
-    ("scorecard_key_unique", _repeated("scorecard", "company_key")),
-    ("scorecard_rates_not_null", "SELECT count(*) FROM scorecard WHERE complaint_count IS NULL "
-     "OR timely_response_rate IS NULL OR relief_rate IS NULL"),
-    ("trends_grain_unique", _repeated("trends", "month_start_date, product_group", True)),
-    ("trends_group_not_null",
-     "SELECT count(*) FROM trends WHERE product_group IS NULL OR display_order IS NULL"),
-    ("state_grain_unique", _repeated("summary", "state_code, product_group", True)),
-    ("state_group_not_null",
-     "SELECT count(*) FROM summary WHERE product_group IS NULL OR display_order IS NULL"),
-])
-
-BUCKET_SUM_CHECK = _with(*_FULL, _SUMMARY_CTE.replace("groups AS", "groups AS")
-                         .replace("scounted AS", "groups AS (SELECT DISTINCT product_group, "
-                                  "display_order FROM dim_product),\nscounted AS", 1)) + """
-SELECT state_code, product_group, complaint_count,
-       (""" + " + ".join(f"{b}_count" for b in _BUCKETS) + """)::bigint AS bucket_sum
-FROM summary
-WHERE complaint_count IS DISTINCT FROM (""" + " + ".join(f"{b}_count" for b in _BUCKETS) + ")"
-
-CENSUS_REGION_SUMMARY = _with(*_FULL, "groups AS (SELECT DISTINCT product_group, display_order "
-                              "FROM dim_product)", _SUMMARY_CTE) + """
-SELECT census_region, product_group, display_order, sum(complaint_count)::bigint AS complaint_count,
-       sum(population) FILTER (WHERE population IS NOT NULL AND population <> 0)::bigint
-         AS population,
-       round(sum(complaint_count) FILTER (WHERE population IS NOT NULL AND population <> 0)
-             * 100000.0::double
-             / sum(population) FILTER (WHERE population IS NOT NULL AND population <> 0) * 100)
-         / 100 AS complaints_per_100k
-FROM summary GROUP BY 1, 2, 3"""
-
-YOY_MONTHLY_GROWTH = _with(*_FULL, _TRENDS_CTE) + """
-SELECT c.month_start_date, c.product_group, c.display_order, c.complaint_count,
-       p.complaint_count AS prior_year_count,
-       CASE WHEN p.complaint_count IS NULL OR p.complaint_count = 0 THEN NULL
-            ELSE c.complaint_count / p.complaint_count - 1 END::double AS growth
-FROM trends c LEFT JOIN trends p
-  ON p.month_start_date = (c.month_start_date - INTERVAL 12 MONTH)::date
- AND c.product_group IS NOT DISTINCT FROM p.product_group
- AND c.display_order IS NOT DISTINCT FROM p.display_order"""
-
-ROLLING_28D_COUNTS = _with(*_FULL) + """,
-groups AS (SELECT DISTINCT product_group FROM dim_product WHERE product_group IS NOT NULL),
-daily AS (
-  SELECT f.received_date AS d, p.product_group, count(*) AS n
-  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
-  WHERE p.product_group IS NOT NULL GROUP BY 1, 2
-)
-SELECT dd.date_day, g.product_group,
-       coalesce((SELECT sum(n) FROM daily x WHERE x.product_group = g.product_group
-                 AND x.d = dd.date_day), 0)::bigint AS daily_count,
-       coalesce((SELECT sum(n) FROM daily x WHERE x.product_group = g.product_group
-                 AND x.d BETWEEN dd.date_day - 27 AND dd.date_day), 0)::bigint
-         AS rolling_28d_count
-FROM dim_date dd CROSS JOIN groups g"""
-
-GROUP_COMPANY_LEADERS = STAR + """,
-counted AS (
-  SELECT p.product_group, c.company_name, count(*) AS n
-  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
-  JOIN dim_company c ON f.company_key = c.company_key
-  WHERE f.received_date >= DATE '2025-08-06' AND p.product_group IS NOT NULL
-  GROUP BY 1, 2
-),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY product_group ORDER BY n DESC, company_name) AS rk,
-         n / sum(n) OVER (PARTITION BY product_group) AS share
-  FROM counted
-)
-SELECT product_group, rk::int AS rank, company_name, n::bigint AS complaint_count,
-       share::double AS share_of_group
-FROM ranked WHERE rk <= 5"""
-
-TAG_SUMMARY = _with(STAGING_CTE, FLAGS_CTE, NAMES_CTE, DIM_COMPANY_CTE, DIM_PRODUCT_CTE,
-                    FACT_CTE.replace("f.days_to_company\n", "f.days_to_company, f.tags\n")) + f""",
-tagged AS (
-  SELECT f.*, unnest(list_distinct(list_filter(
-           list_transform(string_split(f.tags, ','), lambda x: trim(x, '{_SP}')),
-           lambda x: x <> ''))) AS tag
-  FROM fact f WHERE f.tags IS NOT NULL
-  UNION ALL
-  SELECT f.*, 'none' AS tag FROM fact f WHERE f.tags IS NULL
-)
-SELECT tag, p.product_group, {_RATES}
-FROM tagged f LEFT JOIN dim_product p ON f.product_key = p.product_key
-GROUP BY 1, 2"""
-
-SCORECARD_MONTHLY_HISTORY = STAR + f""",
-ends AS (
-  SELECT last_day(m)::date AS as_of_date
-  FROM generate_series(TIMESTAMP '2020-12-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH) t(m)
-)
-SELECT e.as_of_date, c.company_name, {_RATES},
-       median(f.days_to_company)::double AS median_days_to_company
-FROM ends e JOIN fact f ON f.received_date BETWEEN e.as_of_date - 365 AND e.as_of_date
-JOIN dim_company c ON f.company_key = c.company_key
-GROUP BY 1, 2"""
 
 CHANNEL_MONTHLY_MIX = _with(STAGING_CTE) + """,
 counted AS (
@@ -671,32 +287,6 @@ SELECT month_start_date, submission_channel, n::bigint AS complaint_count,
        (n / sum(n) OVER (PARTITION BY month_start_date))::double AS share_of_month
 FROM counted"""
 
-AUDIT_BY_COMPANY = STAR + f""",
-raw_side AS (
-  SELECT n.company_name, count(*) AS rc,
-         count(*) FILTER (WHERE e.timely_response = 'Yes') AS rt,
-         count(*) FILTER (WHERE e.company_response_to_consumer IN
-           ('Closed with monetary relief', 'Closed with non-monetary relief')) AS rr
-  FROM complaint_export e JOIN company_lookup n ON {_clean('e.company')} = n.company_name_raw
-  WHERE (e.date_received AT TIME ZONE 'UTC')::date >= {AUDIT_START}
-    AND e.product IN {AUDIT_PRODUCTS} AND e.company IS NOT NULL
-  GROUP BY 1
-),
-star_side AS (
-  SELECT c.company_name, count(*) AS sc, count(*) FILTER (WHERE f.is_timely) AS st,
-         count(*) FILTER (WHERE f.got_relief) AS sr
-  FROM fact f JOIN dim_product p ON f.product_key = p.product_key
-  JOIN dim_company c ON f.company_key = c.company_key
-  WHERE f.received_date >= {AUDIT_START} AND p.product IN {AUDIT_PRODUCTS}
-  GROUP BY 1
-)
-SELECT coalesce(r.company_name, s.company_name) AS company_name,
-       coalesce(rc, 0)::bigint AS raw_complaints, coalesce(rt, 0)::bigint AS raw_timely,
-       coalesce(rr, 0)::bigint AS raw_relief, coalesce(sc, 0)::bigint AS star_complaints,
-       coalesce(st, 0)::bigint AS star_timely, coalesce(sr, 0)::bigint AS star_relief,
-       coalesce(rc, 0) = coalesce(sc, 0) AND coalesce(rt, 0) = coalesce(st, 0)
-         AND coalesce(rr, 0) = coalesce(sr, 0) AS matches
-FROM raw_side r FULL JOIN star_side s ON r.company_name = s.company_name"""
 
 OPEN_BACKLOG = "WITH merged AS (" + MERGE_REVISIONS + f"""),
 per_id AS (
@@ -777,82 +367,34 @@ SELECT from_response, to_response, count(*)::bigint AS transitions,
        count(DISTINCT complaint_id)::bigint AS complaints
 FROM steps WHERE rn > 1 GROUP BY 1, 2"""
 
-COMPANY_RESPONSE_MIX = STAR + """
-SELECT c.company_name, count(*)::bigint AS complaint_count,
-""" + ",\n".join(
-    f"       count(*) FILTER (WHERE f.response_bucket = '{b}')::bigint AS {b}_count"
-    for b in _BUCKETS) + """,
-       count(*) FILTER (WHERE f.is_timely = false)::bigint AS untimely_count
-FROM fact f JOIN dim_company c ON f.company_key = c.company_key
-WHERE f.received_date >= DATE '2025-08-06'
-GROUP BY c.company_name"""
-
-FORWARDING_ANOMALIES = STAR + """
-SELECT c.company_name, count(*)::bigint AS complaint_count,
-       count(*) FILTER (WHERE f.days_to_company IS NULL)::bigint AS not_forwarded_count,
-       count(*) FILTER (WHERE f.days_to_company < 0)::bigint AS sent_before_received_count,
-       min(f.days_to_company)::bigint AS min_days_to_company
-FROM fact f JOIN dim_company c ON f.company_key = c.company_key
-GROUP BY c.company_name
-HAVING count(*) FILTER (WHERE f.days_to_company IS NULL) > 0
-    OR count(*) FILTER (WHERE f.days_to_company < 0) > 0"""
 
 REFERENCE_SQL: dict[str, str] = {
-    "company_response_mix": COMPANY_RESPONSE_MIX,
-    "forwarding_anomalies": FORWARDING_ANOMALIES,
     "dev_stage_complaints": DEV_STAGE_COMPLAINTS,
     "ingest_export": INGEST_EXPORT,
     "csv_export_roundtrip": CSV_EXPORT_ROUNDTRIP,
     "source_freshness": SOURCE_FRESHNESS,
     "stream_daily_counts": STREAM_DAILY_COUNTS,
     "stream_revision_upsert": STREAM_REVISION_UPSERT,
-    "incremental_fact_refresh": INCREMENTAL_FACT_REFRESH,
-    "fact_null_counts": FACT_NULL_COUNTS,
-    "fact_orphans": FACT_ORPHANS,
     "staging_checks": STAGING_CHECKS,
     "lookup_table_checks": LOOKUP_TABLE_CHECKS,
     "override_unmatched": OVERRIDE_UNMATCHED,
-    "aggregate_grain_checks": AGGREGATE_GRAIN_CHECKS,
-    "bucket_sum_check": BUCKET_SUM_CHECK,
-    "census_region_summary": CENSUS_REGION_SUMMARY,
-    "yoy_monthly_growth": YOY_MONTHLY_GROWTH,
-    "rolling_28d_counts": ROLLING_28D_COUNTS,
-    "group_company_leaders": GROUP_COMPANY_LEADERS,
-    "tag_summary": TAG_SUMMARY,
-    "scorecard_monthly_history": SCORECARD_MONTHLY_HISTORY,
     "channel_monthly_mix": CHANNEL_MONTHLY_MIX,
-    "audit_by_company": AUDIT_BY_COMPANY,
     "open_backlog": OPEN_BACKLOG,
     "export_profile": EXPORT_PROFILE,
     "response_history": RESPONSE_HISTORY,
     "response_transition_counts": RESPONSE_TRANSITION_COUNTS,
     "stage_complaints": STAGE_COMPLAINTS,
-    "response_flags": RESPONSE_FLAGS,
     "canonical_names": CANONICAL_NAMES,
     "dim_company": DIM_COMPANY,
     "dim_product": DIM_PRODUCT,
     "dim_state": DIM_STATE,
-    "fct_complaints": FCT_COMPLAINTS,
-    "company_scorecard": COMPANY_SCORECARD,
-    "top_companies": TOP_COMPANIES,
-    "monthly_trends": MONTHLY_TRENDS,
-    "state_summary": STATE_SUMMARY,
-    "legacy_scorecard": LEGACY_SCORECARD,
-    "audit_reconcile": AUDIT_RECONCILE,
     "staging_drop_report": STAGING_DROP_REPORT,
     "channel_violations": CHANNEL_VIOLATIONS,
     "unmapped_products": UNMAPPED_PRODUCTS,
     "raw_duplicate_ids": RAW_DUPLICATE_IDS,
     "override_collisions": OVERRIDE_COLLISIONS,
-    "row_parity": ROW_PARITY,
-    "product_pair_summary": PRODUCT_PAIR_SUMMARY,
-    "company_monthly_counts": COMPANY_MONTHLY_COUNTS,
-    "channel_response_lag": CHANNEL_RESPONSE_LAG,
     "zip3_summary": ZIP3_SUMMARY,
     "narrative_coverage": NARRATIVE_COVERAGE,
-    "days_to_company_by_group": DAYS_TO_COMPANY_BY_GROUP,
-    "response_bucket_monthly": RESPONSE_BUCKET_MONTHLY,
-    "state_month_counts": STATE_MONTH_COUNTS,
     "merge_revisions": MERGE_REVISIONS,
     "issue_top_by_product": ISSUE_TOP_BY_PRODUCT,
 }

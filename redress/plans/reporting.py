@@ -29,13 +29,19 @@ def company_scorecard(fact: DataFrame, companies: DataFrame, as_of: dt.date,
 
     Count, timely and relief shares (NULL flags count as false) and the exact
     median forwarding delay. Companies without complaints in the window are
-    absent.
+    absent. Complaints are counted by company and delay first, so the median
+    is taken over a few hundred counted delays a company, not over its rows.
     """
     since = as_of - dt.timedelta(days=days)
-    scored = (fact.where((F.col("received_date") >= F.lit(since)) & F.col("company_key").isNotNull())
-              .groupBy("company_key")
-              .agg(*_outcome_aggs(),
-                   F.median("days_to_company").alias("median_days_to_company")))
+    by_delay = (fact.where((F.col("received_date") >= F.lit(since)) & F.col("company_key").isNotNull())
+                .groupBy("company_key", "days_to_company")
+                .agg(F.count(F.lit(1)).alias("_n"), F.count_if("is_timely").alias("_timely"),
+                     F.count_if("got_relief").alias("_relief")))
+    scored = by_delay.groupBy("company_key").agg(
+        F.sum("_n").alias("complaint_count"),
+        (F.sum("_timely") / F.sum("_n")).alias("timely_response_rate"),
+        (F.sum("_relief") / F.sum("_n")).alias("relief_rate"),
+        F.percentile("days_to_company", F.lit(0.5), F.col("_n")).alias("median_days_to_company"))
     names = sized_broadcast(companies.select("company_key", "company_name"), max_rows)
     return scored.join(names, "company_key").select(
         "company_key", "company_name", "complaint_count", "timely_response_rate",
@@ -292,7 +298,7 @@ def zip3_summary(staged: DataFrame) -> DataFrame:
     rows = staged.where(zip_code.isNotNull() & prefix.rlike("^[0-9]{3}$"))
     return rows.groupBy("state_code", prefix.alias("zip3")).agg(
         F.count(F.lit(1)).alias("complaint_count"),
-        F.count_if(~zip_code.rlike("^[0-9]{5}$")).alias("truncated_count"))
+        F.count_if(~zip_code.rlike(r"^[0-9]{5}\z")).alias("truncated_count"))
 
 
 def tag_summary(fact_with_tags: DataFrame, products: DataFrame,

@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 
 from redress.config import BuildConfig
 from redress.functions import clean_text, utc_date
-from redress.operators import materialize, sized_broadcast
+from redress.operators import materialize
 from redress.operators.history import changes_only, latest_versions
-from redress.sources.buckets import BucketedTable, missing_path
+from redress.sources.buckets import BucketedTable
 from redress.sources.tables import REVISION_COLUMNS
 
 RECORD_COLUMNS = [f.name for f in REVISION_COLUMNS.fields]
@@ -33,7 +33,8 @@ def merge_revisions(export: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def id_bucket(buckets: int, col: str = "complaint_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    """Bucket of an id, the same whether the id is a number or a text."""
+    return F.pmod(F.xxhash64(F.col(col).cast("string")), F.lit(buckets)).cast("int")
 
 
 class ComplaintStore:
@@ -41,17 +42,15 @@ class ComplaintStore:
 
     Records sit in hash buckets of the id (a ``BucketedTable``): an upsert
     rewrites only the buckets its batch touches, as new committed versions.
-    A log of applied export times lets a re-delivered or resumed export be
-    skipped, and because keeping the latest versions is idempotent,
-    replaying a batch after a stop gives the same table.
+    Keeping the latest versions is idempotent, so an export may arrive in any
+    number of deliveries, and a delivery or the whole load may be repeated
+    after a stop. The times of the exports met are logged as a record.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64,
-                 max_rows: int = 2_000_000):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.max_rows = max_rows
         schema = T.StructType(REVISION_COLUMNS.fields + [T.StructField("id_bucket", T.IntegerType())])
         self.table = BucketedTable(spark, f"{self.root}/records", schema)
 
@@ -60,32 +59,22 @@ class ComplaintStore:
         return f"{self.root}/_applied"
 
     def initialize(self, export: DataFrame) -> None:
-        """Load the base export (latest version per id) as the stored records."""
-        base = latest_versions(export_as_versions(export), "complaint_id", "exported_at")
-        rows = materialize(base.withColumn("id_bucket", id_bucket(self.buckets)))
-        self.table.write(rows, list(range(self.buckets)))
+        """Load the base export, keeping what is stored already where it is newer."""
+        rows = export_as_versions(export).withColumn("id_bucket", id_bucket(self.buckets))
+        merged = latest_versions(self.table.read().unionByName(rows), "complaint_id", "exported_at")
+        self.table.write(materialize(merged), list(range(self.buckets)))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*RECORD_COLUMNS)
 
-    def applied(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.applied_path)
-        except Exception as exc:
-            if missing_path(exc):
-                return self.spark.createDataFrame([], "exported_at timestamp")
-            raise
-
     def apply(self, batch: DataFrame) -> DataFrame:
         """Upsert a batch of revision rows; returns the ids it touched.
 
-        Exports already in the applied log are skipped. Rows older than the
-        stored version of their id do not replace it.
+        Rows older than the stored version of their id do not replace it, and
+        rows that were applied before change nothing.
         """
-        applied = sized_broadcast(self.applied(), self.max_rows)
         fresh = materialize(
             batch.select(*RECORD_COLUMNS).where(F.col("complaint_id").isNotNull())
-            .join(applied, "exported_at", "left_anti")
             .withColumn("id_bucket", id_bucket(self.buckets)))
         touched = touched_buckets(fresh, "id_bucket")
         if touched:
@@ -207,23 +196,10 @@ class FactRefresher:
         self.lookups = lookups
         self.cfg = cfg
         self.buckets = buckets
-        self.store = ComplaintStore(spark, f"{self.root}/complaints", buckets,
-                                    cfg.max_broadcast_rows)
+        self.store = ComplaintStore(spark, f"{self.root}/complaints", buckets)
         schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("id_bucket", T.IntegerType())])
         self.table = BucketedTable(spark, f"{self.root}/fct_complaints", schema)
 
-    @property
-    def refreshed_path(self) -> str:
-        return f"{self.root}/_refreshed"
-
-    def _refreshed(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.refreshed_path)
-        except Exception as exc:
-            if missing_path(exc):
-                return self.spark.createDataFrame([], "exported_at timestamp")
-            raise
-
     @property
     def keys_path(self) -> str:
         return f"{self.root}/_observed_keys"
@@ -264,29 +240,26 @@ class FactRefresher:
                          list(range(self.buckets)))
 
     def refresh(self, revisions: DataFrame) -> None:
-        """Apply one or more revision exports and rebuild the touched fact rows.
+        """Apply revision rows and rebuild the fact rows of the ids they name.
 
-        The fact keeps its own log of refreshed exports, so a stop between the
-        record upsert and the fact commit is finished by the next run.
+        Records and fact share their buckets, so only the touched ones are
+        read. A refresh that stopped half way is finished by running it again.
         """
-        done = sized_broadcast(self._refreshed(), self.cfg.max_broadcast_rows)
-        pending = materialize(revisions.where(F.col("complaint_id").isNotNull())
-                              .join(done, "exported_at", "left_anti"))
-        changed = materialize(pending.select("complaint_id").distinct())
+        pending = materialize(revisions.where(F.col("complaint_id").isNotNull()))
         self.store.apply(pending)
-        changed_text = materialize(
-            changed.select(F.col("complaint_id").cast("string").alias("complaint_id"))
-            .withColumn("id_bucket", id_bucket(self.buckets)))
-        touched = touched_buckets(changed_text, "id_bucket")
-        if touched:
-            records = self.store.read().join(changed, "complaint_id", "left_semi")
-            new_rows = self._fact_of(records)
-            kept = self.table.read(touched).join(changed_text.select("complaint_id"),
-                                                 "complaint_id", "left_anti")
-            merged = kept.select(*new_rows.columns).unionByName(new_rows)
-            self.table.write(materialize(merged), touched)
-        (pending.select("exported_at").where(F.col("exported_at").isNotNull()).distinct()
-         .write.mode("append").parquet(self.refreshed_path))
+        changed = materialize(pending.select("complaint_id").distinct()
+                              .withColumn("id_bucket", id_bucket(self.buckets)))
+        touched = touched_buckets(changed, "id_bucket")
+        if not touched:
+            return
+        records = (self.store.table.read(touched).select(*RECORD_COLUMNS)
+                   .join(changed.select("complaint_id"), "complaint_id", "left_semi"))
+        new_rows = self._fact_of(records)
+        kept = self.table.read(touched).join(
+            changed.select(F.col("complaint_id").cast("string").alias("complaint_id")),
+            "complaint_id", "left_anti")
+        merged = kept.select(*new_rows.columns).unionByName(new_rows)
+        self.table.write(materialize(merged), touched)
 
     def read(self) -> DataFrame:
         from redress.plans.fact import FACT_COLUMNS
@@ -341,8 +314,8 @@ class HistoryStore:
                            touched)
 
     def initialize(self, export: DataFrame) -> None:
-        cands = materialize(export_candidates(export)
-                            .withColumn("id_bucket", id_bucket(self.buckets)))
+        new = export_candidates(export).withColumn("id_bucket", id_bucket(self.buckets))
+        cands = materialize(self.candidates.read().unionByName(new).distinct())
         everything = list(range(self.buckets))
         self.candidates.write(cands, everything)
         self._rebuild(cands, everything)

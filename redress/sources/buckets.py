@@ -9,12 +9,12 @@ nothing already written is ever deleted or overwritten.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from redress.sources.publish import _new_build_id
-
 _MANIFEST = T.StructType([
     T.StructField("bucket", T.StringType()),
     T.StructField("version", T.StringType()),
@@ -29,8 +29,8 @@ def missing_path(exc: Exception) -> bool:
 class BucketedTable:
     """A table split by the values of ``bucket_col`` with versioned, committed buckets.
 
-    Versions are named by a time-ordered id, so the newest committed version
-    of a bucket is the greatest one in the manifest.
+    Versions are numbered on from the manifest, whatever the clock says, so the
+    newest committed version of a bucket is the greatest one there.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
@@ -79,7 +79,8 @@ class BucketedTable:
 
         Pass materialized rows: they are counted per bucket, then written.
         """
-        version = _new_build_id()
+        last = max((v for v, _ in self._current().values()), default="0")
+        version = f"{int(last.split('-')[0]) + 1:012d}-{uuid.uuid4().hex[:8]}"
         counts = {str(r[self.bucket_col]): r["count"]
                   for r in rows.groupBy(self.bucket_col).count().collect()}
         # each bucket is spread over enough files (by a deterministic row hash)

@@ -18,10 +18,11 @@ from redress.sources.tables import EXPORT_COLUMNS, REVISION_COLUMNS
 
 def _landed(spark: SparkSession, landing: str, schema: T.StructType, pattern: str,
             files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Exports under ``landing`` named like ``pattern``: single files or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+    return reader.parquet(f"{landing.rstrip('/')}/{pattern}")
 
 
 def _start(df: DataFrame, handler, checkpoint: str, output_mode: str = "append",

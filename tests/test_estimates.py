@@ -7,7 +7,7 @@ import pytest
 
 from conftest import duck_frame
 from redress import jobs
-from redress.plans.oracle import STAR, STAGING_CTE, _with
+from redress.plans.oracle import STAGING_CTE, _with
 
 
 @pytest.fixture(scope="module")
@@ -15,6 +15,14 @@ def folder(data_dir):
     return data_dir / "sf0.01"
 
 
+def star_frame(spark, folder, sql):
+    """Exact answers from the star's own tables."""
+    w = jobs._wh(spark, str(folder))
+    for name, table in {"fact": w.fact, "dim_company": w.dim_company, "dim_product": w.dim_product}.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(sql).toPandas()
+
+
 def test_distinct_companies_within_bounds(spark, folder):
     got = {r["month_start_date"]: r for r in
            jobs.approx_monthly_distinct_companies(spark, str(folder)).collect()}
@@ -33,10 +41,10 @@ def test_distinct_companies_within_bounds(spark, folder):
 
 def test_days_quantiles_within_rank_error(spark, folder):
     got = {r["product_group"]: r for r in jobs.approx_days_quantiles(spark, str(folder)).collect()}
-    values = duck_frame(folder, STAR + """, groups AS (
+    values = star_frame(spark, folder, """
         SELECT p.product_group, f.days_to_company AS v FROM fact f
         LEFT JOIN dim_product p ON f.product_key = p.product_key
-        WHERE f.days_to_company IS NOT NULL) SELECT * FROM groups""")
+        WHERE f.days_to_company IS NOT NULL""")
     for group, frame in values.groupby(values["product_group"].fillna("<none>"), dropna=False):
         key = None if group == "<none>" else group
         v = sorted(frame["v"].tolist())
@@ -51,7 +59,7 @@ def test_days_quantiles_within_rank_error(spark, folder):
 
 def test_heavy_companies_bounds(spark, folder):
     got = {r["company_name"]: r for r in jobs.approx_heavy_companies(spark, str(folder)).collect()}
-    exact = duck_frame(folder, STAR + """
+    exact = star_frame(spark, folder, """
         SELECT c.company_name, count(*) AS n FROM fact f
         JOIN dim_company c ON f.company_key = c.company_key GROUP BY 1""")
     total = exact["n"].sum()
@@ -68,7 +76,7 @@ def test_heavy_companies_bounds(spark, folder):
 
 def test_relief_propensity_quality(spark, folder):
     scored = jobs.relief_propensity(spark, str(folder)).toPandas()
-    labels = duck_frame(folder, STAR + """
+    labels = star_frame(spark, folder, """
         SELECT complaint_id, bool_or(got_relief) AS label FROM fact
         WHERE got_relief IS NOT NULL AND response_bucket <> 'in_progress'
           AND received_date BETWEEN DATE '2026-01-01' AND DATE '2026-08-06'

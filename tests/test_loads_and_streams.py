@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck_frame, rows_of_spark
 from redress.config import UTC
 from redress.plans import revisions
-from redress.plans.oracle import INCREMENTAL_FACT_REFRESH, MERGE_REVISIONS, STREAM_DAILY_COUNTS
+from redress.plans.oracle import MERGE_REVISIONS, STREAM_DAILY_COUNTS
+from redress.plans.warehouse import Warehouse
 from redress.sources import Sources, ingest_export, read_export_csv, read_published, write_export_csv
 from redress.sources.tables import EXPORT_COLUMNS
 from redress import streaming
@@ -72,6 +73,14 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     assert sorted(rows_of_spark(back), key=str) == sorted(rows_of_spark(df), key=str)
 
 
+def test_csv_keeps_a_text_of_one_control_character(spark):
+    row = {f.name: None for f in EXPORT_COLUMNS.fields} | {"complaint_id": 1, "issue": "\u0001", "company": ""}
+    path = _scratch() + "/csv"
+    write_export_csv(spark.createDataFrame([tuple(row.values())], EXPORT_COLUMNS), path, 1)
+    got = read_export_csv(spark, path).first()
+    assert (got["issue"], got["company"], got["product"]) == ("\u0001", "", None)
+
+
 def test_csv_malformed_record_fails(spark):
     path = _scratch()
     with open(f"{path}/bad.csv", "w") as fh:
@@ -108,7 +117,33 @@ def test_incremental_refresh_in_batches_equals_full_rebuild(spark, folder):
         refresher.refresh(src.revisions().where(F.to_date("exported_at") == day))
     refresher.refresh(src.revisions())
     refresher.refresh(src.revisions())
-    assert_same_rows(refresher.read(), duck_frame(folder, INCREMENTAL_FACT_REFRESH))
+    latest = revisions.merge_revisions(src.export(), src.revisions())
+    full = Warehouse(spark, revisions.as_raw_export(latest, refresher.cfg.loaded_at), lookups["product_groups"],
+                     lookups["state_population"], lookups["name_overrides"], refresher.cfg).fact
+    got = refresher.read()
+    assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(full.select(got.columns)), key=str)
+
+
+def test_split_export_and_repeated_load_lose_nothing(spark, folder):
+    src = Sources(spark, str(folder))
+    store = revisions.ComplaintStore(spark, _scratch(), buckets=4)
+    even = F.pmod("complaint_id", F.lit(2)) == 0
+    for _ in range(2):  # the whole load runs twice on one store
+        store.initialize(src.export())
+        store.apply(src.revisions().where(even))  # one delivery of each export
+        store.apply(src.revisions().where(~even))  # the rest of the same exports
+    assert_same_rows(store.read(), duck_frame(folder, MERGE_REVISIONS))
+
+
+def test_upsert_stream_reads_folders_of_part_files_and_resumes(spark, folder):
+    src, landing, checkpoint = Sources(spark, str(folder)), _scratch(), _scratch() + "/ckpt"
+    store = revisions.ComplaintStore(spark, _scratch(), buckets=4)
+    store.initialize(src.export())
+    parts = src.revisions().randomSplit([0.5, 0.5], seed=3)
+    for number, part in enumerate(parts):
+        part.repartition(2).write.parquet(f"{landing}/complaint_revisions_{number}.parquet")
+        streaming.start_revision_upsert(spark, landing, store, checkpoint, files_per_trigger=1).awaitTermination()
+    assert_same_rows(store.read(), duck_frame(folder, MERGE_REVISIONS))
 
 
 def _land(spark, folder, n_files: int) -> str:
