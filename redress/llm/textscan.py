@@ -58,7 +58,9 @@ class Words(NamedTuple):
 
 def runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[Run]:
     """Split a text column into runs of whole texts; a null counts as an empty text."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = texts.cast(pa.large_string())
+    if texts.null_count:  # filling copies the whole column
+        texts = pc.fill_null(texts, "")
     if not len(texts):
         return
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]

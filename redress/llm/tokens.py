@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from redress.llm import textscan as ts
 
 VOCABULARY = "byte_bpe_50k.json"
+BLOCK_BYTES = 4 << 20  # of texts whose distinct words are encoded together
 #: How the vocabulary splits texts: contractions, letters, digits, other characters, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -107,9 +108,13 @@ def _encode_words(data: np.ndarray, lengths: np.ndarray, path: str, plain: bool)
 
 def encode(texts: pa.Array, path: str, plain: bool = False):
     """For each run of texts: number of the first text, their ids in a row, and each text's offset in them."""
+    for block in ts.runs(texts, BLOCK_BYTES):
+        for first, ids, offsets in _encode_block(texts.slice(block.first, block.size), path, plain):
+            yield block.first + first, ids, offsets
+
+
+def _encode_block(texts: pa.Array, path: str, plain: bool):
     parts = [(run, *_units(run)) for run in ts.runs(texts)]
-    if not parts:
-        return
     codes, distinct = pd.factorize(np.concatenate([ts.range_hashes(r.data, s, e) for r, s, e in parts]))
     places = np.zeros(len(distinct), np.int64)
     places[codes[::-1]] = np.arange(len(codes))[::-1]  # first place of each word; they ascend

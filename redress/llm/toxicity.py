@@ -53,12 +53,12 @@ def train(examples: list[tuple[np.ndarray, int]], settings: Settings = Settings(
     def weights(at):
         own = z[at]
         rate = (settings.beta + np.sqrt(n[at])) / settings.alpha + settings.l2
-        penalty = np.where(at == 2 ** BITS, 0.0, settings.l1) if isinstance(at, np.ndarray) else settings.l1
+        penalty = np.where(at == 2 ** BITS, 0.0, settings.l1)
         return np.where(np.abs(own) > penalty, (np.sign(own) * penalty - own) / rate, 0.0)
 
-    examples = [(np.append(slots, 2 ** BITS).astype(np.int64), label) for slots, label in examples]
     for _ in range(settings.passes):
-        for at, label in examples:
+        for slots, label in examples:
+            at = np.append(slots, np.uint32(2 ** BITS))
             w = weights(at)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             squares = n[at] + error * error
@@ -85,9 +85,11 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label",
                                              names=["slots", "label"])
 
     def learn(batches):
-        rows = [r for b in batches for r in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+        # Views of the batches, so that the sample is held once.
+        rows = [(np.frombuffer(slots.as_buffer() or b"", np.uint32), label.as_py())
+                for b in batches for slots, label in zip(b.column(0), b.column(1))]
         rows.sort(key=lambda r: (hash_order(r[0]), r[1]))
-        found = train([(np.frombuffer(s, np.uint32), y) for s, y in rows], settings)
+        found = train(rows, settings)
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(found[used])], names=["slot", "weight"])
 
@@ -101,10 +103,9 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label",
     return out
 
 
-def hash_order(slots: bytes) -> int:
+def hash_order(slots: np.ndarray) -> int:
     """A fixed but arbitrary order of examples, so that labels don't come in blocks."""
-    values = np.frombuffer(slots, np.uint32)
-    return int(ts.mix(np.array([values.astype(np.uint64).sum() + np.uint64(len(values))]))[0])
+    return int(ts.mix(np.array([slots.sum(dtype=np.uint64) + np.uint64(len(slots))]))[0])
 
 
 def score_run(run: ts.Run, weights: np.ndarray, used: np.ndarray) -> np.ndarray:
