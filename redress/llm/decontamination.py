@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from redress.llm import textscan as ts
 
-REPEATS = 1  # walks; more find passages with more edits and take longer
+REPEATS = 2  # walks; more find passages with more edits and take longer
 STEPS = 48
 SAMPLED = 20
 FIRST = 6  # sampled places, within the first ``TURN`` read, that decide whether a walk goes on
