@@ -8,11 +8,12 @@ are equally likely. A context is kept if it makes up at least
 ``1 / RESOLUTION`` of the corpus, which bounds the trie at ``RESOLUTION``
 nodes a level however large the corpus is; what is left out counts as escapes.
 
-Contexts don't reach beyond the start of a word, so a word costs the same
-wherever it stands. The corpus is therefore scored word by word: texts are
-packed into blocks, each block names its distinct words once, and a distinct
-word is counted, looked up and priced once for the whole corpus. Only then do
-the prices go back to the blocks and add up to scores of texts.
+Contexts reach across words and begin with the text. What a byte costs depends
+on it and the ``ORDER`` bytes before it alone, so a task names each distinct
+string of that length once and looks it up once. Counts of words, which the
+base score needs, are kept apart: texts are packed into blocks, each block
+names its distinct words once, and the words' counts in the whole corpus go
+back to the blocks.
 """
 
 from __future__ import annotations
@@ -33,15 +34,18 @@ from redress.operators.joins import materialize
 ORDER = 5
 RESOLUTION = 1 << 20
 BLOCK_BYTES = 8 << 20
-BOUNDARY = 0x20  # stands before and after each word
-SYMBOLS = 256 - 5  # bytes that can follow: no white space but the boundary
+PART_BYTES = 2 << 20  # of texts whose contexts are looked up together
+SHORT = 5  # strings up to this length are counted in one pass
+START, BOUNDARY, END = 0x0D, 0x20, 0x0A  # before a text, between its words, after it
+SYMBOLS = 256 - 6 + 2  # bytes that can follow: no white space but the boundary and the end
+_FOLD = np.where(ts.WHITE_SPACE, BOUNDARY, ts.LOWER).astype(np.uint8)
 
 
-def _parts(run: ts.Run):
-    """A large run in runs of usual size, each with its place in the large one."""
+def _parts(run: ts.Run, limit: int = ts.RUN_BYTES):
+    """A large run in smaller ones, each with its place in the large one."""
     first = 0
     while first < run.size:
-        last = max(first + 1, int(np.searchsorted(run.offsets, run.offsets[first] + ts.RUN_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(run.offsets, run.offsets[first] + limit, "right")) - 1)
         at = run.offsets[first]
         yield int(at), ts.Run(first, run.data[at:run.offsets[last]], run.offsets[first:last + 1] - at)
         first = last
@@ -69,8 +73,8 @@ def _block(run: ts.Run, learn: np.ndarray):
     return text, offsets, counts.astype(np.int64), codes.astype(np.int32), number
 
 
-def _blocks(docs: DataFrame, text: str, learn: Column, keep: list[str]) -> DataFrame:
-    """Rows of two kinds: (block, place, word, seen) for words and (block, texts) for packed texts."""
+def _blocks(docs: DataFrame, text: str, learn: Column, keep: list[str], trie) -> DataFrame:
+    """Rows of two kinds: (block, place, word, seen) for words and (block, texts) for packed texts with their scores."""
     def pack(batches):
         made = 0
         for batch in batches:
@@ -84,7 +88,8 @@ def _blocks(docs: DataFrame, text: str, learn: Column, keep: list[str]) -> DataF
                     None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
                 texts = pa.RecordBatch.from_arrays(
                     [*(c.slice(run.first, run.size) for c in batch.columns[:len(keep)]),
-                     pa.LargeListArray.from_arrays(pa.array(number), pa.array(codes))], names=[*keep, "_codes"])
+                     pa.array(np.concatenate([trie.value.score(part) for _, part in _parts(run, PART_BYTES)])),
+                     pa.LargeListArray.from_arrays(pa.array(number), pa.array(codes))], names=[*keep, "_score", "_codes"])
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write_batch(texts)
@@ -101,34 +106,26 @@ def _blocks(docs: DataFrame, text: str, learn: Column, keep: list[str]) -> DataF
     return chosen.mapInArrow(pack, "block long, place int, word binary, seen long, texts binary")
 
 
-class Spelling(NamedTuple):
-    """Bytes of many words, each between two boundaries; ``symbols`` are the places to predict."""
+def strings(run: ts.Run, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol of each text behind the ``size - 1`` bytes before it, as a number, and the symbol's text."""
+    found = ts.words(run)
+    kept = ~ts.WHITE_SPACE[run.data]
+    kept[found.ends[:-1][found.rows[1:] == found.rows[:-1]]] = True  # one boundary between two words
+    number = np.diff(np.concatenate([[0], np.cumsum(kept)])[run.offsets]) + 1
+    rows = np.repeat(np.arange(run.size), number)
+    places = np.arange(len(rows)) + 7 * (rows + 1)
+    inner = np.ones(len(rows), bool)
+    inner[np.cumsum(number) - 1] = False
+    data = np.full(len(rows) + 7 * run.size, START, np.uint8)
+    data[places] = END
+    data[places[inner]] = _FOLD[run.data[kept]]
+    numbers = np.ndarray((len(data) - 7,), ">u8", data, strides=(1,))  # eight bytes from every place
+    return numbers[places - 7].astype(np.uint64) & _last(size), rows
 
-    data: np.ndarray
-    symbols: np.ndarray
-    reach: np.ndarray  # bytes before each symbol within its word, the boundary included
-    rows: np.ndarray
 
-
-def spell(words: pa.Array) -> Spelling:
-    words = words.cast(pa.large_binary())
-    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
-    source = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    lengths = np.diff(offsets)
-    first = (offsets[:-1] - offsets[0]) + 2 * np.arange(len(words))  # of each word's leading boundary
-    data = np.full(len(source) + 2 * len(words), BOUNDARY, np.uint8)
-    data[ts.ranges(first + 1, lengths)] = source
-    symbols = ts.ranges(first + 1, lengths + 1)
-    rows = np.repeat(np.arange(len(words)), lengths + 1)
-    return Spelling(data, symbols, symbols - first[rows], rows)
-
-
-def _keys(s: Spelling, at: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` bytes that end at each place, the last one lowest."""
-    key = np.zeros(len(at), np.uint64)
-    for back in range(size - 1, -1, -1):
-        key = key << np.uint64(8) | s.data[at - back]
-    return key
+def _last(size: int) -> np.uint64:
+    """Mask of the last ``size`` bytes of a number."""
+    return np.uint64(2 ** (8 * size) - 1)
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +147,7 @@ class Level(NamedTuple):
 
 
 class Trie:
-    """Counts of byte strings by length, as probabilities of words."""
+    """Counts of byte strings by length, as probabilities of what follows a context."""
 
     def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
         self.levels: list[Level] = []
@@ -159,7 +156,10 @@ class Trie:
             contexts, first, kinds = np.unique(nodes >> np.uint64(8), return_index=True, return_counts=True)
             known = np.add.reduceat(seen, first)
             # Symbols too rare for a node of their own count as escapes.
-            rare = counts[size - 1][1][_find(counts[size - 1][0], contexts)[0]] - known if size else 0
+            rare = np.zeros(len(contexts), np.int64)
+            if size:
+                at, counted = _find(counts[size - 1][0], contexts)  # all but the start of a text
+                rare = np.where(counted, counts[size - 1][1][at] - known, 0)
             shorter = np.zeros((2, len(contexts)))
             if size:
                 below = self.levels[-1]
@@ -169,19 +169,18 @@ class Trie:
                 shorter = np.stack([below.escape[at] - kinds / 2, below.total[at] - covered - kinds / 2])
             self.levels.append(Level(nodes, seen - 0.5, contexts, kinds / 2 + rare, known + rare, *shorter))
 
-    def log10(self, words: pa.Array) -> np.ndarray:
-        """Log-probability of each word followed by a boundary."""
-        s = spell(words)
-        cost = np.zeros(len(s.symbols))
-        left = np.arange(len(s.symbols))
+    def log10(self, strings: np.ndarray) -> np.ndarray:
+        """Log-probability of the last byte of each string after the bytes before it."""
+        cost = np.zeros(len(strings))
+        left = np.arange(len(strings))
         longer = np.full(len(left), -1)  # the context that was escaped from
         for size in range(len(self.levels) - 1, -1, -1):
             level = self.levels[size]
-            here = np.flatnonzero(s.reach[left] >= size)
-            own = left[here]
-            context, known = _find(level.contexts, _keys(s, s.symbols[own] - 1, size))
-            here, own, context = here[known], own[known], context[known]
-            node, hit = _find(level.nodes, _keys(s, s.symbols[own], size + 1))
+            own = strings[left] & _last(size + 1)
+            context, known = _find(level.contexts, own >> np.uint64(8))
+            here = np.flatnonzero(known)
+            context = context[here]
+            node, hit = _find(level.nodes, own[here])
             before = longer[here]
             total, escape = level.total[context], level.escape[context]
             if size + 1 < len(self.levels):
@@ -190,50 +189,55 @@ class Trie:
                 escape = np.where(before >= 0, above.next_escape[before], escape)
             share = np.where(hit, level.shares[node], escape)
             sure = total < 0.25  # the longer context offered all there is
-            cost[own] += np.log10(np.where(sure, 1.0, share) / np.where(sure, 1.0, total))
+            cost[left[here]] += np.log10(np.where(sure, 1.0, share) / np.where(sure, 1.0, total))
             longer[here] = context
             done = np.zeros(len(left), bool)
             done[here[hit]] = True
             left, longer = left[~done], longer[~done]
         rest = SYMBOLS - (len(self.levels[0].nodes) if self.levels else 0)
         cost[left] -= np.log10(max(rest, 1))
-        return np.bincount(s.rows, cost, minlength=len(words))
+        return cost
+
+    def score(self, run: ts.Run) -> np.ndarray:
+        """Log-probability of each text of a run."""
+        found, rows = strings(run, max(1, len(self.levels)))
+        codes, distinct = pd.factorize(found)
+        return np.bincount(rows, self.log10(distinct)[codes], minlength=run.size)
 
 
-def fit(counted: DataFrame, order: int = ORDER, resolution: int = RESOLUTION) -> Trie:
-    """The trie of ``counted(word, seen)``, built level by level from strings frequent enough."""
-    def count(sizes: range, known: np.ndarray | None):
+def fit(texts: DataFrame, order: int = ORDER, resolution: int = RESOLUTION) -> Trie:
+    """The trie of all ``texts``, a table of one column, for contexts of up to ``order`` (at most 6) bytes.
+
+    A string longer than ``SHORT`` is counted only where both strings one byte shorter are frequent enough.
+    """
+    def count(size: int, known: np.ndarray | None = None) -> DataFrame:
         def task(batches):
             for batch in batches:
-                s, seen = spell(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False)
-                for size in sizes:
-                    fits = np.flatnonzero(s.reach >= size - 1)
+                for run in ts.runs(batch.column(0), PART_BYTES):
+                    codes, keys = pd.factorize(strings(run, size)[0])
+                    seen = np.bincount(codes, minlength=len(keys))
                     if known is not None:
-                        fits = fits[_find(known, _keys(s, s.symbols[fits], size - 1))[1]]
-                    codes, keys = pd.factorize(_keys(s, s.symbols[fits], size))
-                    sums = np.bincount(codes, seen[s.rows[fits]], minlength=len(keys)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(keys), size, np.int32)), pa.array(keys.view(np.int64)), pa.array(sums)],
-                        names=["size", "key", "seen"])
-        return task
-
-    levels, least = [], 1
-    for sizes in (range(1, min(order + 1, 3) + 1), *(range(k, k + 1) for k in range(4, order + 2))):
-        known = levels[-1][0] if sizes.start > 1 else None
-        if known is not None and not len(known):
-            break
-        sums = (counted.select("word", "seen").mapInArrow(count(sizes, known), "size int, key long, seen long")
-                .groupBy("size", "key").agg(F.sum("seen").alias("seen")))
-        if sizes.start == 1:
-            sums = materialize(sums)
-            total = sums.where("size = 1").agg(F.sum("seen")).first()[0] or 0
-            least = max(1, -(-total // resolution))
-        found = sums.where(F.col("seen") >= least).toArrow()  # at most ``resolution`` rows a size
-        of, keys, seen = (found[c].to_numpy() for c in ("size", "key", "seen"))
-        for size in sizes:
-            own = np.flatnonzero(of == size)
-            own = own[np.argsort(keys[own].view(np.uint64))]
-            levels.append((keys[own].view(np.uint64), seen[own]))
+                        fits = _find(known, keys >> np.uint64(8))[1] & _find(known, keys & _last(size - 1))[1]
+                        keys, seen = keys[fits], seen[fits]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen)], names=["key", "seen"])
+
+        return texts.mapInArrow(task, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen"))
+
+    def frequent(sums: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = sums.where(F.col("seen") >= least).toArrow()  # at most ``resolution`` rows
+        keys, seen = found["key"].to_numpy().view(np.uint64), found["seen"].to_numpy()
+        by_key = np.argsort(keys)
+        return keys[by_key], seen[by_key]
+
+    short = min(order + 1, SHORT)
+    sums = materialize(count(short))
+    total = sums.agg(F.sum("seen")).first()[0] or 0
+    least = max(1, -(-total // resolution))
+    levels = [frequent(sums.groupBy(F.col("key").bitwiseAND(F.lit(int(_last(size)))).alias("key"))
+                       .agg(F.sum("seen").alias("seen"))) for size in range(1, short + 1)]
+    for size in range(short + 1, order + 2):
+        if len(levels[-1][0]):
+            levels.append(frequent(count(size, levels[-1][0])))
     return Trie(levels)
 
 
@@ -254,36 +258,29 @@ def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, .
     likely.
     """
     keep = list(keep)
-    packed = materialize(_blocks(docs, text, learn, keep))
+    learning = docs.where(F.coalesce(learn, F.lit(True))).select(text)
+    trie = docs.sparkSession.sparkContext.broadcast(fit(learning, order))
+    packed = materialize(_blocks(docs, text, learn, keep, trie))
     words = packed.where(F.col("texts").isNull()).select("block", "place", "word", "seen")
-    counted = materialize(words.groupBy("word").agg(F.sum("seen").alias("seen")))
-    known = counted.where("seen > 0")
+    known = materialize(words.groupBy("word").agg(F.sum("seen").alias("seen")).where("seen > 0"))
     tokens, kinds = known.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    trie = docs.sparkSession.sparkContext.broadcast(fit(known, order))
-
-    def price(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(trie.value.log10(batch.column(0)))], names=["word", "seen", "price"])
-
-    priced = counted.mapInArrow(price, "word binary, seen long, price double")
-    values = words.drop("seen").join(priced, "word").select(F.col("block").alias("of"), "place", "seen", "price")
+    values = words.drop("seen").join(known, "word").select(F.col("block").alias("of"), "place", "seen")
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
-        place = values["place"].to_numpy()
-        seen, price = np.zeros(len(place), np.int64), np.zeros(len(place))
-        seen[place], price[place] = values["seen"].to_numpy(), values["price"].to_numpy()
-        base = np.log10((seen + 1) / (tokens + kinds + 1))
-        out = []
+        place, out = values["place"].to_numpy(), []
         for payload in texts["texts"].to_pylist():
             batch = pa.ipc.open_stream(payload).read_next_batch()
             codes, number = batch["_codes"].values.to_numpy(), np.diff(batch["_codes"].offsets.to_numpy())
+            # The last place is the end token's. Words that no learning text has bring no value.
+            seen = np.zeros(codes.max(initial=-1) + 2, np.int64)
+            seen[place] = values["seen"].to_numpy()
+            base = np.log10((seen + 1) / (tokens + kinds + 1))
             rows = np.repeat(np.arange(len(number)), number)
             total = lambda v: np.bincount(rows, v[codes], minlength=len(number)) + v[-1]
             out.append(pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(number + 1), pa.array(total(seen > 0).astype(np.int64)),
+                [*batch.columns[:-2], pa.array(number + 1), pa.array(total(seen > 0).astype(np.int64)),
                  pa.array(np.full(len(number), tokens)), pa.array(np.full(len(number), kinds)),
-                 pa.array(total(base)), pa.array(total(price))], names=names))
+                 pa.array(total(base)), batch["_score"]], names=names))
         return pa.Table.from_batches(out, to_arrow_schema(schema) if not out else None)
 
     names = [*keep, "n_tokens", "n_known", "train_tokens", "train_kinds", "base_score", "score"]

@@ -92,26 +92,23 @@ def test_best_fit_fills_sequences_without_gaps_or_overlap():
 
 
 def test_next_bytes_have_probabilities_that_sum_to_one():
-    words = {b"the": 50, b"then": 10, b"these": 7, b"ab": 3, b"a": 9, b"": 5}
-    levels = []
-    for size in range(1, 5):
-        seen = Counter()
-        for word, n in words.items():
-            text = b" " + word + b" "
-            for end in range(max(2, size), len(text) + 1):
-                seen[int.from_bytes(text[end - size:end], "big")] += n
-        keys = np.array(sorted(seen), np.uint64)
-        levels.append((keys, np.array([seen[int(k)] for k in keys])))
-    trie = language_model.Trie(levels)
-    symbols = [b for b in range(256) if b not in range(9, 14) and b != 32]
-    for start in (b"", b"th", b"q"):
-        # A word's cost is its prefix's cost and that of what follows, so extending by every byte must conserve it.
-        ends = 10 ** trie.log10(pa.array([start], pa.binary()))[0]
-        longer = [start + bytes([b]) for b in symbols]
-        spelled = language_model.spell(pa.array(longer, pa.binary()))
-        assert len(spelled.symbols) == sum(len(w) + 1 for w in longer)
-        assert 0 < ends < 1 and (10 ** trie.log10(pa.array(longer, pa.binary()))).sum() < 1 - ends + 1e-9
-    assert np.allclose(language_model.Trie([]).log10(pa.array([b"ab"])), -3 * np.log10(251))
+    texts = ["the then these", "Ab\n\n a  ", "", None, "then  the", "abab the"] * 3
+    for limit in (1, 1 << 20):
+        levels = []
+        for size in range(1, 5):
+            seen = Counter(int(k) for run in ts.runs(pa.array(texts), limit) for k in language_model.strings(run, size)[0])
+            keys = np.array(sorted(seen), np.uint64)
+            levels.append((keys, np.array([seen[int(k)] for k in keys])))
+        assert {int(k).to_bytes(4, "big") for k in levels[3][0]} >= {b"\r\r\ra", b"ab a", b"b a\n", b"\r\r\r\n"}
+        # The second trie lacks rare strings, whose counts go to escapes.
+        for least in (1, 7):
+            trie = language_model.Trie([(k[n >= least], n[n >= least]) for k, n in levels])
+            symbols = np.array([b for b in range(256) if b not in (9, 11, 12, 13)], np.uint64)
+            for context in (b"\r\r\r", b"the", b"e t", b"xab", b"qqq", b"hen", b" th"):
+                following = np.uint64(int.from_bytes(context, "big") << 8) | symbols
+                assert np.isclose((10 ** trie.log10(following)).sum(), 1)
+    run = next(ts.runs(pa.array(["ab"])))
+    assert np.allclose(language_model.Trie([]).score(run), -3 * np.log10(252))
 
 
 def test_pairs_are_dropped_only_when_unlikely():
