@@ -4,16 +4,17 @@ The model is a trie of byte contexts, up to ``ORDER`` bytes long, with counts
 from all training texts. A byte that was never seen in the longest known
 context costs an escape to the next shorter one, where the bytes that the
 longer context offered are excluded; below the empty context all bytes left
-are equally likely. A context is kept if it makes up at least
-``1 / RESOLUTION`` of the corpus, which bounds the trie at ``RESOLUTION``
-nodes a level however large the corpus is; what is left out counts as escapes.
+are equally likely. Every context that occurs is kept, so the trie grows with
+the corpus.
 
 Contexts reach across words and begin with the text. What a byte costs depends
-on it and the ``ORDER`` bytes before it alone, so a task names each distinct
-string of that length once and looks it up once. Counts of words, which the
-base score needs, are kept apart: texts are packed into blocks, each block
-names its distinct words once, and the words' counts in the whole corpus go
-back to the blocks.
+on it and the ``ORDER`` bytes before it alone. Texts are packed into blocks,
+and each block names its distinct strings of that length once. The trie is a
+table in ``BUCKETS`` parts by the last ``SHARED`` bytes of the context: a part
+has all longer contexts that its strings need, and only the shorter ones,
+whose number the alphabet bounds, are given to every task. Blocks send their
+strings to the parts and get back what they cost. Counts of words, which the
+base score needs, go to the blocks in the same way.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +34,11 @@ from redress.llm import textscan as ts
 from redress.operators.joins import materialize
 
 ORDER = 5
-RESOLUTION = 1 << 20
+SHARED = 3  # contexts shorter than this are known to every task
+BUCKETS = 512
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 2 << 20  # of texts whose contexts are looked up together
-SHORT = 5  # strings up to this length are counted in one pass
+TRIE = -1  # stands in the place of a block for a part of the trie
 START, BOUNDARY, END = 0x0D, 0x20, 0x0A  # before a text, between its words, after it
 SYMBOLS = 256 - 6 + 2  # bytes that can follow: no white space but the boundary and the end
 _FOLD = np.where(ts.WHITE_SPACE, BOUNDARY, ts.LOWER).astype(np.uint8)
@@ -73,8 +76,53 @@ def _block(run: ts.Run, learn: np.ndarray):
     return text, offsets, counts.astype(np.int64), codes.astype(np.int32), number
 
 
-def _blocks(docs: DataFrame, text: str, learn: Column, keep: list[str], trie) -> DataFrame:
-    """Rows of two kinds: (block, place, word, seen) for words and (block, texts) for packed texts with their scores."""
+def _named(run: ts.Run, size: int):
+    """Distinct strings of a run, and for each part of it the strings' numbers and how many each text has."""
+    kinds, codes, number = [], [], []
+    for _, part in _parts(run, PART_BYTES):
+        found, rows = strings(part, size)
+        own, distinct = pd.factorize(found)
+        kinds.append(distinct)
+        codes.append(own.astype(np.int32))
+        number.append(np.bincount(rows, minlength=part.size))
+    inner, distinct = pd.factorize(np.concatenate(kinds))
+    ends = np.cumsum([len(k) for k in kinds])
+    return distinct, [(inner[end - len(k):end][own], n) for k, end, own, n in zip(kinds, ends, codes, number)]
+
+
+def _by_bucket(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of strings by bucket and string, and where each bucket begins and the last ends."""
+    context = (keys >> np.uint64(8)) & _last(SHARED)
+    bucket = (ts.mix(context * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(BUCKETS)).astype(np.int64)
+    order = np.lexsort((keys, bucket))
+    return order, np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=BUCKETS))])
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, equal places of their bytes together, compressed."""
+    planes = np.stack(columns).astype("<i8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return len(columns[0]).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, columns: int = 2) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n * columns, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(columns, 8, n).transpose(0, 2, 1)).view("<i8")[..., 0]
+
+
+def _summed(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, with the sum of their counts."""
+    if not len(keys):
+        return keys, seen
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(seen[order], first)
+
+
+def _blocks(docs: DataFrame, text: str, learn: Column, keep: list[str], size: int) -> DataFrame:
+    """Rows of three kinds: words (block, place, word, seen), strings of a bucket (block, place, strings), and
+    packed texts (block, texts)."""
     def pack(batches):
         made = 0
         for batch in batches:
@@ -88,22 +136,34 @@ def _blocks(docs: DataFrame, text: str, learn: Column, keep: list[str], trie) ->
                     None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
                 texts = pa.RecordBatch.from_arrays(
                     [*(c.slice(run.first, run.size) for c in batch.columns[:len(keep)]),
-                     pa.array(np.concatenate([trie.value.score(part) for _, part in _parts(run, PART_BYTES)])),
-                     pa.LargeListArray.from_arrays(pa.array(number), pa.array(codes))], names=[*keep, "_score", "_codes"])
+                     batch.column(len(keep) + 1).slice(run.first, run.size),
+                     pa.LargeListArray.from_arrays(pa.array(number), pa.array(codes))], names=[*keep, "_text", "_codes"])
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write_batch(texts)
                 n = len(counts)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), words,
-                    pa.array(counts), pa.nulls(n, pa.binary())], names=names)
+                    pa.array(counts), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], names=names)
+                keys, parts = _named(run, size)
+                seen, first = np.zeros(len(keys), np.int64), run.first
+                for codes, number in parts:
+                    taught = np.repeat(learns[first:first + len(number)], number)
+                    seen += np.bincount(codes[taught], minlength=len(keys))
+                    first += len(number)
+                order, begins = _by_bucket(keys)
+                keys, seen = keys[order].view(np.int64), seen[order]
+                used = np.flatnonzero(np.diff(begins))
+                found = [_packed(keys[begins[k]:begins[k + 1]], seen[begins[k]:begins[k + 1]]) for k in used]
+                n = len(used) + 1
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([block]), pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
-                    pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=names)
+                    pa.array(np.full(n, block)), pa.array([*used.tolist(), None], pa.int32()), pa.nulls(n, pa.binary()),
+                    pa.nulls(n, pa.int64()), pa.array([*found, None], pa.binary()),
+                    pa.array([*[None] * len(used), sink.getvalue().to_pybytes()], pa.binary())], names=names)
 
-    names = ["block", "place", "word", "seen", "texts"]
+    names = ["block", "place", "word", "seen", "strings", "texts"]
     chosen = docs.select(*keep, F.coalesce(learn, F.lit(True)).alias("_learn"), F.col(text).alias("_text"))
-    return chosen.mapInArrow(pack, "block long, place int, word binary, seen long, texts binary")
+    return chosen.mapInArrow(pack, "block long, place int, word binary, seen long, strings binary, texts binary")
 
 
 def strings(run: ts.Run, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,17 +209,18 @@ class Level(NamedTuple):
 class Trie:
     """Counts of byte strings by length, as probabilities of what follows a context."""
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        self.levels: list[Level] = []
-        counts = [c for c in counts if len(c[0])]
-        for size, (nodes, seen) in enumerate(counts):
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], shorter: Trie | None = None):
+        """``counts`` of strings by length; with ``shorter``, of those longer than the ones it has."""
+        self.levels: list[Level] = list(shorter.levels) if shorter else []
+        self.counts = [*(shorter.counts if shorter else []), *(c for c in counts if len(c[0]))]
+        for size, (nodes, seen) in list(enumerate(self.counts))[len(self.levels):]:
             contexts, first, kinds = np.unique(nodes >> np.uint64(8), return_index=True, return_counts=True)
             known = np.add.reduceat(seen, first)
             # Symbols too rare for a node of their own count as escapes.
             rare = np.zeros(len(contexts), np.int64)
             if size:
-                at, counted = _find(counts[size - 1][0], contexts)  # all but the start of a text
-                rare = np.where(counted, counts[size - 1][1][at] - known, 0)
+                at, counted = _find(self.counts[size - 1][0], contexts)  # all but the start of a text
+                rare = np.where(counted, self.counts[size - 1][1][at] - known, 0)
             shorter = np.zeros((2, len(contexts)))
             if size:
                 below = self.levels[-1]
@@ -205,40 +266,82 @@ class Trie:
         return np.bincount(rows, self.log10(distinct)[codes], minlength=run.size)
 
 
-def fit(texts: DataFrame, order: int = ORDER, resolution: int = RESOLUTION) -> Trie:
-    """The trie of all ``texts``, a table of one column, for contexts of up to ``order`` (at most 6) bytes.
+def _levels(keys: np.ndarray, seen: np.ndarray, sizes: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counts of the last bytes of strings, for each number of bytes."""
+    return [_summed(keys & _last(size), seen) for size in sizes]
+
 
-    A string longer than ``SHORT`` is counted only where both strings one byte shorter are frequent enough.
+def fit(named: DataFrame) -> DataFrame:
+    """The trie as a table like ``named`` (block, place, strings): one row for each bucket, with ``TRIE`` as block.
+
+    A string that occurs in no learning text stays, with a count of 0.
     """
-    def count(size: int, known: np.ndarray | None = None) -> DataFrame:
-        def task(batches):
-            for batch in batches:
-                for run in ts.runs(batch.column(0), PART_BYTES):
-                    codes, keys = pd.factorize(strings(run, size)[0])
-                    seen = np.bincount(codes, minlength=len(keys))
-                    if known is not None:
-                        fits = _find(known, keys >> np.uint64(8))[1] & _find(known, keys & _last(size - 1))[1]
-                        keys, seen = keys[fits], seen[fits]
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen)], names=["key", "seen"])
-
-        return texts.mapInArrow(task, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen"))
-
-    def frequent(sums: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        found = sums.where(F.col("seen") >= least).toArrow()  # at most ``resolution`` rows
-        keys, seen = found["key"].to_numpy().view(np.uint64), found["seen"].to_numpy()
-        by_key = np.argsort(keys)
-        return keys[by_key], seen[by_key]
-
-    short = min(order + 1, SHORT)
-    sums = materialize(count(short))
-    total = sums.agg(F.sum("seen")).first()[0] or 0
-    least = max(1, -(-total // resolution))
-    levels = [frequent(sums.groupBy(F.col("key").bitwiseAND(F.lit(int(_last(size)))).alias("key"))
-                       .agg(F.sum("seen").alias("seen"))) for size in range(1, short + 1)]
-    for size in range(short + 1, order + 2):
-        if len(levels[-1][0]):
-            levels.append(frequent(count(size, levels[-1][0])))
-    return Trie(levels)
+    def merge(batches):
+        bucket, waiting, size = None, [], 0
+
+        def merged():
+            columns = [np.concatenate(c) for c in zip(*waiting)]
+            return _summed(columns[0], columns[1])
+
+        def row():
+            return pa.RecordBatch.from_arrays([pa.array([TRIE], pa.int64()), pa.array([bucket], pa.int32()),
+                                               pa.array([_packed(*merged())], pa.binary())], names=["block", "place", "strings"])
+
+        for batch in batches:
+            for place, data in zip(batch["place"].to_pylist(), batch["strings"]):
+                if place != bucket:
+                    if waiting:
+                        yield row()
+                    bucket, waiting, size = place, [], 0
+                waiting.append(_unpacked(data.as_py()))
+                size += len(waiting[-1][0])
+                if size > 1 << 21 and size > 2 * len(waiting[0][0]):
+                    waiting = [merged()]
+                    size = len(waiting[0][0])
+        if waiting:
+            yield row()
+
+    return materialize(named.repartition("place").sortWithinPartitions("place").mapInArrow(merge, named.schema))
+
+
+def shared_levels(trie: DataFrame, size: int) -> Trie:
+    """Counts of all strings of up to ``SHARED`` bytes, whose number does not depend on the size of the corpus."""
+    def shorten(batches):
+        keys, seen = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            for data in batch.column(0):
+                own, counts = _unpacked(data.as_py())
+                own, counts = _summed(own[counts > 0] & int(_last(SHARED)), counts[counts > 0])
+                keys, seen = _summed(np.concatenate([keys, own]), np.concatenate([seen, counts]))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen)], names=["key", "seen"])
+
+    found = trie.select("strings").mapInArrow(shorten, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen")).toArrow()
+    return Trie(_levels(found["key"].to_numpy().view(np.uint64), found["seen"].to_numpy(), range(1, min(size, SHARED) + 1)))
+
+
+def costs(named: DataFrame, trie: DataFrame, size: int) -> DataFrame:
+    """Log-probabilities of each block's strings in the order of ``named``: (block, place, costs), 32-bit numbers."""
+    shorter = named.sparkSession.sparkContext.broadcast(shared_levels(trie, size))
+
+    def answer(batches):
+        for batch in batches:
+            blocks, places, out = [], [], []
+            for block, place, data in zip(batch["block"].to_pylist(), batch["place"].to_pylist(), batch["strings"]):
+                keys, seen = _unpacked(data.as_py())
+                keys = keys.view(np.uint64)
+                if block == TRIE:  # comes before the blocks of its bucket
+                    learned = seen > 0
+                    own = Trie(_levels(keys[learned], seen[learned], range(SHARED + 1, size + 1)), shorter.value)
+                    known, cost = keys, np.concatenate([own.log10(keys[k:k + (1 << 20)]) for k in range(0, len(keys), 1 << 20)])
+                    continue
+                blocks.append(block)
+                places.append(place)
+                out.append(cost[np.searchsorted(known, keys)].astype("<f4").tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(places, pa.int32()),
+                                              pa.array(out, pa.binary())], names=["block", "place", "costs"])
+
+    return (trie.unionByName(named).repartition("place").sortWithinPartitions("place", "block")
+            .mapInArrow(answer, "block long, place int, costs binary"))
 
 
 def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
@@ -258,29 +361,37 @@ def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, .
     likely.
     """
     keep = list(keep)
-    learning = docs.where(F.coalesce(learn, F.lit(True))).select(text)
-    trie = docs.sparkSession.sparkContext.broadcast(fit(learning, order))
-    packed = materialize(_blocks(docs, text, learn, keep, trie))
-    words = packed.where(F.col("texts").isNull()).select("block", "place", "word", "seen")
+    size = order + 1
+    packed = materialize(_blocks(docs, text, learn, keep, size))
+    named = packed.where(F.col("strings").isNotNull()).select("block", "place", "strings")
+    words = packed.where(F.col("word").isNotNull()).select("block", "place", "word", "seen")
     known = materialize(words.groupBy("word").agg(F.sum("seen").alias("seen")).where("seen > 0"))
     tokens, kinds = known.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    values = words.drop("seen").join(known, "word").select(F.col("block").alias("of"), "place", "seen")
+    values = words.drop("seen").join(known, "word").select(F.col("block").alias("of"), "place", "seen").unionByName(
+        costs(named, fit(named), size).withColumnRenamed("block", "of"), allowMissingColumns=True)
 
     def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
-        place, out = values["place"].to_numpy(), []
+        of_words = values.filter(pc.is_null(values["costs"]))
+        of_strings = values.filter(pc.is_valid(values["costs"])).sort_by("place")
+        place, out = of_words["place"].to_numpy(), []
         for payload in texts["texts"].to_pylist():
             batch = pa.ipc.open_stream(payload).read_next_batch()
             codes, number = batch["_codes"].values.to_numpy(), np.diff(batch["_codes"].offsets.to_numpy())
             # The last place is the end token's. Words that no learning text has bring no value.
             seen = np.zeros(codes.max(initial=-1) + 2, np.int64)
-            seen[place] = values["seen"].to_numpy()
+            seen[place] = of_words["seen"].to_numpy()
             base = np.log10((seen + 1) / (tokens + kinds + 1))
             rows = np.repeat(np.arange(len(number)), number)
             total = lambda v: np.bincount(rows, v[codes], minlength=len(number)) + v[-1]
+            run = next(ts.runs(batch["_text"], BLOCK_BYTES))
+            keys, parts = _named(run, size)
+            cost = np.zeros(len(keys))
+            cost[_by_bucket(keys)[0]] = np.frombuffer(b"".join(of_strings["costs"].to_pylist()), "<f4")
+            scores = [np.add.reduceat(cost[c], np.cumsum(n) - n) for c, n in parts]  # each text has its end
             out.append(pa.RecordBatch.from_arrays(
                 [*batch.columns[:-2], pa.array(number + 1), pa.array(total(seen > 0).astype(np.int64)),
                  pa.array(np.full(len(number), tokens)), pa.array(np.full(len(number), kinds)),
-                 pa.array(total(base)), batch["_score"]], names=names))
+                 pa.array(total(base)), pa.array(np.concatenate(scores))], names=names))
         return pa.Table.from_batches(out, to_arrow_schema(schema) if not out else None)
 
     names = [*keep, "n_tokens", "n_known", "train_tokens", "train_kinds", "base_score", "score"]
