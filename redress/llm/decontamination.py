@@ -1,14 +1,13 @@
 """Benchmark passages in documents, found under edits.
 
-A random walk reads a string byte by byte and, depending on the byte, stays or
-moves on; what it reads has few differences in place where two strings have
-few edits between them. Some of the places read are sampled into a hash. Each
-passage is read from every one of its word starts and each document from every
-one of its own, so a passage meets its copy at as many places as it has words,
-and for each of ``REPEATS`` walks: an edit spoils the meetings near it and
-leaves the others. A walk goes on only where the first places sampled agree
-with some passage. Where hashes meet, the window of the document as long as
-the passage is compared with it by exact edit distance.
+A copy with edits still has short stretches without any. Seeds of a few bytes
+are read from passages and documents at the same kinds of places: word starts,
+characters of scripts that write no spaces, and places chosen by the bytes
+that follow. How long a passage's seeds are follows from its length and the
+share of edits allowed, so that one of them is left whole with probability
+``RECALL``. Where seeds meet, up to 64 bytes of the passage around the seed are
+compared with the document, many pairs at a time; where these agree, the window
+of the document as long as the passage is compared by exact edit distance.
 """
 
 from __future__ import annotations
@@ -20,34 +19,41 @@ from pyspark.sql import functions as F
 
 from redress.llm import textscan as ts
 
-REPEATS = 2  # walks; more find passages with more edits and take longer
-STEPS = 48
-SAMPLED = 20
-FIRST = 6  # sampled places, within the first ``TURN`` read, that decide whether a walk goes on
-TURN = 14
-SHORTEST = 40  # bytes; shorter passages are searched for as they are
+RECALL = 0.95  # least probability that a copy with as many edits as allowed keeps a seed
+SEED = range(4, 13)  # bytes
+PIECE, MARGIN = 64, 12  # bytes of a passage compared first, and of the document beside them
+PAIRS = 1 << 14  # compared at a time
+SHORTEST = 40  # bytes; shorter passages are searched for as they are, too
 BLOCK_BYTES = 16 << 20  # of passages that tasks hold at a time
 _FOLD = np.where(ts.WHITE_SPACE, 32, ts.LOWER).astype(np.uint8)
 
 
-class Walk:
-    """One random walk and the places it samples."""
+def seed_length(length: int, share: float) -> int:
+    """Most bytes that a seed of a passage can have for ``RECALL``, counting seeds that don't overlap."""
+    for size in reversed(SEED):
+        whole = (1 - share) ** (size + 1)
+        if 1 - (1 - whole) ** (length // (size + 1)) >= RECALL:
+            return size
+    return SEED[0]
 
-    def __init__(self, seed: int):
-        rng = np.random.default_rng(seed)
-        self.moves = rng.integers(0, 2, (STEPS, 256)).astype(np.int32)
-        self.sampled = {*rng.choice(TURN, FIRST, replace=False).tolist(),
-                        *rng.choice(np.arange(TURN, STEPS), SAMPLED - FIRST, replace=False).tolist()}
 
-    def read(self, data: np.ndarray, at: np.ndarray, state: np.ndarray, steps: range):
-        """Go on from places ``at``; ``data`` has ``STEPS`` bytes after the last of them."""
-        for step in steps:
-            seen = data[at]
-            if step in self.sampled:
-                state = (state ^ seen) * np.uint32(0x01000193)
-                state ^= state >> np.uint32(15)
-            at = at + self.moves[step][seen]
-        return at, state
+def seed_places(run: ts.Run) -> np.ndarray:
+    """Where seeds begin in folded texts; apart from word starts, the bytes that follow decide."""
+    data = run.data
+    chosen = data >= 0xE0  # first bytes of Chinese, Japanese, Thai and other characters
+    if len(data) > 2:
+        next_three = data[:-2].astype(np.uint32) << 16 | data[1:-1].astype(np.uint32) << 8 | data[2:]
+        chosen[:-2] |= (next_three + np.uint32(1)) * np.uint32(0x9E3779B1) >> np.uint32(29) == 0
+    chosen[ts.words(run, ts.NOT_ALNUM).starts] = True
+    return np.flatnonzero(chosen)
+
+
+def seed_hashes(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place; ``data`` has 16 more bytes after the last."""
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    mask = lambda n: np.uint64(2 ** (8 * n) - 1)
+    first = eight[at] & mask(min(size, 8))
+    return ts.mix(first * np.uint64(0x9E3779B97F4A7C15) + (eight[at + 8] & mask(size - 8) if size > 8 else np.uint64(0)))
 
 
 def fold(text: str | None) -> bytes:
@@ -56,47 +62,71 @@ def fold(text: str | None) -> bytes:
 
 
 class Index:
-    """Passages by the hashes of their walks."""
+    """Passages by the hashes of their seeds."""
 
-    def __init__(self, items: list[tuple[object, bytes]]):
+    def __init__(self, items: list[tuple[object, bytes]], share: float):
         self.items = items
         self.short = [k for k, (_, text) in enumerate(items) if 0 < len(text) < SHORTEST]
-        self.walks = [Walk(seed) for seed in range(REPEATS)]
-        long = [k for k, (_, text) in enumerate(items) if len(text) >= SHORTEST]
-        data = np.frombuffer(b"".join(items[k][1] + b"\0" * STEPS for k in long) or b"\0", np.uint8)
-        begins = np.cumsum([0] + [len(items[k][1]) + STEPS for k in long])
-        starts, owner = [], []
-        for n, k in enumerate(long):
-            text = np.frombuffer(items[k][1], np.uint8)
-            own = np.flatnonzero((text != 32) & (np.concatenate([[32], text[:-1]]) == 32))
-            own = own[own <= len(text) - SHORTEST // 2]
-            starts.append(own + begins[n])
-            owner.append(np.full(len(own), n))
-        at = np.concatenate(starts).astype(np.int32) if starts else np.zeros(0, np.int32)
-        owner = np.concatenate(owner) if owner else np.zeros(0, np.int64)
+        self.lengths = np.array([len(text) for _, text in items], np.int64)
+        self.slack = (share * self.lengths).astype(np.int64)
+        self.begins = np.concatenate([[0], np.cumsum(self.lengths)])
+        text = np.frombuffer(b"".join(text for _, text in items), np.uint8)
+        self.data = np.concatenate([text, np.zeros(PIECE, np.uint8)])
+        at = seed_places(ts.Run(0, text, self.begins))
+        owner = np.searchsorted(self.begins, at, "right") - 1
+        sizes = np.array([seed_length(n, share) for n in self.lengths.tolist()], np.int64)
+        fits = at + sizes[owner] <= self.begins[owner + 1]
+        at, owner = at[fits], owner[fits]
         self.tables = []
-        for walk in self.walks:
-            place, early = walk.read(data, at, np.zeros(len(at), np.uint32), range(TURN))
-            _, full = walk.read(data, place, early, range(TURN, STEPS))
-            order = np.argsort(full, kind="stable")
+        for size in np.unique(sizes[owner]).tolist():
+            own = np.flatnonzero(sizes[owner] == size)
+            hashes = seed_hashes(self.data, at[own], size)
+            order = np.argsort(hashes, kind="stable")
             known = np.zeros(1 << 22, bool)
-            known[early >> np.uint32(10)] = True
-            self.tables.append((known, full[order], np.array(long, np.int64)[owner[order]] if long else owner,
-                                (at - begins[owner])[order]))
-
-    def meetings(self, data: np.ndarray, starts: np.ndarray):
-        """Pairs of a passage and the place where it would begin, for words that start at ``starts``."""
-        padded = np.concatenate([data, np.zeros(STEPS + 1, np.uint8)])
-        for walk, (known, hashes, owner, before) in zip(self.walks, self.tables):
-            if not len(hashes):
-                continue
-            at, state = walk.read(padded, starts.astype(np.int32), np.zeros(len(starts), np.uint32), range(TURN))
-            on = np.flatnonzero(known[state >> np.uint32(10)])
-            _, state = walk.read(padded, at[on], state[on], range(TURN, STEPS))
-            low, high = np.searchsorted(hashes, state, "left"), np.searchsorted(hashes, state, "right")
-            hit = ts.ranges(low, high - low)
-            word = np.repeat(starts[on], high - low)
-            yield from zip(owner[hit].tolist(), (word - before[hit]).tolist(), word.tolist())
+            known[hashes >> np.uint64(42)] = True
+            own = own[order]
+            self.tables.append((size, known, hashes[order], owner[own], at[own] - self.begins[owner[own]]))
+
+    def meetings(self, run: ts.Run):
+        """Pairs of a passage and the place where it would begin, for folded texts."""
+        padded = np.concatenate([np.zeros(PIECE, np.uint8), run.data, np.zeros(2 * PIECE, np.uint8)])
+        places = seed_places(run)
+        for size, known, hashes, owner, before in self.tables:
+            found = seed_hashes(padded, places + PIECE, size)
+            on = np.flatnonzero(known[found >> np.uint64(42)])
+            low, high = np.searchsorted(hashes, found[on], "left"), np.searchsorted(hashes, found[on], "right")
+            ends = np.cumsum(high - low)
+            for first in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
+                pair = np.arange(first, min(first + PAIRS, int(ends[-1])))
+                of = np.searchsorted(ends, pair, "right")
+                hit = high[of] - (ends[of] - pair)
+                item, place = owner[hit], places[on[of]]
+                near = self.agree(padded, item, before[hit], place + PIECE)
+                yield from zip(item[near].tolist(), (place - before[hit])[near].tolist(), place[near].tolist())
+
+    def agree(self, data: np.ndarray, item: np.ndarray, before: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Whether the passage around each seed is near the text there: ``edit_distance`` for all pairs at once."""
+        length = np.minimum(self.lengths[item], PIECE)
+        begin = np.clip(before - PIECE // 2, 0, self.lengths[item] - length)
+        piece = self.data[(self.begins[item] + begin)[:, None] + np.arange(PIECE)]
+        start = place - (before - begin) - MARGIN
+        one, top = np.uint64(1), np.uint64(1) << (length - 1).astype(np.uint64)
+        more, less = np.full(len(item), ~np.uint64(0)), np.zeros(len(item), np.uint64)
+        score = length.copy()
+        best = score.copy()
+        for step in range(int(length.max(initial=0)) + 2 * MARGIN):
+            seen = data[np.clip(start + step, 0, len(data) - 1)]
+            equal = np.packbits(piece == seen[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
+            across = (((equal & more) + more) ^ more) | equal | less
+            up, down = less | ~(across | more), more & across
+            score += ((up & top) != 0).astype(np.int64) - ((down & top) != 0)
+            up, down = up << one, down << one
+            vertical = equal | less
+            more, less = down | ~(vertical | up), up & vertical
+            np.minimum(best, score, out=best)
+        # Edits can gather in one part of a long passage: twice the average is let pass.
+        return best <= np.where(self.lengths[item] <= PIECE, self.slack[item], np.minimum(
+            self.slack[item], 2 * PIECE * self.slack[item] // self.lengths[item] + 1))
 
 
 def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
@@ -123,15 +153,14 @@ def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
-def find(run: ts.Run, index: Index, share: float) -> list[tuple[int, int, int, int, int]]:
+def find(run: ts.Run, index: Index) -> list[tuple[int, int, int, int, int]]:
     """(text, passage, start, end, distance) of the passages in a run; positions in characters."""
     data = _FOLD[run.data]
-    found = ts.words(run, ts.NOT_ALNUM)
     tried, hits = {}, []
-    for item, begin, word in index.meetings(data, found.starts):
-        row = int(np.searchsorted(run.offsets, word, "right")) - 1
+    for item, begin, place in index.meetings(run._replace(data=data)):
+        row = int(np.searchsorted(run.offsets, place, "right")) - 1
         text = index.items[item][1]
-        slack = int(share * len(text))
+        slack = int(index.slack[item])
         near = (row, item, begin // (slack + 1))
         if near in tried:
             continue
@@ -169,8 +198,8 @@ def find_passages(docs: DataFrame, passages: DataFrame, text: str = "text", keep
 
     ``passages`` has ``item_id`` and ``text``. A passage is found where part of
     a text is within ``share`` of the passage's length in edits, letter case and
-    the kind of white space aside; one shorter than ``SHORTEST`` bytes is found
-    as it is. Positions count characters. Null and empty texts and passages
+    the kind of white space aside; with as many edits as that, some are missed
+    (see ``RECALL``). Positions count characters. Null and empty texts and passages
     match nothing, repeated rows match each. Passages are held by the tasks in
     blocks of about ``BLOCK_BYTES``, so any number of them can be given.
     """
@@ -190,10 +219,10 @@ def find_passages(docs: DataFrame, passages: DataFrame, text: str = "text", keep
             {(r["item_id"], fold(r["text"].strip())) for r in own}, key=str))
 
         def search(batches, shared=shared):
-            index = Index(shared.value)
+            index = Index(shared.value, share)
             for batch in batches:
                 for run in ts.runs(batch.column(len(keep))):
-                    hits = find(run, index, share)
+                    hits = find(run, index)
                     if hits:
                         rows, items, *places = zip(*hits)
                         yield pa.RecordBatch.from_arrays(

@@ -69,6 +69,14 @@ def test_edit_distance_to_a_part():
         assert decontamination.edit_distance(item, text) == plain(item, text)
 
 
+def test_passages_are_found_inside_running_text():
+    passage = "春眠不觉晓，处处闻啼鸟。夜来风雨声，花落知多少。"
+    index = decontamination.Index([(1, passage.encode())], 0.15)
+    text = "他在课堂上大声朗读了" + passage + "然后坐下来继续写作业"
+    hits = decontamination.find(next(ts.runs(pa.array(["无关的句子", text]))), index)
+    assert hits == [(1, 0, 10, 10 + len(passage), 0)]
+
+
 def test_best_fit_fills_sequences_without_gaps_or_overlap():
     rng = random.Random(5)
     for capacity in (1, 7, 64):
