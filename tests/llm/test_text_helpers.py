@@ -77,6 +77,27 @@ def test_passages_are_found_inside_running_text():
     assert hits == [(1, 0, 10, 10 + len(passage), 0)]
 
 
+def edited_copies_found(length: int, share: float, copies: int = 150) -> float:
+    """Share of passages found in texts that hold them with random edits."""
+    rng = random.Random(length)
+    words = lambda n: " ".join("".join(rng.choices("etaoinshrdlucmfw", k=rng.randint(2, 8))) for _ in range(n))
+    passages = [words(length)[:length].strip() for _ in range(copies)]
+    texts = []
+    for passage in passages:
+        copy = list(passage)
+        for at in rng.sample(range(len(copy)), int(share * len(copy))):
+            copy[at] = rng.choice(["", rng.choice("etaoins"), copy[at] + rng.choice("etaoins")])
+        texts.append(f"{words(30)} {''.join(copy)} {words(30)}")
+    index = decontamination.Index([(k, p.encode()) for k, p in enumerate(passages)], 0.15)
+    found = {(row + run.first, item) for run in ts.runs(pa.array(texts)) for row, item, *_ in decontamination.find(run, index)}
+    return sum((k, k) in found for k in range(copies)) / copies
+
+
+def test_edited_copies_of_short_and_long_passages_are_found():
+    for length in (30, 50, 95, 240):
+        assert edited_copies_found(length, 0.14) >= 0.9, length
+
+
 def test_best_fit_fills_sequences_without_gaps_or_overlap():
     rng = random.Random(5)
     for capacity in (1, 7, 64):
