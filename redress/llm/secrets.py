@@ -33,11 +33,21 @@ class CharacterClass:
     bits: float
 
 
-#: A run needs a digit: without one it is taken for a long word.
+_UPPER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+_KEY = _UPPER + _UPPER.lower() + _DIGITS + "+/_-"
+_BEGIN, _END = "(?<![A-Za-z0-9+/_-])", "(?![A-Za-z0-9+/_-])"
+
+#: The fewer characters a class has, the more of them repeat in a random key, and the lower is its bound. Runs without
+#: a digit may be long words or names, so theirs is higher than their characters alone would ask for.
 CLASSES = (
     CharacterClass("random_hex", "0123456789ABCDEF", r"(?<![A-Za-z0-9])(?=[A-F]*[0-9])[0-9A-F]{20,}(?![A-Za-z0-9])", 3.0),
-    CharacterClass("random_key", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
-                   r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}", 3.7),
+    CharacterClass("random_key", _KEY, _BEGIN + "(?!(?:[a-z0-9]+|[A-Z2-7]+|[0-9A-F]+)" + _END
+                   + ")(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}", 3.7),
+    CharacterClass("random_lower", _UPPER.lower() + _DIGITS,
+                   _BEGIN + "(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}" + _END, 3.4),
+    CharacterClass("random_base32", _UPPER + "234567",
+                   _BEGIN + "(?![0-9A-F]+" + _END + ")(?=[A-Z]*[2-7])[A-Z2-7]{20,}" + _END, 3.3),
+    CharacterClass("random_letters", _UPPER + _UPPER.lower() + "+/_-", _BEGIN + "[A-Za-z+/_-]{20,}" + _END, 3.9),
 )
 #: Strings that look random but are public: ids in UUID form, dates with times, paths of plain words.
 ALLOWED = (
