@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from redress.llm import tokens
 
@@ -43,66 +44,39 @@ def _encoded(batch: pa.RecordBatch, column: str, vocabulary: str) -> list[np.nda
 
 
 def format_chats(turns: DataFrame, vocabulary: str, learn_from: str = "assistant") -> DataFrame:
-    """One row for each conversation: ``conv_id``, ``token_ids``, ``loss_mask``.
+    """One row for each turn: ``conv_id``, ``start``, ``token_ids``, ``loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns stand in
     order of ``turn``, ties in order of role and text, and repeated rows stay
     repeated turns. A null role or text is empty; rows without ``conv_id`` form
-    one conversation. Ids are little-endian 32-bit numbers, the mask has a byte
-    0 or 1 for each. Turns are encoded where they are read, then each
-    conversation is joined while its sorted turns stream past.
+    one conversation. ``start`` is the turn's place among its conversation's
+    tokens, so the turns in order of ``start`` make up the conversation, which
+    can be of any length. Ids are little-endian 32-bit numbers, the mask has a
+    byte 0 or 1 for each.
     """
     def encode(batches):
         for batch in batches:
             start, sep, end = reserved(vocabulary) + np.arange(3)
-            ids, lead = [], []
-            for role, text in zip(_encoded(batch, "role", vocabulary), _encoded(batch, "text", vocabulary)):
+            ids, masks = [], []
+            for name, role, text in zip(batch["role"].to_pylist(), _encoded(batch, "role", vocabulary),
+                                        _encoded(batch, "text", vocabulary)):
                 ids.append(np.concatenate([[start], role, [sep], text, [end]]).astype("<u4").tobytes())
-                lead.append(len(role) + 2)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary()), pa.array(lead, pa.int32())],
-                                             names=[*batch.schema.names, "ids", "lead"])
+                masks.append(bytes(len(role) + 2) + bytes([name == learn_from]) * len(text) + b"\0")
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary()), pa.array(masks, pa.binary())],
+                                             names=[*batch.schema.names, "token_ids", "loss_mask"])
 
-    def join(batches):
-        key, parts, marks, size = None, [], [], 0
-
-        def conversation():
-            change = np.zeros(size + 1, np.int8)
-            for begin, stop in marks:
-                change[begin] += 1
-                change[stop] -= 1
-            return {"conv_id": key[0], "token_ids": b"".join(parts), "loss_mask": np.cumsum(change[:-1], dtype=np.int8).tobytes()}
-
-        for batch in batches:
-            done = []
-            for conv, role, ids, lead in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "ids", "lead"))):
-                if key != (conv,):
-                    done += [conversation()] if key else []
-                    key, parts, marks, size = (conv,), [], [], 0
-                length = len(ids) // 4
-                if role == learn_from:
-                    marks.append((size + lead, size + length - 1))
-                parts.append(ids)
-                size += length
-            yield pa.RecordBatch.from_pylist(done, schema=out)
-        if key:
-            yield pa.RecordBatch.from_pylist([conversation()], schema=out)
-
-    out = pa.schema([("conv_id", pa.int64()), ("token_ids", pa.binary()), ("loss_mask", pa.binary())])
     chosen = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
-    encoded = chosen.mapInArrow(encode, chosen.select("*").schema.add("ids", "binary").add("lead", "integer"))
-    return (encoded.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "role", "ids", "lead")
-            .mapInArrow(join, "conv_id long, token_ids binary, loss_mask binary"))
+    encoded = chosen.mapInArrow(encode, chosen.select("*").schema.add("token_ids", "binary").add("loss_mask", "binary"))
+    before = W.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(W.unboundedPreceding, W.currentRow)
+    length = F.octet_length("loss_mask").cast("long")
+    return encoded.select("conv_id", (F.sum(length).over(before) - length).alias("start"), "token_ids", "loss_mask")
 
 
-def read_chat(token_ids: bytes, loss_mask: bytes, vocabulary: str) -> tuple[list[tuple[str, str]], str, int]:
-    """Turns (role, text), the text under the mask, and the number of characters when written out."""
+def read_turn(token_ids: bytes, loss_mask: bytes, vocabulary: str) -> tuple[str, str, str, int]:
+    """Role, text, the text under the mask, and the number of characters when written out."""
     ids, mask = np.frombuffer(token_ids, "<u4"), np.frombuffer(loss_mask, np.int8) > 0
-    control = np.flatnonzero(ids >= reserved(vocabulary))
-    stretches = [(int(a) + 1, int(b)) for a, b in zip(control[:-1], control[1:]) if ids[a] != ids[control[2]]]
-    written = [tokens.decode(ids[a:b], vocabulary) for a, b in stretches]
-    plain = unescape(pa.array(written, pa.string())).to_pylist()
-    # The mask is read by itself: what it covers of each stretch, not which role the stretch has.
-    learned = [tokens.decode(ids[a:b][mask[a:b]], vocabulary) for a, b in stretches]
-    characters = sum(map(len, written)) + len(plain) // 2 * sum(map(len, CONTROL))
-    return list(zip(plain[::2], plain[1::2])), "".join(unescape(pa.array(learned, pa.string())).to_pylist()), characters
+    start, sep, end = np.flatnonzero(ids >= reserved(vocabulary))
+    written = [tokens.decode(part, vocabulary) for part in (ids[start + 1:sep], ids[sep + 1:end])]
+    # The mask is read by itself: what it covers, not which role the turn has.
+    learned = tokens.decode(ids[mask], vocabulary)
+    return *unescape(pa.array([*written, learned], pa.string())).to_pylist(), sum(map(len, [*written, *CONTROL]))
