@@ -5,8 +5,8 @@ an embedding; a text is the average of its embeddings, and a linear softmax
 names the language. Both are trained by stochastic gradient descent on short
 stretches of labelled texts. Because the classifier is linear, embeddings and
 softmax fold into one table of scores for each bucket and language, which is
-all that predicting needs. Confidences are calibrated on texts set aside, as
-is the confidence below which a prediction should be rejected.
+all that predicting needs. Confidences are calibrated on whole texts set aside,
+as is the confidence below which a prediction should be rejected.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def train(texts: list[bytes], labels: list[str], passes: int = 3, rate: float =
             done += 1
     model = Model(languages, (embeddings @ softmax).astype(np.float32), constant, 1.0, 0.0)
     check = np.flatnonzero(aside) if aside.any() else own
-    means = np.stack([model.scores[padded[i][:, :STRETCH].ravel()].mean(0) for i in check])
+    means = np.concatenate([averages(run, model) for run in ts.runs(pa.array([texts[i] for i in check], pa.binary()))])
     options = [(-np.log(dataclasses.replace(model, sharpness=s).probabilities(means)[np.arange(len(check)), truth[check]]
                         + 1e-12).mean(), s) for s in np.geomspace(0.1, 10, 25)]
     model = dataclasses.replace(model, sharpness=float(min(options)[1]))
@@ -126,8 +126,8 @@ def fit(sample: DataFrame) -> Model:
                  np.array(row["constant"]), row["sharpness"], row["reject_below"])
 
 
-def predict_run(run: ts.Run, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Most probable language of each text and its probability."""
+def averages(run: ts.Run, model: Model) -> np.ndarray:
+    """Average scores of each whole text for each language."""
     means = np.zeros((run.size, len(model.languages)))
     lengths = np.diff(run.offsets)
     full = np.flatnonzero(lengths >= 4)
@@ -142,7 +142,12 @@ def predict_run(run: ts.Run, model: Model) -> tuple[np.ndarray, np.ndarray]:
     for row in np.flatnonzero((lengths > 0) & (lengths < 4)):
         text = run.data[run.offsets[row]:run.offsets[row + 1]]
         means[row] = model.scores[buckets(np.concatenate([[32], text, [32, 32, 32]]).astype(np.uint8)).ravel()].mean(0)
-    found = model.probabilities(means)
+    return means
+
+
+def predict_run(run: ts.Run, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Most probable language of each text and its probability."""
+    found = model.probabilities(averages(run, model))
     return found.argmax(1), found.max(1)
 
 

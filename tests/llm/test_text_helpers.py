@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from redress.llm import chat, decontamination, language_model, near_duplicates, packing, quality, tokens
+from redress.llm import chat, decontamination, language, language_model, near_duplicates, packing, quality, tokens
 from redress.llm import textscan as ts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,6 +98,17 @@ def test_edited_copies_of_short_and_long_passages_are_found():
         assert edited_copies_found(length, 0.14) >= 0.9, length
 
 
+def test_language_confidence_is_that_of_whole_texts():
+    rng = random.Random(2)
+    words = lambda parts, n: " ".join("".join(rng.choices(parts, k=3)) for _ in range(n))
+    # All begin alike; only what follows tells the language.
+    texts = [(words(["ba", "do"], 30) + " " + words(["ka", "lo"] if k % 2 else ["sch", "ung"], 60)).encode() for k in range(200)]
+    model = language.train(texts, ["k" if k % 2 else "s" for k in range(200)])
+    found = [language.predict_run(run, model) for run in ts.runs(pa.array(texts, pa.binary()))]
+    best, sure = (np.concatenate(x) for x in zip(*found))
+    assert best.tolist() == [1, 0] * 100 and sure.mean() > 0.95
+
+
 def test_best_fit_fills_sequences_without_gaps_or_overlap():
     rng = random.Random(5)
     for capacity in (1, 7, 64):
