@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.llm import (decontamination, language, language_model, near_duplicates, packing, quality, secrets,
-                         sharding, tokens, toxicity)
+from redress.llm import (byte_pairs, decontamination, fill_in_middle, frames, language, language_model, near_duplicates,
+                         packing, quality, secrets, sharding, tokens, toxicity)
 from redress.operators.joins import materialize
 
 
@@ -92,3 +95,34 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark passages, with the place and distance of each."""
     return decontamination.find_passages(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def middles_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents rearranged for filling in the middle, and of the texts rebuilt from them."""
+    stored = fill_in_middle.store(_read(spark, folder, "documents").select("doc_id", "text"))
+    made = fill_in_middle.fill_in_middle(stored)
+    kept = [c for c in made.columns if c != "output"]
+
+    def digests(batches):
+        for batch in batches:
+            outputs, forms = batch["output"], batch["form"].to_pylist()
+            pairs = [(frames.digest(o := output.as_py()), frames.digest(fill_in_middle.restore(o, form)))
+                     for output, form in zip(outputs, forms)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in kept), *(pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1))],
+                names=[*kept, "output_sha256", "restored_sha256"])
+
+    schema = made.select(*kept).schema.add("output_sha256", "string").add("restored_sha256", "string")
+    return made.select(*kept, "output").mapInArrow(digests, schema).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and of the bytes that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.MULTILINGUAL)
+    encoded = byte_pairs.encode(_read(spark, folder, "documents").select("doc_id", "text"), path)
+    ids = F.col("tokens.ids")
+    counted = encoded.withColumn("n_tokens", F.size(ids).cast("long")).withColumn(
+        "ids_sha256", F.sha2(F.array_join(ids.cast("array<string>"), ","), 256))
+    return byte_pairs.decode(counted, path).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
