@@ -166,10 +166,11 @@ def join_pairs(piece: bytes, known: dict[bytes, int]) -> list[int]:
 def joins(path: str) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of ids that join, as one sorted number each, and the id that each pair gives."""
     known = ranks(path)
-    pairs = {known[part[:k]] << 32 | known[part[k:]]: rank for part, rank in known.items()
-             for k in range(1, len(part)) if part[:k] in known and part[k:] in known}
-    keys = np.array(sorted(pairs), np.int64)
-    return keys, np.array([pairs[k] for k in keys.tolist()], np.int64)
+    pairs = np.fromiter((x for part, rank in known.items() for k in range(1, len(part))
+                         if part[:k] in known and part[k:] in known
+                         for x in (known[part[:k]] << 32 | known[part[k:]], rank)), np.int64).reshape(-1, 2)
+    pairs = pairs[np.argsort(pairs[:, 0])]
+    return np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1])
 
 
 def _joined(left: np.ndarray, right: np.ndarray, path: str) -> np.ndarray:
@@ -283,14 +284,12 @@ def decode(docs: DataFrame, path: str, tokens: str = "tokens", name: str = "deco
     def add(batches):
         data, first, _ = spellings(path)
         for batch in batches:
-            texts = []
-            for row in batch.column(len(kept)):
-                if row.is_valid:
-                    ids, ends = (row[part].values.to_numpy() for part in ("ids", "ends"))
-                    texts.append(data[ts.ranges(first[ids], np.diff(ends, prepend=0))].tobytes())
-                else:
-                    texts.append(None)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], names=[*kept, name])
+            for at in range(0, batch.num_rows, 200):
+                part, texts = batch.slice(at, 200), []
+                for row in part.column(len(kept)):
+                    ids, ends = (row[x].values.to_numpy() if row.is_valid else None for x in ("ids", "ends"))
+                    texts.append(data[ts.ranges(first[ids], np.diff(ends, prepend=0))].tobytes() if row.is_valid else None)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.binary())], names=[*kept, name])
 
     chosen = docs.select(*kept, F.col(tokens).alias("_tokens"))
     return chosen.mapInArrow(add, docs.select(*kept).schema.add(name, "binary"))
