@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redress import streaming
 from redress.config import UTC, BuildConfig, checkpoint_root, run_folder
+from redress.operators import materialize
 from redress.plans import analytics, audit, build, quality, reporting, revisions
 from redress.plans.staging import response_flags as _response_flags
-from redress.plans.warehouse import Warehouse
+from redress.plans.warehouse import STAR, StoredWarehouse, Warehouse
 from redress.sources import Publisher, Sources, raw_from_export, read_export_csv, write_export_csv
 from redress.sources import raw as raw_load
+from redress.sources.publish import latest_build, read_build, source_id
 from redress.sources.tables import EXPORT_COLUMNS
 
 LOG = logging.getLogger(__name__)
@@ -35,17 +37,32 @@ FRESHNESS_NOW = dt.datetime(2026, 8, 7, tzinfo=UTC)
 # Clock of the open backlog, after the last revision exports.
 BACKLOG_AS_OF = dt.date(2026, 10, 15)
 TOP_COMPANIES = 15
-# Hash buckets of the stored complaint records and fact.
-STORE_BUCKETS = 16
 
 
 def _wh(spark: SparkSession, folder: str, cfg: BuildConfig = CONFIG) -> Warehouse:
     return Warehouse.from_sources(Sources(spark, folder), cfg)
 
 
+WAREHOUSE_INPUTS = ("complaint_export", "product_groups", "state_population", "name_overrides")
+
+
+def _root(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/redress/warehouse"
+
+
+def _source(src: Sources, cfg: BuildConfig, *more: str) -> str:
+    return source_id(src.spark, [src.path(name) for name in (*WAREHOUSE_INPUTS, *more)], cfg)
+
+
+def _star(spark: SparkSession, folder: str) -> Warehouse:
+    """The published star of the folder's tables. Reports read it; the first one builds it."""
+    src = Sources(spark, folder)
+    return build.published_star(_root(spark), Warehouse.from_sources(src, CONFIG), _source(src, CONFIG))
+
+
 def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Replace table ``name`` in the session's warehouse folder; return it read back."""
-    pub = Publisher(spark, f"{checkpoint_root(spark)}/redress/warehouse")
+    pub = Publisher(spark, _root(spark))
     pub.write(name, df)
     pub.publish()
     return spark.read.parquet(pub.path(name))
@@ -107,64 +124,64 @@ def _state_summary(w: Warehouse) -> DataFrame:
 
 
 def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return _publish(spark, "agg_company_scorecard", _scorecard(_wh(spark, folder)))
+    return _publish(spark, "agg_company_scorecard", _scorecard(_star(spark, folder)))
 
 
 def monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return _publish(spark, "agg_complaint_trends_monthly", _trends(_wh(spark, folder)))
+    return _publish(spark, "agg_complaint_trends_monthly", _trends(_star(spark, folder)))
 
 
 def state_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _publish(spark, "agg_state_summary", _state_summary(_wh(spark, folder)))
+    return _publish(spark, "agg_state_summary", _state_summary(_star(spark, folder)))
 
 
 def top_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.top_companies(_scorecard(_wh(spark, folder)), TOP_COMPANIES)
+    return reporting.top_companies(_scorecard(_star(spark, folder)), TOP_COMPANIES)
 
 
 def census_region_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.census_region_summary(_state_summary(_wh(spark, folder)))
+    return reporting.census_region_summary(_state_summary(_star(spark, folder)))
 
 
 def company_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return reporting.company_monthly_counts(w.fact, w.dim_company, w.max_rows)
 
 
 def product_pair_summary(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return reporting.product_pair_summary(w.fact, w.dim_product, w.max_rows)
 
 
 def channel_monthly_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.channel_monthly_mix(_wh(spark, folder).staging)
+    return reporting.channel_monthly_mix(_star(spark, folder).staging)
 
 
 def issue_top_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.issue_top_by_product(_wh(spark, folder).staging)
+    return reporting.issue_top_by_product(_star(spark, folder).staging)
 
 
 def days_to_company_by_group(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return reporting.days_to_company_by_group(w.fact, w.dim_product, w.max_rows)
 
 
 def channel_response_lag(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.channel_response_lag(_wh(spark, folder).fact)
+    return reporting.channel_response_lag(_star(spark, folder).fact)
 
 
 def yoy_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.yoy_monthly_growth(_trends(_wh(spark, folder)))
+    return reporting.yoy_monthly_growth(_trends(_star(spark, folder)))
 
 
 def rolling_28d_counts(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return reporting.rolling_28d_counts(w.fact, w.dim_product, w.cfg.start_date, w.cfg.as_of,
                                         max_rows=w.max_rows)
 
 
 def group_company_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     since = w.cfg.days_before_as_of(w.cfg.scorecard_days)
     return reporting.group_company_leaders(w.fact_since(since), w.dim_company, w.dim_product,
                                            w.cfg.as_of, w.cfg.scorecard_days,
@@ -172,11 +189,11 @@ def group_company_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zip3_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.zip3_summary(_wh(spark, folder).staging)
+    return reporting.zip3_summary(_star(spark, folder).staging)
 
 
 def tag_summary(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return reporting.tag_summary(w.fact_with("tags"), w.dim_product, w.max_rows)
 
 
@@ -185,7 +202,7 @@ def narrative_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scorecard_monthly_history(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     first_end = reporting.month_ends(w.cfg.start_date + dt.timedelta(days=w.cfg.scorecard_days),
                                      w.cfg.start_date + dt.timedelta(days=w.cfg.scorecard_days))[0]
     last_end = w.cfg.as_of.replace(day=1) - dt.timedelta(days=1)
@@ -194,29 +211,29 @@ def scorecard_monthly_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_month_counts(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return reporting.state_month_counts(w.fact, w.dim_state, w.cfg.start_date, w.cfg.as_of)
 
 
 def response_bucket_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return reporting.response_bucket_monthly(w.fact, w.cfg.start_date, w.cfg.as_of)
 
 
 def company_response_mix(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     since = w.cfg.days_before_as_of(w.cfg.scorecard_days)
     return reporting.company_response_mix(w.fact_since(since), w.dim_company, w.cfg.as_of,
                                           w.cfg.scorecard_days, w.max_rows)
 
 
 def forwarding_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return reporting.forwarding_anomalies(w.fact, w.dim_company, w.max_rows)
 
 
 def unmapped_products(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return reporting.unmapped_products(w.staging, w.product_groups, w.max_rows)
 
 
@@ -227,13 +244,13 @@ def legacy_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return audit.audit_reconcile(w.raw, w.fact_since(AUDIT_WINDOW_START), w.dim_product,
                                  AUDIT_WINDOW_START, AUDIT_PRODUCTS, w.max_rows)
 
 
 def audit_by_company(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return audit.audit_by_company(w.raw, w.fact_since(AUDIT_WINDOW_START), w.dim_product,
                                   w.company_lookup, w.dim_company, AUDIT_WINDOW_START,
                                   AUDIT_PRODUCTS, w.max_rows)
@@ -242,42 +259,41 @@ def audit_by_company(spark: SparkSession, folder: str) -> DataFrame:
 # --- checks -----------------------------------------------------------------
 
 def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return quality.staging_checks(w.raw, w.staging)
 
 
 def lookup_table_checks(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return quality.lookup_table_checks(w.product_groups, w.state_population, w.name_overrides,
                                        w.company_spellings)
 
 
 def aggregate_grain_checks(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
-    w = w.using(fact=w.stored_fact)
+    w = _star(spark, folder)
     return quality.aggregate_grain_checks(_scorecard(w), _trends(w), _state_summary(w))
 
 
 def fact_null_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.fact_null_counts(_wh(spark, folder).fact)
+    return quality.fact_null_counts(_star(spark, folder).fact)
 
 
 def fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return quality.fact_orphans(w.fact, w.dim_company, w.dim_product, w.dim_state, w.dim_date)
 
 
 def row_parity(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return quality.row_parity(w.staging, w.fact)
 
 
 def bucket_sum_check(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.bucket_sum_check(_state_summary(_wh(spark, folder)))
+    return quality.bucket_sum_check(_state_summary(_star(spark, folder)))
 
 
 def channel_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.channel_violations(_wh(spark, folder).staging)
+    return quality.channel_violations(_star(spark, folder).staging)
 
 
 def override_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +301,7 @@ def override_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def override_unmatched(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return quality.override_unmatched(w.name_overrides, w.company_spellings, w.max_rows)
 
 
@@ -305,44 +321,60 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.source_freshness(_raw(spark, folder), FRESHNESS_NOW)
 
 
-def warehouse_tables(w: Warehouse) -> dict[str, DataFrame]:
-    """Every table the declared checks read, by name."""
-    flags = _response_flags(w.staging)
-    return {
-        "raw": w.raw, "staging": w.staging, "response_flags": flags,
-        "canonical_names": w.canonical_names, "date_spine": w.dim_date.select("date_day"),
-        "dim_company": w.dim_company, "dim_date": w.dim_date, "dim_product": w.dim_product,
-        "dim_state": w.dim_state, "fct_complaints": w.fact,
-        "agg_complaint_trends_monthly": _trends(w), "agg_company_scorecard": _scorecard(w),
-        "agg_state_summary": _state_summary(w), "product_groups": w.product_groups,
-        "state_population": w.state_population, "name_overrides": w.name_overrides,
-    }
+def check_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the tables of the published build; only without one are they built first."""
+    src = Sources(spark, folder)
+    w, source = Warehouse.from_sources(src, CONFIG), _source(src, CONFIG)
+    build_id = build.published_build(_root(spark), w, source)
+    read = lambda name: read_build(spark, _root(spark), build_id, name)
+    star = StoredWarehouse.of(w, {name: read(name) for name in STAR.values()})
+    return quality.check_suite(build.checked_tables(star, read))
 
 
-def check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the tables into a scratch folder (never published) and check them."""
-    scratch = Publisher(spark, run_folder(spark, "checked-build"))
-    return quality.check_suite(build.build_tables(scratch, _wh(spark, folder)))
+def _two_builds(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Ids of the published builds over the export alone and over the records after all revisions."""
+    src = Sources(spark, folder)
+    before = build.published_build(_root(spark), Warehouse.from_sources(src, CONFIG), _source(src, CONFIG))
+    later = CONFIG.with_(as_of=BACKLOG_AS_OF)
+    source = _source(src, later, "complaint_revisions")
+    after = latest_build(spark, _root(spark), *build.BUILD_TABLES, build.CHECKS, source=source)
+    if after is None:
+        records = materialize(revisions.merge_revisions(src.export(), src.revisions()))
+        w = Warehouse(spark, revisions.as_raw_export(records, later.loaded_at), src.product_groups(),
+                      src.state_population(), src.name_overrides(), later)
+        after = build.published_build(_root(spark), w, source)
+    return before, after
+
+
+def company_scorecard_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of every company's scorecard from the build over the export to the one after all revisions."""
+    return build.scorecard_change(*[read_build(spark, _root(spark), b, "agg_company_scorecard")
+                                    for b in _two_builds(spark, folder)])
+
+
+def warehouse_checks_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the two builds passed which declared check."""
+    return build.checks_of_builds(spark, _root(spark), list(_two_builds(spark, folder)))
 
 
 # --- estimates and models ---------------------------------------------------
 
 def approx_monthly_distinct_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_monthly_distinct_companies(_wh(spark, folder).staging)
+    return analytics.approx_monthly_distinct_companies(_star(spark, folder).staging)
 
 
 def approx_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return analytics.approx_days_quantiles(w.fact, w.dim_product, max_rows=w.max_rows)
 
 
 def approx_heavy_companies(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return analytics.heavy_companies(w.fact, w.dim_company, 0.01, w.max_rows)
 
 
 def name_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return analytics.name_variant_groups(w.company_spellings, w.name_overrides)
 
 
@@ -351,13 +383,13 @@ RELIEF_TRAIN_BEFORE = dt.date(2026, 1, 1)
 
 
 def relief_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     return analytics.relief_propensity(w.fact, w.dim_product, RELIEF_TRAIN_BEFORE,
                                        RELIEF_TRAIN_BEFORE, w.cfg.as_of, max_rows=w.max_rows)
 
 
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    w = _wh(spark, folder)
+    w = _star(spark, folder)
     last_complete = analytics.add_months(w.cfg.as_of, -1)
     return analytics.volume_forecast(_trends(w), last_complete)
 
@@ -374,7 +406,7 @@ def _store_root(spark: SparkSession, purpose: str) -> str:
 
 def merge_revisions(spark: SparkSession, folder: str) -> DataFrame:
     src = Sources(spark, folder)
-    store = revisions.ComplaintStore(spark, f"{_store_root(spark, 'records')}", STORE_BUCKETS)
+    store = revisions.ComplaintStore(spark, f"{_store_root(spark, 'records')}")
     store.initialize(src.export())
     store.apply(src.revisions())
     return store.read()
@@ -382,7 +414,7 @@ def merge_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_history(spark: SparkSession, folder: str) -> DataFrame:
     src = Sources(spark, folder)
-    store = revisions.HistoryStore(spark, _store_root(spark, "history"), STORE_BUCKETS)
+    store = revisions.HistoryStore(spark, _store_root(spark, "history"))
     store.initialize(src.export())
     store.apply(src.revisions())
     left_out = store.conflicts().count()
@@ -409,7 +441,7 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
                "state_population": src.state_population(),
                "name_overrides": src.name_overrides()}
     refresher = revisions.FactRefresher(spark, _store_root(spark, "fact-refresh"), lookups,
-                                        CONFIG, STORE_BUCKETS)
+                                        CONFIG)
     refresher.initialize(src.export())
     refresher.refresh(src.revisions())
     return refresher.read()
@@ -418,8 +450,7 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # --- loads and streams ------------------------------------------------------
 
 def ingest_export(spark: SparkSession, folder: str) -> DataFrame:
-    root = f"{checkpoint_root(spark)}/redress/warehouse"
-    table, rows = raw_load.ingest_export(spark, Sources(spark, folder).export(), root,
+    table, rows = raw_load.ingest_export(spark, Sources(spark, folder).export(), _root(spark),
                                          CONFIG.loaded_at)
     LOG.info("raw export: %d rows loaded", rows)
     return table
@@ -459,7 +490,7 @@ def stream_daily_counts(spark: SparkSession, folder: str, base: str | None = Non
 def stream_revision_upsert(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Give ``base``, the folder of its table and checkpoint, to go on where an earlier run stopped."""
     base = base or run_folder(spark, "stream-upsert")
-    store = revisions.ComplaintStore(spark, f"{base}/records", STORE_BUCKETS)
+    store = revisions.ComplaintStore(spark, f"{base}/records")
     store.initialize(Sources(spark, folder).export())
     query = streaming.start_revision_upsert(spark, folder, store, f"{base}/_checkpoint")
     query.awaitTermination()
@@ -470,6 +501,5 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     src = Sources(spark, folder)
     report, _checks, _build = build.warehouse_build(
         spark, raw_from_export(src.export(), CONFIG.loaded_at), src.product_groups(),
-        src.state_population(), src.name_overrides(),
-        f"{checkpoint_root(spark)}/redress/warehouse", CONFIG)
+        src.state_population(), src.name_overrides(), _root(spark), CONFIG, source=_source(src, CONFIG))
     return report

@@ -339,3 +339,12 @@ def dataclasses_replace(check: ck.Check, enabled: bool) -> ck.Check:
 def check_suite(tables: dict[str, DataFrame], enable_expensive: bool = True) -> DataFrame:
     """Run every declared check; one row (table_name, check, failures, status) per check."""
     return ck.run_checks(tables, declared_checks(enable_expensive))
+
+
+def with_subjects(results: DataFrame, checks: list[ck.Check]) -> DataFrame:
+    """Check results with what each looks at: ``check_type`` and ``column_name`` (several joined by commas)."""
+    types = {"accepted": "accepted_values", "relationship": "relationships"}
+    rows = [(c.table, c.name, types.get(c.kind, c.kind), ",".join(c.columns)) for c in checks]
+    subjects = results.sparkSession.createDataFrame(
+        rows, "table_name string, check string, check_type string, column_name string")
+    return results.join(F.broadcast(subjects), ["table_name", "check"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,10 @@ from redress.config import BuildConfig
 from redress.functions import clean_text, utc_date
 from redress.operators import materialize
 from redress.operators.history import changes_only, latest_versions
-from redress.sources.buckets import BucketedTable
+from redress.plans import dimensions
+from redress.plans.fact import FACT_SCHEMA
+from redress.plans.warehouse import Warehouse
+from redress.sources.deltas import DeltaTable
 from redress.sources.tables import REVISION_COLUMNS
 
 RECORD_COLUMNS = [f.name for f in REVISION_COLUMNS.fields]
@@ -32,63 +35,106 @@ def merge_revisions(export: DataFrame, revisions: DataFrame) -> DataFrame:
     return latest_versions(both, "complaint_id", "exported_at")
 
 
-def id_bucket(buckets: int, col: str = "complaint_id"):
-    """Bucket of an id, the same whether the id is a number or a text."""
-    return F.pmod(F.xxhash64(F.col(col).cast("string")), F.lit(buckets)).cast("int")
+def version_hash(columns: list[str]) -> Column:
+    """Hash of the values of ``columns``, which tells a NULL from every value and place."""
+    absent = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return F.xxhash64(*columns, absent)
 
 
 class ComplaintStore:
-    """Stored complaint records keyed by id, upserted from revision exports.
+    """Stored complaint records, kept current from revision exports.
 
-    Records sit in hash buckets of the id (a ``BucketedTable``): an upsert
-    rewrites only the buckets its batch touches, as new committed versions.
-    Keeping the latest versions is idempotent, so an export may arrive in any
-    number of deliveries, and a delivery or the whole load may be repeated
-    after a stop. The times of the exports met are logged as a record.
+    A batch is appended as it is; the latest version of each complaint is found
+    on reading. So a batch costs what it holds, an export may arrive in any
+    order and number of deliveries, and a delivery or the whole load may be
+    repeated after a stop. ``compact`` from time to time keeps reading quick.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        schema = T.StructType(REVISION_COLUMNS.fields + [T.StructField("id_bucket", T.IntegerType())])
-        self.table = BucketedTable(spark, f"{self.root}/records", schema)
-
-    @property
-    def applied_path(self) -> str:
-        return f"{self.root}/_applied"
+    def __init__(self, spark: SparkSession, root: str):
+        schema = T.StructType([*REVISION_COLUMNS.fields, T.StructField("version", T.LongType())])
+        self.table = DeltaTable(spark, f"{root.rstrip('/')}/records", schema)
 
     def initialize(self, export: DataFrame) -> None:
-        """Load the base export, keeping what is stored already where it is newer."""
-        rows = export_as_versions(export).withColumn("id_bucket", id_bucket(self.buckets))
-        merged = latest_versions(self.table.read().unionByName(rows), "complaint_id", "exported_at")
-        self.table.write(materialize(merged), list(range(self.buckets)))
+        """Load the base export; its versions are older than any revision."""
+        self.apply(export_as_versions(export))
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*RECORD_COLUMNS)
+    def apply(self, batch: DataFrame) -> None:
+        """Add revision rows. Rows without an id are left out."""
+        shared = [c for c in RECORD_COLUMNS if c not in ("complaint_id", "exported_at")]
+        self.table.append(batch.select(*RECORD_COLUMNS).where(F.col("complaint_id").isNotNull()).distinct()
+                          .withColumn("version", version_hash(shared)))
 
-    def apply(self, batch: DataFrame) -> DataFrame:
-        """Upsert a batch of revision rows; returns the ids it touched.
+    def versions(self, ids: DataFrame | None = None) -> DataFrame:
+        """All versions ever delivered, optionally only those of ``ids``."""
+        rows = self.table.read()
+        return rows if ids is None else rows.join(ids, "complaint_id", "left_semi")
+
+    def read(self, ids: DataFrame | None = None) -> DataFrame:
+        """Each complaint's latest version or versions."""
+        return latest_versions(self.versions(ids).select(*RECORD_COLUMNS), "complaint_id", "exported_at")
+
+    def applied(self) -> DataFrame:
+        """Times of the revision exports of which something was loaded."""
+        return self.table.read().select("exported_at").where(F.col("exported_at").isNotNull()).distinct()
+
+    def compact(self) -> None:
+        self.table.compact(distinct=True)
+
+
+_LOAD_SCHEMA = T.StructType([
+    T.StructField("complaint_id", T.LongType()),
+    T.StructField("exported_at", T.TimestampType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("effect", T.StringType()),
+])
 
-        Rows older than the stored version of their id do not replace it, and
-        rows that were applied before change nothing.
-        """
-        fresh = materialize(
-            batch.select(*RECORD_COLUMNS).where(F.col("complaint_id").isNotNull())
-            .withColumn("id_bucket", id_bucket(self.buckets)))
-        touched = touched_buckets(fresh, "id_bucket")
-        if touched:
-            current = self.table.read(touched)
-            merged = latest_versions(current.unionByName(fresh), "complaint_id", "exported_at")
-            self.table.write(materialize(merged), touched)
-        stamps = fresh.select("exported_at").where(F.col("exported_at").isNotNull()).distinct()
-        stamps.write.mode("append").parquet(self.applied_path)
-        return fresh.select("complaint_id").distinct()
 
+def load_effects(versions: DataFrame) -> DataFrame:
+    """What each export did to each complaint in it: ``new``, ``changed`` or ``unchanged``.
 
-def touched_buckets(rows: DataFrame, col: str) -> list:
-    """Distinct bucket values of materialized rows (bounded by the bucket count)."""
-    return sorted(r[0] for r in rows.select(col).distinct().collect())
+    A complaint's version in an export is the set of its distinct rows there,
+    compared by an order-free fingerprint with the version in the export
+    before. The base export (no time) only serves as the earliest version.
+    """
+    once = versions.select("complaint_id", "exported_at", "version").distinct()
+    prints = once.groupBy("complaint_id", "exported_at").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(F.col("version").cast("decimal(38,0)")).alias("_sum"))
+    history = Window.partitionBy("complaint_id").orderBy(F.col("exported_at").asc_nulls_first())
+    own = F.struct("row_count", "_sum")
+    before = F.lag(own).over(history)
+    effect = F.when(before.isNull(), "new").when(before == own, "unchanged").otherwise("changed")
+    return prints.withColumn("effect", effect).where(F.col("exported_at").isNotNull()).select(*_LOAD_SCHEMA.fieldNames())
+
+
+class LoggedStore(ComplaintStore):
+    """Complaint records that also tell what every export added, changed or left as it was.
+
+    After each batch the effects of all exports on the batch's complaints are
+    worked out again, so late parts of an export correct what was logged for it
+    and for later ones. A batch that stopped half way is finished by applying
+    it again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.effects = DeltaTable(spark, f"{root.rstrip('/')}/effects", _LOAD_SCHEMA)
+
+    def apply(self, batch: DataFrame) -> None:
+        super().apply(batch)
+        ids = materialize(batch.select("complaint_id").where(F.col("complaint_id").isNotNull()).distinct())
+        self.effects.replace(ids, load_effects(self.versions(ids)))
+
+    def load_log(self) -> DataFrame:
+        """One row per revision export: distinct rows, complaints, and how many were new, changed or unchanged."""
+        effect = F.col("effect")
+        return self.effects.read().groupBy("exported_at").agg(
+            F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("complaint_count"),
+            F.count_if(effect == "new").alias("new_count"), F.count_if(effect == "changed").alias("changed_count"),
+            F.count_if(effect == "unchanged").alias("unchanged_count"))
+
+    def compact(self) -> None:
+        super().compact()
+        self.effects.compact()
 
 
 def as_raw_export(records: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -176,94 +222,71 @@ def open_backlog(latest: DataFrame, as_of: dt.date) -> DataFrame:
         F.avg(F.datediff(F.lit(as_of), F.col("received")).cast("double")).alias("mean_age_days"))
 
 
+_NAMES = T.StructType([T.StructField(c, T.StringType()) for c in ("company_name_raw", "company_name")])
+_PAIRS = T.StructType([T.StructField(c, T.StringType()) for c in ("product", "sub_product")])
+
+
 class FactRefresher:
     """Keeps a stored complaint fact equal to a full rebuild over the latest versions.
 
     Every fact row depends only on its own record and the lookup tables
-    (company and product keys are digests of names), so a refresh rebuilds
-    just the rows of the ids a revision batch touched and commits new
-    versions of only their hash buckets. Company spellings and product pairs
-    met in refreshed rows are added to the stored dimensions, so new companies
-    and products get their keys without a full rebuild. Replaying a refresh
-    after a stop gives the same table.
+    (company and product keys are digests of names), so a refresh builds just
+    the rows of the ids in its batch and adds them in place of the earlier
+    ones. Company spellings and product pairs met in refreshed rows are added to
+    the stored dimensions, so new companies and products get their keys without
+    a full rebuild. Replaying a refresh after a stop gives the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str, lookups: dict[str, DataFrame],
-                 cfg: BuildConfig = BuildConfig(), buckets: int = 64):
-        from redress.plans.fact import FACT_SCHEMA
+                 cfg: BuildConfig = BuildConfig()):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.lookups = lookups
         self.cfg = cfg
-        self.buckets = buckets
-        self.store = ComplaintStore(spark, f"{self.root}/complaints", buckets)
-        schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("id_bucket", T.IntegerType())])
-        self.table = BucketedTable(spark, f"{self.root}/fct_complaints", schema)
-
-    @property
-    def keys_path(self) -> str:
-        return f"{self.root}/_observed_keys"
+        root = root.rstrip("/")
+        self.store = ComplaintStore(spark, f"{root}/complaints")
+        self.fact = DeltaTable(spark, f"{root}/fct_complaints", FACT_SCHEMA)
+        self.names = DeltaTable(spark, f"{root}/names", _NAMES, "company_name_raw")
+        self.pairs = DeltaTable(spark, f"{root}/pairs", _PAIRS, "product")
 
     def _fact_of(self, records: DataFrame) -> DataFrame:
-        from redress.plans.warehouse import Warehouse
         w = Warehouse(self.spark, as_raw_export(records, self.cfg.loaded_at),
                       self.lookups["product_groups"], self.lookups["state_population"],
                       self.lookups["name_overrides"], self.cfg)
-        # spellings and product pairs seen in these rows extend the stored dimensions
-        seen = (w.canonical_names.select(F.lit("name").alias("kind"), "company_name_raw",
-                                         "company_name", F.lit(None).cast("string").alias("product"),
-                                         F.lit(None).cast("string").alias("sub_product"))
-                .unionByName(w.dim_product.select(
-                    F.lit("pair").alias("kind"), F.lit(None).cast("string").alias("company_name_raw"),
-                    F.lit(None).cast("string").alias("company_name"), "product", "sub_product")))
-        seen.write.mode("append").parquet(self.keys_path)
-        return w.fact.withColumn("id_bucket", id_bucket(self.buckets))
-
-    def _observed(self, kind: str) -> DataFrame:
-        return self.spark.read.parquet(self.keys_path).where(F.col("kind") == kind)
+        self.names.append(w.canonical_names)
+        self.pairs.append(w.dim_product)
+        return w.fact
 
     def dim_company(self) -> DataFrame:
         """Every canonical company seen so far, keyed as in a full build."""
-        from redress.plans.dimensions import dim_company
-        names = self._observed("name").select("company_name_raw", "company_name").distinct()
-        return dim_company(names)
+        return dimensions.dim_company(self.names.read().distinct())
 
     def dim_product(self) -> DataFrame:
         """Every product pair seen so far, keyed and grouped as in a full build."""
-        from redress.plans.dimensions import dim_product
-        pairs = self._observed("pair").select("product", "sub_product").distinct()
-        return dim_product(pairs, self.lookups["product_groups"], None)
+        return dimensions.dim_product(self.pairs.read().distinct(), self.lookups["product_groups"], None)
+
+    def _replace(self, ids: DataFrame) -> None:
+        keys = ids.select(F.col("complaint_id").cast("string").alias("complaint_id"))
+        self.fact.replace(keys, self._fact_of(materialize(self.store.read(ids))))
 
     def initialize(self, export: DataFrame) -> None:
+        """Load the base export, keeping what is stored already where it is newer."""
         self.store.initialize(export)
-        self.table.write(materialize(self._fact_of(self.store.read())),
-                         list(range(self.buckets)))
+        self._replace(materialize(export.select("complaint_id").where(F.col("complaint_id").isNotNull()).distinct()))
+        self.fact.compact()
 
     def refresh(self, revisions: DataFrame) -> None:
-        """Apply revision rows and rebuild the fact rows of the ids they name.
+        """Apply revision rows and build the fact rows of the ids they name.
 
-        Records and fact share their buckets, so only the touched ones are
-        read. A refresh that stopped half way is finished by running it again.
+        A refresh that stopped half way is finished by running it again.
         """
         pending = materialize(revisions.where(F.col("complaint_id").isNotNull()))
-        self.store.apply(pending)
-        changed = materialize(pending.select("complaint_id").distinct()
-                              .withColumn("id_bucket", id_bucket(self.buckets)))
-        touched = touched_buckets(changed, "id_bucket")
-        if not touched:
-            return
-        records = (self.store.table.read(touched).select(*RECORD_COLUMNS)
-                   .join(changed.select("complaint_id"), "complaint_id", "left_semi"))
-        new_rows = self._fact_of(records)
-        kept = self.table.read(touched).join(
-            changed.select(F.col("complaint_id").cast("string").alias("complaint_id")),
-            "complaint_id", "left_anti")
-        merged = kept.select(*new_rows.columns).unionByName(new_rows)
-        self.table.write(materialize(merged), touched)
+        ids = materialize(pending.select("complaint_id").distinct())
+        if not ids.isEmpty():
+            self.store.apply(pending)
+            self._replace(ids)
 
     def read(self) -> DataFrame:
-        from redress.plans.fact import FACT_COLUMNS
-        return self.table.read().select(*FACT_COLUMNS)
+        return self.fact.read()
 
 
 _CANDIDATE_SCHEMA = T.StructType([
@@ -275,7 +298,6 @@ _CANDIDATE_SCHEMA = T.StructType([
     T.StructField("timely_response", T.StringType()),
     T.StructField("date_sent_to_company", T.TimestampType()),
     T.StructField("state", T.StringType()),
-    T.StructField("id_bucket", T.IntegerType()),
 ])
 
 _HISTORY_SCHEMA = T.StructType([
@@ -287,52 +309,39 @@ _HISTORY_SCHEMA = T.StructType([
     T.StructField("valid_from", T.TimestampType()),
     T.StructField("valid_to", T.TimestampType()),
     T.StructField("is_current", T.BooleanType()),
-    T.StructField("id_bucket", T.IntegerType()),
 ])
 
 
 class HistoryStore:
     """A stored status history kept current from revision exports.
 
-    The candidate versions and the history derived from them are stored in
-    id-hash buckets. Applying a batch adds its candidates and rebuilds the
-    history of the buckets it touches, closing the previous current rows and
-    appending new versions; late or out-of-order exports give the same history
-    as a full rebuild, and re-applying a batch changes nothing.
+    A batch adds its candidate versions; the histories of its complaints are
+    then written anew, with the previous current rows closed and new versions
+    added. Late or out-of-order exports give the same history as a full
+    rebuild, and applying a batch again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.candidates = BucketedTable(spark, f"{self.root}/candidates", _CANDIDATE_SCHEMA)
-        self.history = BucketedTable(spark, f"{self.root}/history", _HISTORY_SCHEMA)
+    def __init__(self, spark: SparkSession, root: str):
+        self.candidates = DeltaTable(spark, f"{root.rstrip('/')}/candidates", _CANDIDATE_SCHEMA)
+        self.history = DeltaTable(spark, f"{root.rstrip('/')}/history", _HISTORY_SCHEMA)
 
-    def _rebuild(self, cands: DataFrame, touched: list) -> None:
-        hist = history_from_candidates(cands.drop("id_bucket"))
-        self.history.write(materialize(hist.withColumn("id_bucket", id_bucket(self.buckets))),
-                           touched)
+    def _add(self, new: DataFrame) -> None:
+        new = materialize(new.distinct())
+        ids = new.select("complaint_id").distinct()
+        self.candidates.append(new)
+        known = self.candidates.read().join(ids, "complaint_id", "left_semi").distinct()
+        self.history.replace(ids, history_from_candidates(known))
 
     def initialize(self, export: DataFrame) -> None:
-        new = export_candidates(export).withColumn("id_bucket", id_bucket(self.buckets))
-        cands = materialize(self.candidates.read().unionByName(new).distinct())
-        everything = list(range(self.buckets))
-        self.candidates.write(cands, everything)
-        self._rebuild(cands, everything)
+        self._add(export_candidates(export))
+        self.history.compact()
 
     def apply(self, revisions: DataFrame) -> None:
-        new = materialize(revision_candidates(revisions)
-                          .withColumn("id_bucket", id_bucket(self.buckets)))
-        touched = touched_buckets(new, "id_bucket")
-        if not touched:
-            return
-        cands = materialize(self.candidates.read(touched).unionByName(new).distinct())
-        self.candidates.write(cands, touched)
-        self._rebuild(cands, touched)
+        self._add(revision_candidates(revisions))
 
     def conflicts(self) -> DataFrame:
         """Ids left out of the history because their versions disagree."""
-        return conflicting_ids(self.candidates.read().drop("id_bucket"))
+        return conflicting_ids(self.candidates.read())
 
     def read(self) -> DataFrame:
-        return self.history.read().drop("id_bucket")
+        return self.history.read()

@@ -65,8 +65,8 @@ class Warehouse:
 
         Tables this warehouse has already built are shared with the copy.
         """
-        w = Warehouse(self.spark, self.raw, self.product_groups, self.state_population,
-                      self.name_overrides, self.cfg)
+        w = type(self)(self.spark, self.raw, self.product_groups, self.state_population,
+                       self.name_overrides, self.cfg)
         built = {k: v for k, v in self.__dict__.items()
                  if k not in ("spark", "raw", "product_groups", "state_population",
                               "name_overrides", "cfg")}
@@ -122,7 +122,7 @@ class Warehouse:
 
     @cached_property
     def company_spellings(self) -> DataFrame:
-        return self._kind("name").select("company_name_raw").distinct()
+        return self.canonical_names.select("company_name_raw").distinct()
 
     @cached_property
     def canonical_names(self) -> DataFrame:
@@ -172,3 +172,27 @@ class Warehouse:
         return fct_complaints(self.staging, self.company_lookup, self.dim_product,
                               self.max_rows, tuple(extra), self.sizes["lookup"],
                               self.sizes["product"])
+
+
+#: Stored tables of the star, by the name that a warehouse gives them.
+STAR = {"staging": "staging", "canonical_names": "canonical_names", "company_lookup": "company_lookup",
+        "dim_company": "dim_company", "dim_date": "dim_date", "dim_product": "dim_product",
+        "dim_state": "dim_state", "fact": "fct_complaints"}
+
+
+class StoredWarehouse(Warehouse):
+    """A warehouse whose star is read from stored tables; nothing of it is built again."""
+
+    #: Row counts of the stored lookups aren't known beforehand; joins measure them.
+    sizes = {"lookup": None, "product": None}
+
+    def fact_since(self, day) -> DataFrame:
+        """Stored fact rows received on or after ``day``; the filter reaches the scan."""
+        return self.fact.where(F.col("received_date") >= F.lit(day))
+
+    @classmethod
+    def of(cls, w: Warehouse, tables: dict[str, DataFrame]) -> "StoredWarehouse":
+        """The inputs of ``w`` with the star in ``tables``, by the names in ``STAR``."""
+        stored = cls(w.spark, w.raw, w.product_groups, w.state_population, w.name_overrides, w.cfg)
+        stored.__dict__.update({name: tables[table] for name, table in STAR.items()})
+        return stored

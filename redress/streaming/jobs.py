@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from redress.config import BuildConfig
 from redress.operators import materialize
-from redress.plans.revisions import ComplaintStore, touched_buckets
-from redress.sources.buckets import BucketedTable
+from redress.plans.revisions import ComplaintStore
+from redress.sources.buckets import BucketedTable, touched_buckets
 from redress.plans.staging import stage_complaints
 from redress.sources.raw import raw_from_export
 from redress.sources.tables import EXPORT_COLUMNS, REVISION_COLUMNS

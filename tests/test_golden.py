@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 
 from redress.config import UTC, BuildConfig
-from redress.plans import audit, quality, reporting
+from redress.plans import audit, build, quality, reporting
 from redress.plans.staging import response_flags
 from redress.plans.warehouse import Warehouse
 from redress.sources.raw import raw_from_export
@@ -139,8 +139,10 @@ def test_audit(wh):
 
 
 def test_checks_find_the_planted_defects(wh):
-    from redress import jobs
-    results = quality.check_suite(jobs.warehouse_tables(wh)).collect()
+    reports = {"agg_company_scorecard": reporting.company_scorecard(wh.fact, wh.dim_company, CFG.as_of),
+               "agg_complaint_trends_monthly": reporting.monthly_trends(wh.fact, wh.dim_product, CFG.start_date, CFG.as_of),
+               "agg_state_summary": reporting.state_summary(wh.fact, wh.dim_product, wh.dim_state)}
+    results = quality.check_suite(build.checked_tables(wh, reports.get)).collect()
     failed = {(r["table_name"], r["check"]): r["failures"] for r in results
               if r["status"] == "fail"}
     assert failed[("raw", "complaint_id_not_null")] == 1

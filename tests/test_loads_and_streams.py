@@ -93,7 +93,7 @@ def test_csv_malformed_record_fails(spark):
 
 def test_revision_upsert_is_idempotent_and_order_free(spark, folder):
     src = Sources(spark, str(folder))
-    store = revisions.ComplaintStore(spark, _scratch(), buckets=4)
+    store = revisions.ComplaintStore(spark, _scratch())
     store.initialize(src.export())
     stamps = [r[0] for r in src.revisions().select("exported_at").distinct()
               .orderBy(F.desc("exported_at")).collect()]
@@ -109,7 +109,7 @@ def test_incremental_refresh_in_batches_equals_full_rebuild(spark, folder):
     lookups = {"product_groups": src.product_groups(),
                "state_population": src.state_population(),
                "name_overrides": src.name_overrides()}
-    refresher = revisions.FactRefresher(spark, _scratch(), lookups, buckets=4)
+    refresher = revisions.FactRefresher(spark, _scratch(), lookups)
     refresher.initialize(src.export())
     days = [r[0] for r in src.revisions().select(F.to_date("exported_at").alias("d"))
             .distinct().orderBy("d").collect()]
@@ -126,7 +126,7 @@ def test_incremental_refresh_in_batches_equals_full_rebuild(spark, folder):
 
 def test_split_export_and_repeated_load_lose_nothing(spark, folder):
     src = Sources(spark, str(folder))
-    store = revisions.ComplaintStore(spark, _scratch(), buckets=4)
+    store = revisions.ComplaintStore(spark, _scratch())
     even = F.pmod("complaint_id", F.lit(2)) == 0
     for _ in range(2):  # the whole load runs twice on one store
         store.initialize(src.export())
@@ -137,7 +137,7 @@ def test_split_export_and_repeated_load_lose_nothing(spark, folder):
 
 def test_upsert_stream_reads_folders_of_part_files_and_resumes(spark, folder):
     src, landing, checkpoint = Sources(spark, str(folder)), _scratch(), _scratch() + "/ckpt"
-    store = revisions.ComplaintStore(spark, _scratch(), buckets=4)
+    store = revisions.ComplaintStore(spark, _scratch())
     store.initialize(src.export())
     parts = src.revisions().randomSplit([0.5, 0.5], seed=3)
     for number, part in enumerate(parts):
@@ -184,7 +184,7 @@ def test_stream_daily_counts_match_batch(spark, folder):
 def test_history_store_in_late_batches_equals_full_history(spark, folder):
     from redress.plans.oracle import RESPONSE_HISTORY
     src = Sources(spark, str(folder))
-    store = revisions.HistoryStore(spark, _scratch(), buckets=4)
+    store = revisions.HistoryStore(spark, _scratch())
     store.initialize(src.export())
     stamps = [r[0] for r in src.revisions().select("exported_at").distinct()
               .orderBy(F.desc("exported_at")).collect()]
@@ -234,7 +234,7 @@ def test_refresh_adds_new_companies_to_the_dimensions(spark, folder):
     lookups = {"product_groups": src.product_groups(),
                "state_population": src.state_population(),
                "name_overrides": src.name_overrides()}
-    refresher = revisions.FactRefresher(spark, _scratch(), lookups, buckets=4)
+    refresher = revisions.FactRefresher(spark, _scratch(), lookups)
     refresher.initialize(src.export())
     # a made-up revision of an existing complaint, now filed against a new company
     one = src.revisions().limit(1).withColumn("company", F.lit("Brand New Lender LLC")) \
