@@ -13,13 +13,14 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from redress import streaming
 from redress.config import UTC, BuildConfig, checkpoint_root, run_folder
 from redress.operators import materialize
-from redress.plans import analytics, audit, build, quality, reporting, revisions
+from redress.plans import analytics, audit, backlog, build, dashboard, forecast, quality, reporting, revisions
 from redress.plans.staging import response_flags as _response_flags
-from redress.plans.warehouse import STAR, StoredWarehouse, Warehouse
+from redress.plans.warehouse import Warehouse
 from redress.sources import Publisher, Sources, raw_from_export, read_export_csv, write_export_csv
 from redress.sources import raw as raw_load
 from redress.sources.publish import latest_build, read_build, source_id
@@ -36,6 +37,8 @@ DEV_LOOKBACK_DAYS = 90
 FRESHNESS_NOW = dt.datetime(2026, 8, 7, tzinfo=UTC)
 # Clock of the open backlog, after the last revision exports.
 BACKLOG_AS_OF = dt.date(2026, 10, 15)
+# The first day on which revisions can arrive: the one after the export was loaded.
+REVISIONS_FROM = dt.date(2026, 8, 7)
 TOP_COMPANIES = 15
 
 
@@ -237,6 +240,18 @@ def unmapped_products(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.unmapped_products(w.staging, w.product_groups, w.max_rows)
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's figures for all combinations of its filters, as a stored table."""
+    w = _star(spark, folder)
+    return _publish(spark, "agg_dashboard_cube", dashboard.dashboard_cube(w.fact, w.dim_product, w.max_rows))
+
+
+def complaint_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a company drew far more complaints than in the twelve weeks before."""
+    w = _star(spark, folder)
+    return dashboard.complaint_surges(w.fact, w.dim_company, w.cfg.start_date, w.cfg.as_of, max_rows=w.max_rows)
+
+
 # --- audit ------------------------------------------------------------------
 
 def legacy_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,13 +337,13 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the tables of the published build; only without one are they built first."""
-    src = Sources(spark, folder)
-    w, source = Warehouse.from_sources(src, CONFIG), _source(src, CONFIG)
-    build_id = build.published_build(_root(spark), w, source)
-    read = lambda name: read_build(spark, _root(spark), build_id, name)
-    star = StoredWarehouse.of(w, {name: read(name) for name in STAR.values()})
-    return quality.check_suite(build.checked_tables(star, read))
+    """Check the published tables; reporting tables that no build has stored yet are computed from its star."""
+    star = _star(spark, folder)
+    build_id = latest_build(spark, _root(spark), *build.AGGREGATES, source=_source(Sources(spark, folder), CONFIG))
+    if build_id:
+        return quality.check_suite(build.checked_tables(star, lambda name: read_build(spark, _root(spark), build_id, name)))
+    reports = {"agg_company_scorecard": _scorecard, "agg_complaint_trends_monthly": _trends, "agg_state_summary": _state_summary}
+    return quality.check_suite(build.checked_tables(star, lambda name: materialize(reports[name](star))))
 
 
 def _two_builds(spark: SparkSession, folder: str) -> tuple[str, str]:
@@ -391,7 +406,14 @@ def relief_propensity(spark: SparkSession, folder: str) -> DataFrame:
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     w = _star(spark, folder)
     last_complete = analytics.add_months(w.cfg.as_of, -1)
-    return analytics.volume_forecast(_trends(w), last_complete)
+    return forecast.volume_forecast(_trends(w), last_complete)
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the last twelve complete months, made one to three months ahead."""
+    w = _star(spark, folder)
+    last_complete = analytics.add_months(w.cfg.as_of, -1)
+    return forecast.forecast_backtest(_trends(w), analytics.add_months(last_complete, -11), last_complete)
 
 
 # --- revisions --------------------------------------------------------------
@@ -447,6 +469,39 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresher.read()
 
 
+def revision_load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What each revision export added to the stored records, changed in them or left as it was."""
+    src = Sources(spark, folder)
+    store = revisions.LoggedStore(spark, _store_root(spark, "load-log"))
+    store.initialize(src.export())
+    store.apply(src.revisions())
+    return store.load_log()
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return backlog.open_changes(src.export(), src.revisions(), REVISIONS_FROM)
+
+
+def backlog_burndown(spark: SparkSession, folder: str) -> DataFrame:
+    """Open complaints by product on every day since revisions arrive."""
+    return backlog.backlog_burndown(_changes(spark, folder), REVISIONS_FROM, BACKLOG_AS_OF)
+
+
+def time_to_close(spark: SparkSession, folder: str) -> DataFrame:
+    """How long complaints stay open, by product."""
+    return backlog.time_to_close(_changes(spark, folder), BACKLOG_AS_OF)
+
+
+def load_freshness_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily freshness grades of the stored complaints, whose rows carry the stamps of their loads."""
+    src = Sources(spark, folder)
+    first = revisions.export_as_versions(src.export()).withColumn("_loaded_at", F.lit(CONFIG.loaded_at).cast("timestamp"))
+    later = src.revisions().withColumn("_loaded_at", F.col("exported_at"))
+    stored = _publish(spark, "complaint_loads", first.unionByName(later))
+    return quality.freshness_history(stored, REVISIONS_FROM, BACKLOG_AS_OF)
+
+
 # --- loads and streams ------------------------------------------------------
 
 def ingest_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -275,6 +275,34 @@ def source_freshness(raw: DataFrame, now: dt.datetime, warn_hours: float = 26.0,
     return graded.select("newest_loaded_at", "age_hours", status.alias("status"))
 
 
+def freshness_history(loads: DataFrame, first_day: dt.date, last_day: dt.date, warn_hours: float = 26.0,
+                      error_hours: float = 72.0, lookback_days: int = 400) -> DataFrame:
+    """How stale the stored complaints were at 00:00 UTC of each day, from the stamps of their loads.
+
+    ``loads`` has ``_loaded_at`` and ``date_received`` of every stored row. A
+    day looks at rows loaded by then and received within ``lookback_days``
+    before; the newest stamp among them gives the grade, and a day without any
+    is an error. Every load is reduced to its newest receipt first, which says
+    until when it counts; it then goes to the days for which it does.
+    """
+    day_us = 86_400_000_000
+    received = F.floor(F.max(F.unix_micros("date_received")) / F.lit(day_us)).cast("int")
+    loaded = loads.where(F.col("_loaded_at").isNotNull()).groupBy("_loaded_at").agg(received.alias("received"))
+    number = lambda day: (day - dt.date(1970, 1, 1)).days
+    start = F.greatest(F.ceil(F.unix_micros("_loaded_at") / F.lit(day_us)).cast("int"), F.lit(number(first_day)))
+    end = F.least(F.col("received") + lookback_days, F.lit(number(last_day)))
+    counts = loaded.select("_loaded_at", F.explode(F.when(start <= end, F.sequence(start, end))).alias("day"))
+    days = loads.sparkSession.range(number(first_day), number(last_day) + 1).select(
+        F.lit(None).cast("timestamp").alias("_loaded_at"), F.col("id").cast("int").alias("day"))
+    newest = counts.unionByName(days).groupBy("day").agg(F.max("_loaded_at").alias("newest_loaded_at"))
+    graded_us = F.col("day").cast("long") * F.lit(day_us)
+    age = (graded_us - F.unix_micros("newest_loaded_at")) / F.lit(3_600_000_000.0)
+    status = (F.when(age.isNull() | (age > error_hours), F.lit("error"))
+              .when(age > warn_hours, F.lit("warn")).otherwise(F.lit("pass")))
+    return newest.select(F.timestamp_micros(graded_us).alias("graded_at"), "newest_loaded_at", age.alias("age_hours"),
+                         status.alias("status"))
+
+
 def declared_checks(enable_expensive: bool = True) -> list[ck.Check]:
     """Every declared check of the warehouse, by table."""
     c: list[ck.Check] = []
