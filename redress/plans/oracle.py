@@ -19,11 +19,6 @@ def _clean(col: str) -> str:
     return f"nullif(trim({col}, '{_SP}'), '')"
 
 
-def _key(*cols: str) -> str:
-    parts = ", ".join(f"coalesce(length({c})::varchar || ':' || {c}, 'N')" for c in cols)
-    return f"md5(concat_ws('|', {parts}))"
-
-
 # Run parameters: start date, clock, load stamp, audit window and products.
 LOADED_AT = "TIMESTAMPTZ '2026-08-06 00:00:00+00'"
 
@@ -55,34 +50,6 @@ staged AS (
 )"""
 
 
-NAMES_CTE = """
-canonical AS (
-  SELECT DISTINCT s.company_name_raw,
-         coalesce(o.canonical_name, s.company_name_raw) AS company_name
-  FROM (SELECT DISTINCT company_name_raw FROM staged WHERE company_name_raw IS NOT NULL) s
-  LEFT JOIN name_overrides o ON upper(s.company_name_raw) = upper(o.variant_name)
-)"""
-
-DIM_COMPANY_CTE = f"""
-dim_company AS (
-  SELECT {_key('company_name')} AS company_key, company_name,
-         count(*)::bigint AS name_variant_count
-  FROM canonical GROUP BY company_name
-),
-company_lookup AS (
-  SELECT company_name_raw, min(company_name) AS company_name
-  FROM canonical GROUP BY company_name_raw
-)"""
-
-DIM_PRODUCT_CTE = f"""
-dim_product AS (
-  SELECT {_key('t.product', 't.sub_product')} AS product_key, t.product, t.sub_product,
-         g.product_group, g.display_order
-  FROM (SELECT DISTINCT product, sub_product FROM staged WHERE product IS NOT NULL) t
-  LEFT JOIN product_groups g ON t.product = g.product
-)"""
-
-
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
@@ -90,12 +57,6 @@ def _with(*ctes: str) -> str:
 STAGE_COMPLAINTS = _with(STAGING_CTE) + " SELECT * FROM staged"
 
 
-CANONICAL_NAMES = _with(STAGING_CTE, NAMES_CTE) + " SELECT * FROM canonical"
-
-DIM_COMPANY = _with(STAGING_CTE, NAMES_CTE, DIM_COMPANY_CTE) + " SELECT * FROM dim_company"
-
-DIM_PRODUCT = _with(STAGING_CTE, DIM_PRODUCT_CTE) + " SELECT * FROM dim_product"
-
 DIM_STATE = """
 SELECT state_code, state_name, census_region, jurisdiction_type, population,
        population IS NULL AS is_unpopulated
@@ -384,9 +345,6 @@ REFERENCE_SQL: dict[str, str] = {
     "response_history": RESPONSE_HISTORY,
     "response_transition_counts": RESPONSE_TRANSITION_COUNTS,
     "stage_complaints": STAGE_COMPLAINTS,
-    "canonical_names": CANONICAL_NAMES,
-    "dim_company": DIM_COMPANY,
-    "dim_product": DIM_PRODUCT,
     "dim_state": DIM_STATE,
     "staging_drop_report": STAGING_DROP_REPORT,
     "channel_violations": CHANNEL_VIOLATIONS,
