@@ -13,7 +13,6 @@ import functools
 import os
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -115,9 +114,10 @@ def encode(texts: pa.Array, path: str, plain: bool = False):
 
 def _encode_block(texts: pa.Array, path: str, plain: bool):
     parts = [(run, *_units(run)) for run in ts.runs(texts)]
-    codes, distinct = pd.factorize(np.concatenate([ts.range_hashes(r.data, s, e) for r, s, e in parts]))
-    places = np.zeros(len(distinct), np.int64)
-    places[codes[::-1]] = np.arange(len(codes))[::-1]  # first place of each word; they ascend
+    hashes = np.concatenate([ts.range_hashes(r.data, s, e) for r, s, e in parts])
+    _, places, codes = np.unique(hashes, return_index=True, return_inverse=True)
+    order = np.argsort(places)
+    places, codes = places[order], np.argsort(order)[codes]  # first place of each word; they ascend
     data, lengths, at, done = [], [], 0, 0
     for run, starts, ends in parts:
         new = places[done:np.searchsorted(places, at + len(starts))] - at
