@@ -24,20 +24,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score(docs, weights, name="_toxicity").where(F.col("_toxicity") < TOXIC).select(*docs.columns)
 
 
+def _new_name(docs: DataFrame) -> str:
+    """Name for a row number that no column of ``docs`` has."""
+    return "_number" + "_" * max(map(len, docs.columns), default=0)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    numbered = materialize(docs.withColumn("_number", F.monotonically_increasing_id()))
-    found = near_duplicates.near_duplicates(numbered, keep=("doc_id", "_number"))
-    leaving = materialize(found.where(~F.col("stays")).select("_number"))
-    return numbered.join(sized_broadcast(leaving, 4_000_000), "_number", "left_anti").select(*docs.columns)
+    number = _new_name(docs)
+    numbered = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    found = near_duplicates.near_duplicates(numbered, keep=("doc_id", number))
+    leaving = materialize(found.where(~F.col("stays")).select(number))
+    return numbered.join(sized_broadcast(leaving, 4_000_000), number, "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that contain a benchmark passage."""
     passages = spark.read.parquet(f"{folder}/benchmark.parquet")
-    numbered = docs.withColumn("_number", F.xxhash64("doc_id", "text"))
-    found = materialize(decontamination.find_passages(numbered, passages, keep=("_number",)).select("_number").distinct())
-    return numbered.join(sized_broadcast(found, 4_000_000), "_number", "left_anti").select(*docs.columns)
+    number = _new_name(docs)
+    numbered = docs.withColumn(number, F.xxhash64("doc_id", "text"))
+    found = materialize(decontamination.find_passages(numbered, passages, keep=(number,)).select(number).distinct())
+    return numbered.join(sized_broadcast(found, 4_000_000), number, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
