@@ -70,8 +70,6 @@ def runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[Run]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield Run(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
-    # Python workers stay for later stages; what earlier batches took goes back to the system.
-    pa.default_memory_pool().release_unused()
 
 
 def row_starts(run: Run) -> np.ndarray:
