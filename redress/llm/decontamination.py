@@ -23,7 +23,7 @@ RECALL = 0.95  # least probability that a copy with as many edits as allowed kee
 SEED = range(4, 13)  # bytes
 PIECE, MARGIN = 64, 12  # bytes of a passage compared first, and of the document beside them
 PAIRS = 1 << 14  # compared at a time
-SHORTEST = 40  # bytes; shorter passages are searched for as they are, too
+SHORTEST = 40  # bytes; shorter passages are searched for as they are, too, and then have to be whole words
 BLOCK_BYTES = 16 << 20  # of passages that tasks hold at a time
 _FOLD = np.where(ts.WHITE_SPACE, 32, ts.LOWER).astype(np.uint8)
 
@@ -153,6 +153,13 @@ def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+def _in_word(data: np.ndarray, run: ts.Run, at: int) -> bool:
+    """Whether a place in folded texts has an ASCII letter or digit of the same text on both sides."""
+    if at in (0, len(data)) or run.offsets[np.searchsorted(run.offsets, at)] == at:
+        return False
+    return all(b < 128 and not ts.NOT_ALNUM[b] for b in data[at - 1:at + 1])
+
+
 def find(run: ts.Run, index: Index) -> list[tuple[int, int, int, int, int]]:
     """(text, passage, start, end, distance) of the passages in a run; positions in characters."""
     data = _FOLD[run.data]
@@ -170,7 +177,8 @@ def find(run: ts.Run, index: Index) -> list[tuple[int, int, int, int, int]]:
         window = data[low:high].tobytes()
         at = window.find(text)
         if at >= 0:
-            hits.append((row, item, low + at, low + at + len(text), 0))
+            if len(text) >= SHORTEST:  # shorter ones are searched for below
+                hits.append((row, item, low + at, low + at + len(text), 0))
             continue
         distance, end = edit_distance(text, window)
         if distance <= slack:
@@ -182,7 +190,7 @@ def find(run: ts.Run, index: Index) -> list[tuple[int, int, int, int, int]]:
         at = whole.find(text)
         while at >= 0:
             row = int(np.searchsorted(run.offsets, at, "right")) - 1
-            if at + len(text) <= run.offsets[row + 1]:
+            if at + len(text) <= run.offsets[row + 1] and not (_in_word(data, run, at) or _in_word(data, run, at + len(text))):
                 hits.append((row, item, at, at + len(text), 0))
             at = whole.find(text, at + 1)
     if not hits:

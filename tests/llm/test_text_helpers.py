@@ -77,6 +77,13 @@ def test_passages_are_found_inside_running_text():
     assert hits == [(1, 0, 10, 10 + len(passage), 0)]
 
 
+def test_short_passages_are_whole_words():
+    index = decontamination.Index([(1, b"cat"), (2, b"table top"), (3, "猫".encode())], 0.15)
+    texts = ["Cat", "concatenate", "a cat.", "cat", "vegetable topic", "the table top", "scat cat's", "黑猫abc"]
+    hits = [(run.first + row, item, start) for run in ts.runs(pa.array(texts)) for row, item, start, *_ in decontamination.find(run, index)]
+    assert sorted(hits) == [(0, 0, 0), (2, 0, 2), (3, 0, 0), (5, 1, 4), (6, 0, 5), (7, 2, 1)]
+
+
 def edited_copies_found(length: int, share: float, copies: int = 150) -> float:
     """Share of passages found in texts that hold them with random edits."""
     rng = random.Random(length)
