@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-import os
 
 import numpy as np
 import pyarrow as pa
