@@ -13,8 +13,8 @@ and each block names its distinct strings of that length once. The trie is a
 table in ``BUCKETS`` parts by the last ``SHARED`` bytes of the context: a part
 has all longer contexts that its strings need, and only the shorter ones,
 whose number the alphabet bounds, are given to every task. Blocks send their
-strings to the parts and get back what they cost. Counts of words, which the
-base score needs, go to the blocks in the same way.
+strings to the parts and get back what they cost. Words, whose counts the base
+score needs, are known by 64-bit hashes and go the same way in parts of their own.
 """
 
 from __future__ import annotations
@@ -54,33 +54,12 @@ def _parts(run: ts.Run, limit: int = ts.RUN_BYTES):
         first = last
 
 
-def _block(run: ts.Run, learn: np.ndarray):
-    """Distinct words of a block with their counts in learning texts, and each text's word numbers."""
-    hashes, starts, ends, rows = [], [], [], []
-    for at, part in _parts(run):
-        data = ts.LOWER[part.data]
-        found = ts.words(part)
-        hashes.append(ts.range_hashes(data, found.starts, found.ends))
-        starts.append(found.starts + at)
-        ends.append(found.ends + at)
-        rows.append(found.rows + part.first)
-    hashes, starts, ends, rows = (np.concatenate(x) for x in (hashes, starts, ends, rows))
-    codes, distinct = pd.factorize(hashes)
-    where = np.zeros(len(distinct), np.int64)
-    where[codes[::-1]] = np.arange(len(codes))[::-1]
-    lengths = ends[where] - starts[where]
-    text = ts.LOWER[run.data[ts.ranges(starts[where], lengths)]]
-    offsets = np.concatenate([[0], np.cumsum(lengths), [lengths.sum()]])  # the last word is the empty one
-    counts = np.append(np.bincount(codes, learn[rows], minlength=len(distinct)), learn.sum())
-    number = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=run.size))])
-    return text, offsets, counts.astype(np.int64), codes.astype(np.int32), number
-
-
-def _named(run: ts.Run, size: int):
-    """Distinct strings of a run, and for each part of it the strings' numbers and how many each text has."""
+def _named(run: ts.Run, names):
+    """Distinct numbers that ``names`` gives to the items of a run, and for each part of it the items' places among
+    them and how many items each text has."""
     kinds, codes, number = [], [], []
     for _, part in _parts(run, PART_BYTES):
-        found, rows = strings(part, size)
+        found, rows = names(part)
         own, distinct = pd.factorize(found)
         kinds.append(distinct)
         codes.append(own.astype(np.int32))
@@ -90,10 +69,18 @@ def _named(run: ts.Run, size: int):
     return distinct, [(inner[end - len(k):end][own], n) for k, end, own, n in zip(kinds, ends, codes, number)]
 
 
-def _by_bucket(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of strings by bucket and string, and where each bucket begins and the last ends."""
+def _string_bucket(keys: np.ndarray) -> np.ndarray:
     context = (keys >> np.uint64(8)) & _last(SHARED)
-    bucket = (ts.mix(context * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(BUCKETS)).astype(np.int64)
+    return (ts.mix(context * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def _word_bucket(keys: np.ndarray) -> np.ndarray:
+    """Bucket of each hash; one holds a range of hashes, whose first bits compress well."""
+    return ((keys >> np.uint64(32)) * np.uint64(BUCKETS) >> np.uint64(32)).astype(np.int64)
+
+
+def _by_bucket(keys: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of numbers by bucket and number, and where each bucket begins and the last ends."""
     order = np.lexsort((keys, bucket))
     return order, np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=BUCKETS))])
 
@@ -120,9 +107,13 @@ def _summed(keys: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(seen[order], first)
 
 
+def _items(size: int):
+    """Both kinds of items of a text, its strings and its words: place of the first bucket, naming and bucket."""
+    return (0, lambda part: strings(part, size), _string_bucket), (BUCKETS, tokens, _word_bucket)
+
+
 def _blocks(docs: DataFrame, text: str, learn: Column, keep: list[str], size: int) -> DataFrame:
-    """Rows of three kinds: words (block, place, word, seen), strings of a bucket (block, place, strings), and
-    packed texts (block, texts)."""
+    """Rows of two kinds: a block's items of one bucket (block, place, items), and its packed texts (block, texts)."""
     def pack(batches):
         made = 0
         for batch in batches:
@@ -130,40 +121,41 @@ def _blocks(docs: DataFrame, text: str, learn: Column, keep: list[str], size: in
             for run in ts.runs(batch.column(len(keep) + 1), BLOCK_BYTES):
                 block = TaskContext.get().partitionId() << 32 | made
                 made += 1
-                own = slice(run.first, run.first + run.size)
-                data, offsets, counts, codes, number = _block(run, learns[own])
-                words = pa.Array.from_buffers(pa.binary(), len(counts), [
-                    None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
                 texts = pa.RecordBatch.from_arrays(
                     [*(c.slice(run.first, run.size) for c in batch.columns[:len(keep)]),
-                     batch.column(len(keep) + 1).slice(run.first, run.size),
-                     pa.LargeListArray.from_arrays(pa.array(number), pa.array(codes))], names=[*keep, "_text", "_codes"])
+                     batch.column(len(keep) + 1).slice(run.first, run.size)], names=[*keep, "_text"])
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write_batch(texts)
-                n = len(counts)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), words,
-                    pa.array(counts), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], names=names)
-                keys, parts = _named(run, size)
-                seen, first = np.zeros(len(keys), np.int64), run.first
-                for codes, number in parts:
-                    taught = np.repeat(learns[first:first + len(number)], number)
-                    seen += np.bincount(codes[taught], minlength=len(keys))
-                    first += len(number)
-                order, begins = _by_bucket(keys)
-                keys, seen = keys[order].view(np.int64), seen[order]
-                used = np.flatnonzero(np.diff(begins))
-                found = [_packed(keys[begins[k]:begins[k + 1]], seen[begins[k]:begins[k + 1]]) for k in used]
-                n = len(used) + 1
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(n, block)), pa.array([*used.tolist(), None], pa.int32()), pa.nulls(n, pa.binary()),
-                    pa.nulls(n, pa.int64()), pa.array([*found, None], pa.binary()),
-                    pa.array([*[None] * len(used), sink.getvalue().to_pybytes()], pa.binary())], names=names)
-
-    names = ["block", "place", "word", "seen", "strings", "texts"]
+                    pa.array([block]), pa.array([None], pa.int32()), pa.array([None], pa.binary()),
+                    pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=names)
+                for place, naming, bucket in _items(size):
+                    keys, parts = _named(run, naming)
+                    seen, first = np.zeros(len(keys), np.int64), run.first
+                    for codes, number in parts:
+                        taught = np.repeat(learns[first:first + len(number)], number)
+                        seen += np.bincount(codes[taught], minlength=len(keys))
+                        first += len(number)
+                    order, begins = _by_bucket(keys, bucket(keys))
+                    keys, seen = keys[order].view(np.int64), seen[order]
+                    used = np.flatnonzero(np.diff(begins))
+                    found = [_packed(keys[begins[k]:begins[k + 1]], seen[begins[k]:begins[k + 1]]) for k in used]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(used), block)), pa.array((used + place).astype(np.int32)),
+                        pa.array(found, pa.binary()), pa.nulls(len(used), pa.binary())], names=names)
+
+    names = ["block", "place", "items", "texts"]
     chosen = docs.select(*keep, F.coalesce(learn, F.lit(True)).alias("_learn"), F.col(text).alias("_text"))
-    return chosen.mapInArrow(pack, "block long, place int, word binary, seen long, strings binary, texts binary")
+    return chosen.mapInArrow(pack, "block long, place int, items binary, texts binary")
+
+
+def tokens(run: ts.Run) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word of each text and 0 for the text's end, and the word's text."""
+    found = ts.words(run)
+    hashes = ts.range_hashes(ts.LOWER[run.data], found.starts, found.ends)
+    number = np.bincount(found.rows, minlength=run.size)
+    return np.insert(hashes, np.cumsum(number), np.uint64(0)), np.repeat(np.arange(run.size), number + 1)
 
 
 def strings(run: ts.Run, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -272,9 +264,9 @@ def _levels(keys: np.ndarray, seen: np.ndarray, sizes: range) -> list[tuple[np.n
 
 
 def fit(named: DataFrame) -> DataFrame:
-    """The trie as a table like ``named`` (block, place, strings): one row for each bucket, with ``TRIE`` as block.
+    """Counts of strings and words as a table like ``named`` (block, place, items): one row a bucket, ``TRIE`` as block.
 
-    A string that occurs in no learning text stays, with a count of 0.
+    An item that occurs in no learning text stays, with a count of 0.
     """
     def merge(batches):
         bucket, waiting, size = None, [], 0
@@ -285,10 +277,10 @@ def fit(named: DataFrame) -> DataFrame:
 
         def row():
             return pa.RecordBatch.from_arrays([pa.array([TRIE], pa.int64()), pa.array([bucket], pa.int32()),
-                                               pa.array([_packed(*merged())], pa.binary())], names=["block", "place", "strings"])
+                                               pa.array([_packed(*merged())], pa.binary())], names=["block", "place", "items"])
 
         for batch in batches:
-            for place, data in zip(batch["place"].to_pylist(), batch["strings"]):
+            for place, data in zip(batch["place"].to_pylist(), batch["items"]):
                 if place != bucket:
                     if waiting:
                         yield row()
@@ -315,33 +307,62 @@ def shared_levels(trie: DataFrame, size: int) -> Trie:
                 keys, seen = _summed(np.concatenate([keys, own]), np.concatenate([seen, counts]))
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen)], names=["key", "seen"])
 
-    found = trie.select("strings").mapInArrow(shorten, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen")).toArrow()
+    found = trie.where(F.col("place") < BUCKETS).select("items").mapInArrow(
+        shorten, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen")).toArrow()
     return Trie(_levels(found["key"].to_numpy().view(np.uint64), found["seen"].to_numpy(), range(1, min(size, SHARED) + 1)))
 
 
-def costs(named: DataFrame, trie: DataFrame, size: int) -> DataFrame:
-    """Log-probabilities of each block's strings in the order of ``named``: (block, place, costs), 32-bit numbers."""
+def word_totals(trie: DataFrame) -> tuple[int, int]:
+    """Number of all and of distinct tokens in learning texts."""
+    def count(batches):
+        for batch in batches:
+            seen = [_unpacked(data.as_py())[1] for data in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array([int(s.sum()) for s in seen], pa.int64()),
+                                              pa.array([int((s > 0).sum()) for s in seen], pa.int64())], names=["n", "kinds"])
+
+    found = trie.where(F.col("place") >= BUCKETS).select("items").mapInArrow(count, "n long, kinds long")
+    return tuple(found.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first())
+
+
+def values(named: DataFrame, trie: DataFrame, size: int) -> DataFrame:
+    """What each block's items are worth, in their order: (block, place, worth).
+
+    For a string it is the bits of its log-probability, a 32-bit number, for a word its count in learning texts.
+    """
     shorter = named.sparkSession.sparkContext.broadcast(shared_levels(trie, size))
 
     def answer(batches):
         for batch in batches:
             blocks, places, out = [], [], []
-            for block, place, data in zip(batch["block"].to_pylist(), batch["place"].to_pylist(), batch["strings"]):
+            for block, place, data in zip(batch["block"].to_pylist(), batch["place"].to_pylist(), batch["items"]):
                 keys, seen = _unpacked(data.as_py())
                 keys = keys.view(np.uint64)
                 if block == TRIE:  # comes before the blocks of its bucket
-                    learned = seen > 0
-                    own = Trie(_levels(keys[learned], seen[learned], range(SHARED + 1, size + 1)), shorter.value)
-                    known, cost = keys, np.concatenate([own.log10(keys[k:k + (1 << 20)]) for k in range(0, len(keys), 1 << 20)])
+                    known, worth = keys, seen
+                    if place < BUCKETS:
+                        learned = seen > 0
+                        own = Trie(_levels(keys[learned], seen[learned], range(SHARED + 1, size + 1)), shorter.value)
+                        cost = [own.log10(keys[k:k + (1 << 20)]) for k in range(0, len(keys), 1 << 20)]
+                        worth = np.concatenate(cost).astype(np.float32).view(np.uint32).astype(np.int64)
                     continue
                 blocks.append(block)
                 places.append(place)
-                out.append(cost[np.searchsorted(known, keys)].astype("<f4").tobytes())
+                out.append(_packed(worth[np.searchsorted(known, keys)]))
             yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(places, pa.int32()),
-                                              pa.array(out, pa.binary())], names=["block", "place", "costs"])
+                                              pa.array(out, pa.binary())], names=["block", "place", "worth"])
 
     return (trie.unionByName(named).repartition("place").sortWithinPartitions("place", "block")
-            .mapInArrow(answer, "block long, place int, costs binary"))
+            .mapInArrow(answer, "block long, place int, worth binary"))
+
+
+def _worth(run: ts.Run, found: pa.Table, place: int, naming, bucket):
+    """What each distinct item of a run is worth, and a function that adds up values of the items for each text."""
+    keys, parts = _named(run, naming)
+    own = found.filter((pc.field("place") >= place) & (pc.field("place") < place + BUCKETS))
+    worth = np.zeros(len(keys), np.int64)
+    worth[_by_bucket(keys, bucket(keys))[0]] = np.concatenate([_unpacked(w, 1)[0] for w in own["worth"].to_pylist()])
+    # Each text has its end, so none is without items.
+    return worth, lambda v: np.concatenate([np.add.reduceat(v[codes], np.cumsum(n) - n) for codes, n in parts])
 
 
 def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
@@ -363,35 +384,21 @@ def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, .
     keep = list(keep)
     size = order + 1
     packed = materialize(_blocks(docs, text, learn, keep, size))
-    named = packed.where(F.col("strings").isNotNull()).select("block", "place", "strings")
-    words = packed.where(F.col("word").isNotNull()).select("block", "place", "word", "seen")
-    known = materialize(words.groupBy("word").agg(F.sum("seen").alias("seen")).where("seen > 0"))
-    tokens, kinds = known.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    values = words.drop("seen").join(known, "word").select(F.col("block").alias("of"), "place", "seen").unionByName(
-        costs(named, fit(named), size).withColumnRenamed("block", "of"), allowMissingColumns=True)
-
-    def add_up(texts: pa.Table, values: pa.Table) -> pa.Table:
-        of_words = values.filter(pc.is_null(values["costs"]))
-        of_strings = values.filter(pc.is_valid(values["costs"])).sort_by("place")
-        place, out = of_words["place"].to_numpy(), []
+    named = packed.where(F.col("items").isNotNull()).select("block", "place", "items")
+    trie = fit(named)
+    learned, kinds = word_totals(trie)
+
+    def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
+        found, out = found.sort_by("place"), []
         for payload in texts["texts"].to_pylist():
             batch = pa.ipc.open_stream(payload).read_next_batch()
-            codes, number = batch["_codes"].values.to_numpy(), np.diff(batch["_codes"].offsets.to_numpy())
-            # The last place is the end token's. Words that no learning text has bring no value.
-            seen = np.zeros(codes.max(initial=-1) + 2, np.int64)
-            seen[place] = of_words["seen"].to_numpy()
-            base = np.log10((seen + 1) / (tokens + kinds + 1))
-            rows = np.repeat(np.arange(len(number)), number)
-            total = lambda v: np.bincount(rows, v[codes], minlength=len(number)) + v[-1]
             run = next(ts.runs(batch["_text"], BLOCK_BYTES))
-            keys, parts = _named(run, size)
-            cost = np.zeros(len(keys))
-            cost[_by_bucket(keys)[0]] = np.frombuffer(b"".join(of_strings["costs"].to_pylist()), "<f4")
-            scores = [np.add.reduceat(cost[c], np.cumsum(n) - n) for c, n in parts]  # each text has its end
+            (cost, per_string), (seen, per_word) = (_worth(run, found, *kind) for kind in _items(size))
             out.append(pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(number + 1), pa.array(total(seen > 0).astype(np.int64)),
-                 pa.array(np.full(len(number), tokens)), pa.array(np.full(len(number), kinds)),
-                 pa.array(total(base)), pa.array(np.concatenate(scores))], names=names))
+                [*batch.columns[:-1], *map(pa.array, (
+                    per_word(np.ones(len(seen), np.int64)), per_word((seen > 0).astype(np.int64)),
+                    np.full(run.size, learned), np.full(run.size, kinds),
+                    per_word(np.log10((seen + 1) / (learned + kinds + 1))), per_string(cost.astype(np.uint32).view(np.float32).astype(float))))], names=names))
         return pa.Table.from_batches(out, to_arrow_schema(schema) if not out else None)
 
     names = [*keep, "n_tokens", "n_known", "train_tokens", "train_kinds", "base_score", "score"]
@@ -399,4 +406,4 @@ def score(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[str, .
     for name in names[len(keep):]:
         schema = schema.add(name, "double" if name.endswith("score") else "long")
     texts = packed.where(F.col("texts").isNotNull()).select("block", "texts")
-    return texts.groupBy("block").cogroup(values.groupBy("of")).applyInArrow(add_up, schema)
+    return texts.groupBy("block").cogroup(values(named, trie, size).groupBy("block")).applyInArrow(add_up, schema)
