@@ -25,6 +25,7 @@ BITS = 16
 DIMENSIONS = 16
 STRETCH = 120
 UNKNOWN = "und"
+SLICES = 64  # of the documents, in which training texts are first chosen
 _FOLD = np.where(ts.NOT_ALNUM | np.isin(np.arange(256), list(b"0123456789")), 32, ts.LOWER).astype(np.uint32)
 
 
@@ -100,11 +101,19 @@ def train(texts: list[bytes], labels: list[str], passes: int = 3, rate: float =
 
 
 def sample_texts(docs: DataFrame, rows_per_language: int) -> DataFrame:
-    """At most so many documents of each language, chosen by a hash: (text, lang)."""
-    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
-              .withColumn("rank", rank).where(F.col("rank") <= rows_per_language).drop("rank"))
-    return (docs.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
+    """At most so many documents of each language, chosen by a hash: (text, lang).
+
+    Documents without an id or language are left out; of several texts for an
+    id and language the greatest counts. Ids are first chosen within slices of
+    the documents, so that no task ranks all of a frequent language, and only
+    the chosen texts are moved.
+    """
+    hashed = F.xxhash64("doc_id")
+    ids = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang").distinct()
+    for part in (["lang", F.pmod(hashed, F.lit(SLICES))], ["lang"]):
+        rank = F.row_number().over(W.partitionBy(*part).orderBy(hashed, "doc_id"))
+        ids = ids.withColumn("_rank", rank).where(F.col("_rank") <= rows_per_language).drop("_rank")
+    return (docs.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"], "left_semi")
             .groupBy("doc_id", "lang").agg(F.max("text").alias("text")).select("text", "lang"))
 
 
