@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from redress import streaming
 from redress.config import UTC, BuildConfig, checkpoint_root, run_folder
 from redress.operators import materialize
-from redress.plans import analytics, audit, backlog, build, dashboard, forecast, quality, reporting, revisions
+from redress.plans import analytics, audit, backlog, build, dashboard, drift, forecast, quality, reporting, revisions
 from redress.plans.staging import response_flags as _response_flags
 from redress.plans.warehouse import Warehouse
 from redress.sources import Publisher, Sources, raw_from_export, read_export_csv, write_export_csv
@@ -40,6 +40,8 @@ BACKLOG_AS_OF = dt.date(2026, 10, 15)
 # The first day on which revisions can arrive: the one after the export was loaded.
 REVISIONS_FROM = dt.date(2026, 8, 7)
 TOP_COMPANIES = 15
+# The first month whose values are compared with those of a year before.
+DRIFT_FROM = dt.date(2021, 1, 1)
 
 
 def _wh(spark: SparkSession, folder: str, cfg: BuildConfig = CONFIG) -> Warehouse:
@@ -130,6 +132,13 @@ def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, "agg_company_scorecard", _scorecard(_star(spark, folder)))
 
 
+def adjusted_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's timely answers and reliefs against what is usual for the same products and issues."""
+    w = _star(spark, folder)
+    return reporting.adjusted_scorecard(w.fact_with("product", "sub_product", "issue"), w.dim_company, w.cfg.as_of,
+                                        w.cfg.scorecard_days, w.max_rows)
+
+
 def monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, "agg_complaint_trends_monthly", _trends(_star(spark, folder)))
 
@@ -332,6 +341,11 @@ def export_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.export_profile(Sources(spark, folder).export())
 
 
+def export_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which the export's coded columns gained, lost or shifted values."""
+    return drift.export_drift(_star(spark, folder).staging, DRIFT_FROM)
+
+
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.source_freshness(_raw(spark, folder), FRESHNESS_NOW)
 

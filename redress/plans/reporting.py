@@ -48,6 +48,38 @@ def company_scorecard(fact: DataFrame, companies: DataFrame, as_of: dt.date,
         "relief_rate", "median_days_to_company")
 
 
+def adjusted_scorecard(fact: DataFrame, companies: DataFrame, as_of: dt.date, days: int = 365,
+                       max_rows: int = 2_000_000) -> DataFrame:
+    """Each company's timely answers and reliefs against what is usual for the same complaints.
+
+    ``fact`` carries the staged ``product``, ``sub_product`` and ``issue``; rows
+    alike in all three (NULL being a value) form a cell. A company's expected
+    count adds up, over its rows, the share that all companies reach in the
+    row's cell. The ratio of actual to expected is NULL where nothing is
+    expected. Rows are counted by company and cell first, so a cell's window
+    holds one row a company.
+    """
+    since = as_of - dt.timedelta(days=days)
+    cell = ["product", "sub_product", "issue"]
+    counted = (fact.where((F.col("received_date") >= F.lit(since)) & F.col("company_key").isNotNull())
+               .groupBy("company_key", *cell)
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_timely").alias("timely"),
+                    F.count_if("got_relief").alias("relief")))
+    all_companies = Window.partitionBy(*cell)
+    share = lambda flag: F.sum(flag).over(all_companies) / F.sum("n").over(all_companies)
+    scored = (counted.withColumn("_timely", F.col("n") * share("timely"))
+              .withColumn("_relief", F.col("n") * share("relief"))
+              .groupBy("company_key").agg(
+                  F.sum("n").alias("complaint_count"),
+                  F.sum("timely").alias("timely_count"), F.sum("_timely").alias("expected_timely_count"),
+                  F.sum("relief").alias("relief_count"), F.sum("_relief").alias("expected_relief_count")))
+    ratio = lambda flag: F.try_divide(F.col(f"{flag}_count").cast("double"), F.col(f"expected_{flag}_count"))
+    names = sized_broadcast(companies.select("company_key", "company_name"), max_rows)
+    return scored.join(names, "company_key").select(
+        "company_name", "complaint_count", "timely_count", "expected_timely_count", ratio("timely").alias("timely_ratio"),
+        "relief_count", "expected_relief_count", ratio("relief").alias("relief_ratio"))
+
+
 def top_companies(scorecard: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` companies with the most complaints; ties by name in binary order."""
     ranked = top_k(scorecard, [F.desc("complaint_count"), F.asc("company_name")], k)
