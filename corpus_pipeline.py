@@ -16,10 +16,18 @@ from redress.operators.joins import materialize, sized_broadcast
 
 #: Documents at least this likely to be toxic are left out.
 TOXIC = 0.3
+#: Bytes of the batches in which texts go to Python. Batches of a fixed number of rows would grow with the texts.
+BATCH_BYTES = 4 << 20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep what executors hold outside the heap small; this setting of the session stays."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out toxic documents; the labels in ``folder`` train the classifier."""
+    _limit_batches(spark)
     weights = toxicity_weights(spark.read.parquet(f"{folder}/labels.parquet"), docs)
     return toxicity.score(docs, weights, name="_toxicity").where(F.col("_toxicity") < TOXIC).select(*docs.columns)
 
@@ -31,6 +39,7 @@ def _new_name(docs: DataFrame) -> str:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
+    _limit_batches(spark)
     number = _new_name(docs)
     numbered = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
     found = near_duplicates.near_duplicates(numbered, keep=("doc_id", number))
@@ -40,6 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that contain a benchmark passage."""
+    _limit_batches(spark)
     passages = spark.read.parquet(f"{folder}/benchmark.parquet")
     number = _new_name(docs)
     numbered = docs.withColumn(number, F.xxhash64("doc_id", "text"))
@@ -56,6 +66,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place of every piece of every document in the training sequences."""
+    _limit_batches(spark)
     pieces = packing.token_pieces(docs, tokens.vocabulary_file())
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
 
