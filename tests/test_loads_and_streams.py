@@ -81,6 +81,19 @@ def test_csv_keeps_a_text_of_one_control_character(spark):
     assert (got["issue"], got["company"], got["product"]) == ("\u0001", "", None)
 
 
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_csv_files_stay_short_however_many_rows_a_partition_has(spark, partitions):
+    rows = spark.range(0, 90_000, 1, partitions).select(
+        *[(F.col("id") if f.name == "complaint_id" else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in EXPORT_COLUMNS.fields])
+    path = _scratch() + "/csv"
+    write_export_csv(rows, path, 2)
+    files = (read_export_csv(spark, path).groupBy(F.input_file_name())
+             .agg(F.count_distinct("complaint_id").alias("n")).collect())
+    assert sum(f["n"] for f in files) == 90_000
+    assert max(f["n"] for f in files) <= 20_000
+
+
 def test_csv_malformed_record_fails(spark):
     path = _scratch()
     with open(f"{path}/bad.csv", "w") as fh:
