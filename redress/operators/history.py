@@ -28,7 +28,7 @@ def changes_only(candidates: DataFrame, key: str, order: list[Column], tracked:
                  valid_from: str = "valid_from") -> DataFrame:
     """Keep the candidates whose tracked values differ from the previous kept row's.
 
-    ``candidates`` holds at most one row per (key, position in ``order``).
+    ``candidates`` of one key and position in ``order`` have the same tracked values.
     Walking each key's rows in ``order``, a row survives when its tracked
     values (NULL equal to NULL) differ from the row before it. Every survivor
     gets ``valid_to`` (the next survivor's ``valid_from``, NULL for the last)

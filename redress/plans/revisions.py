@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -165,11 +166,32 @@ def response_candidates(export: DataFrame, revisions: DataFrame) -> DataFrame:
     return export_candidates(export).unionByName(revision_candidates(revisions))
 
 
+# Versions that one task sorts. Tasks sized by their compressed bytes would hold more the better these compress.
+VERSIONS_PER_TASK = 200_000
+
+
+def _dealt_by_id(df: DataFrame, rows: int) -> DataFrame:
+    """Partition ``df`` by complaint into as many tasks as ``rows`` versions need."""
+    tasks = math.ceil(rows / VERSIONS_PER_TASK)
+    return df.repartition(tasks, "complaint_id") if tasks > 1 else df
+
+
+def _in_time() -> list[Column]:
+    """Order of an id's candidates; the earliest receipt leads where export rows repeat."""
+    return [F.col("_source"), F.col("_at"), F.col("valid_from").asc_nulls_last()]
+
+
+def _with_clashes(candidates: DataFrame) -> DataFrame:
+    """Add ``_clash``: the row disagrees with the one before it, from the same export."""
+    point, state = F.struct("_source", "_at"), F.struct(*TRACKED)
+    before = F.lag(F.struct(point.alias("point"), state.alias("state"))).over(
+        Window.partitionBy("complaint_id").orderBy(*_in_time()))
+    return candidates.withColumn("_clash", point.eqNullSafe(before["point"]) & ~state.eqNullSafe(before["state"]))
+
+
 def conflicting_ids(candidates: DataFrame) -> DataFrame:
     """Ids whose export rows, or whose revision rows of one export, disagree."""
-    versions = candidates.groupBy("complaint_id", "_source", "_at", *TRACKED).agg(F.lit(1).alias("_v"))
-    return (versions.groupBy("complaint_id", "_source", "_at").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).select("complaint_id").distinct())
+    return _with_clashes(candidates).where("_clash").select("complaint_id").distinct()
 
 
 def response_history(export: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -177,16 +199,19 @@ def response_history(export: DataFrame, revisions: DataFrame) -> DataFrame:
 
     Ids with conflicting versions are left out (see ``conflicting_ids``).
     """
-    return history_from_candidates(response_candidates(export, revisions))
+    cands = response_candidates(export, revisions).distinct()
+    return history_from_candidates(_dealt_by_id(cands, export.count() + revisions.count()))
 
 
 def history_from_candidates(cands: DataFrame) -> DataFrame:
-    """Walk each id's candidate versions in time order, keeping the changes."""
-    clean = cands.join(conflicting_ids(cands), "complaint_id", "left_anti")
-    one_per_point = clean.groupBy("complaint_id", "_source", "_at", *TRACKED).agg(
-        F.min("valid_from").alias("valid_from"))
-    hist = changes_only(one_per_point, "complaint_id",
-                        [F.col("_source"), F.col("valid_from")], TRACKED)
+    """Walk each id's candidate versions in time order, keeping the changes.
+
+    Conflicts and changes are found in one sorted pass, which needs no hash
+    tables of all versions; repeated candidates change nothing.
+    """
+    clashes = F.max("_clash").over(Window.partitionBy("complaint_id"))
+    clean = _with_clashes(cands).withColumn("_clashes", clashes).where(~F.col("_clashes")).drop("_clash", "_clashes")
+    hist = changes_only(clean, "complaint_id", _in_time(), TRACKED)
     return hist.select(
         "complaint_id",
         F.col("company_response_to_consumer").alias("company_response"),
@@ -329,8 +354,11 @@ class HistoryStore:
         new = materialize(new.distinct())
         ids = new.select("complaint_id").distinct()
         self.candidates.append(new)
-        known = self.candidates.read().join(ids, "complaint_id", "left_semi").distinct()
-        self.history.replace(ids, history_from_candidates(known))
+        known, named = self.candidates.read(), ids
+        if new.count() > VERSIONS_PER_TASK:  # a smaller batch finds its versions without moving the others
+            rows = known.count()
+            known, named = _dealt_by_id(known, rows), _dealt_by_id(new.select("complaint_id"), rows)
+        self.history.replace(ids, history_from_candidates(known.join(named, "complaint_id", "left_semi")))
 
     def initialize(self, export: DataFrame) -> None:
         self._add(export_candidates(export))
@@ -341,7 +369,8 @@ class HistoryStore:
 
     def conflicts(self) -> DataFrame:
         """Ids left out of the history because their versions disagree."""
-        return conflicting_ids(self.candidates.read())
+        known = self.candidates.read()
+        return conflicting_ids(_dealt_by_id(known, known.count()))
 
     def read(self) -> DataFrame:
         return self.history.read()

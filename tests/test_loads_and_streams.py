@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck_frame, rows_of_spark
 from redress.config import UTC
 from redress.plans import revisions
-from redress.plans.oracle import MERGE_REVISIONS, STREAM_DAILY_COUNTS
+from redress.plans.oracle import MERGE_REVISIONS, RESPONSE_HISTORY, STREAM_DAILY_COUNTS
 from redress.plans.warehouse import Warehouse
 from redress.sources import Sources, ingest_export, read_export_csv, read_published, write_export_csv
 from redress.sources.tables import EXPORT_COLUMNS
@@ -117,6 +117,38 @@ def test_revision_upsert_is_idempotent_and_order_free(spark, folder):
     assert_same_rows(store.read(), duck_frame(folder, MERGE_REVISIONS))
 
 
+def test_history_sorts_versions_once_and_leaves_out_conflicts(spark, capsys):
+    # made-up versions: (id, source, exported, valid from, response, timely, sent, state)
+    day = [dt.datetime(2026, 1, d, tzinfo=UTC) for d in range(1, 5)]
+    rows = [(1, 0, None, day[1], "open", "Yes", None, "NY"), (1, 0, None, day[0], "open", "Yes", None, "NY"),
+            (1, 0, None, None, "open", "Yes", None, "NY"), (1, 1, day[2], day[2], "open", "Yes", None, "NY"),
+            (1, 1, day[3], day[3], "closed", "Yes", None, "NY"), (1, 1, day[3], day[3], "closed", "Yes", None, "NY"),
+            (2, 0, None, day[0], "open", None, None, "NY"), (2, 0, None, day[0], "open", "Yes", None, "NY"),
+            (3, 0, None, day[0], "open", None, None, None), (3, 1, day[1], day[1], "open", None, None, "NY"),
+            (3, 1, day[1], day[1], "open", None, None, None), (3, 1, day[2], day[2], "open", None, None, None)]
+    candidates = spark.createDataFrame(rows, revisions._CANDIDATE_SCHEMA)
+    history = revisions.history_from_candidates(candidates)
+    got = rows_of_spark(history.select("company_response", "valid_from", "valid_to", "is_current").orderBy("valid_from"))
+    at = [d.replace(tzinfo=None).isoformat() for d in day]
+    assert got == [("open", at[0], at[3], False), ("closed", at[3], None, True)]
+    assert {r[0] for r in revisions.conflicting_ids(candidates).collect()} == {2, 3}
+    capsys.readouterr()
+    history.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and "Join" not in plan and plan.count("Sort [") == plan.count("Exchange ") == 1
+
+
+def test_history_dealt_over_many_tasks_is_the_same(spark, folder, monkeypatch):
+    monkeypatch.setattr(revisions, "VERSIONS_PER_TASK", 50)
+    src = Sources(spark, str(folder))
+    store = revisions.HistoryStore(spark, _scratch())
+    store.initialize(src.export())
+    store.apply(src.revisions())
+    expect = duck_frame(folder, RESPONSE_HISTORY)
+    assert_same_rows(store.read().select(*expect.columns), expect)
+    assert_same_rows(revisions.response_history(src.export(), src.revisions()).select(*expect.columns), expect)
+
+
 def test_incremental_refresh_in_batches_equals_full_rebuild(spark, folder):
     src = Sources(spark, str(folder))
     lookups = {"product_groups": src.product_groups(),
